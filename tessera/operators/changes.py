@@ -133,7 +133,7 @@ class DeleteOutcome:
 
     remaining: dict[str, DataFrame]
     deleted_keys: dict[str, DataFrame]
-    blockers: DataFrame | None
+    blockers: DataFrame
 
 
 def delete_blockers(db: dict[str, DataFrame], specs, table: str, doomed_keys: DataFrame,
@@ -161,7 +161,8 @@ def delete_blockers(db: dict[str, DataFrame], specs, table: str, doomed_keys: Da
                                   F.lit(ref.column).alias("column_name"),
                                   F.col(ref.column).alias("parent_id")).distinct())
     if not frames:
-        return None
+        return doomed_keys.sparkSession.createDataFrame(
+            [], "table_name string, row_id bigint, column_name string, parent_id bigint")
     result = frames[0]
     for f in frames[1:]:
         result = result.unionByName(f)
@@ -198,9 +199,9 @@ def delete_cascade(db: dict[str, DataFrame], specs, table: str, cond: Column) ->
                 hit = hit.unionByName(deleted[child.name])
             deleted[child.name] = hit.distinct().checkpoint()
             frontier.append(child.name)
-    blockers = None
-    for name, keys in deleted.items():
-        found = delete_blockers(db, specs, name, keys, exempt=deleted)
-        if found is not None:
-            blockers = found if blockers is None else blockers.unionByName(found)
+    found = [delete_blockers(db, specs, name, keys, exempt=deleted)
+             for name, keys in deleted.items()]
+    blockers = found[0]
+    for f in found[1:]:
+        blockers = blockers.unionByName(f)
     return DeleteOutcome(remaining, deleted, blockers)

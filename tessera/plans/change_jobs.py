@@ -132,7 +132,7 @@ def customer_delete_cascade(spark: SparkSession, data_dir: str, out_dir: str | N
     db = tables.as_dict([s.name for s in SHOP_TABLES])
     outcome = changes.delete_cascade(db, SHOP_TABLES, "shop_customer",
                                      F.col("email").endswith(email_suffix))
-    if outcome.blockers is not None and outcome.blockers.limit(1).count() > 0:
+    if outcome.blockers.limit(1).count() > 0:
         raise changes.DeleteRefused("restricted rows reference the deleted rows")
     out_dir = out_dir or new_run_dir(spark, "customer-delete")
     counts = []

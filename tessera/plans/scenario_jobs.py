@@ -95,7 +95,7 @@ def run_change_scenario(spark: SparkSession, data_dir: str, plan: ScenarioChange
                                   ("ticket_account", "customer_id", new_account_id)):
         doomed = state[table].where(F.col(key) == doomed_id).select(key)
         blockers = changes.delete_blockers(state, TICKETING_TABLES, table, doomed)
-        if blockers is not None and blockers.limit(1).count() > 0:
+        if blockers.limit(1).count() > 0:
             raise changes.DeleteRefused(f"{table} {doomed_id} is still referenced")
         state[table] = write_and_reload(
             spark, changes.delete_where(state[table], F.col(key) == doomed_id),

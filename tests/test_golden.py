@@ -1,0 +1,157 @@
+"""Hand-derived answers on the small seeds, order included."""
+
+from datetime import date, datetime
+from decimal import Decimal as D
+
+import pytest
+from pyspark.sql import functions as F
+
+from tessera.operators import changes, integrity
+from tessera.plans import (
+    derived_jobs,
+    normalize_jobs,
+    shop_reports,
+    ticketing_reports,
+)
+from tessera.plans.scenario_jobs import ScenarioChanges, run_change_scenario
+from tessera.schema import SHOP_TABLES, TICKETING_TABLES
+from tessera.session import new_run_dir
+from tessera.sources import Tables
+
+from seeds import SHOP, TICKETING, write_seed
+
+
+@pytest.fixture(scope="module")
+def shop_dir(spark, tmp_path_factory):
+    return write_seed(spark, str(tmp_path_factory.mktemp("shop")), SHOP)
+
+
+@pytest.fixture(scope="module")
+def ticket_dir(spark, tmp_path_factory):
+    return write_seed(spark, str(tmp_path_factory.mktemp("tickets")), TICKETING)
+
+
+def rows(df):
+    return [tuple(r) for r in df.collect()]
+
+
+def test_shop_scalar_reports(spark, shop_dir):
+    assert rows(shop_reports.customer_count(spark, shop_dir)) == [(5,)]
+    (mean, low, high), = rows(shop_reports.product_price_stats(spark, shop_dir))
+    assert mean == pytest.approx(214000 / 7) and low == D("6500") and high == D("95000")
+    assert rows(shop_reports.inventory_value(spark, shop_dir)) == [(D("1136500.00"),)]
+
+
+def test_shop_category_reports(spark, shop_dir):
+    assert rows(shop_reports.products_per_category(spark, shop_dir)) == [
+        (2, "Acoustic", 3), (1, "Electric", 3), (3, "Bass", 1), (4, "Ukulele", 0)]
+    assert rows(shop_reports.multi_product_categories(spark, shop_dir)) == [
+        (2, "Acoustic", 3), (1, "Electric", 3)]
+    summary = rows(shop_reports.category_price_summary(spark, shop_dir))
+    assert [(r[1], r[2]) for r in summary] == [("Acoustic", 3), ("Bass", 1), ("Electric", 3),
+                                               ("Ukulele", 0)]
+    assert summary[0][3] == pytest.approx(57500 / 3)
+    assert summary[2][3] == pytest.approx(148000 / 3)
+    assert summary[3][3] is None
+    catalog = rows(shop_reports.category_catalog(spark, shop_dir))
+    assert [r[1] for r in catalog] == [7, 4, 3, 5, 1, 2, 6, None]
+    assert catalog[-1] == ("Ukulele", None, None, None, None)
+
+
+def test_shop_customer_reports(spark, shop_dir):
+    assert [(r[0], r[3]) for r in rows(shop_reports.customer_spend(spark, shop_dir))] == [
+        (3, D("95000.00")), (1, D("35000.00")), (2, D("13000.00"))]
+    assert [r[0] for r in rows(shop_reports.products_above_average(spark, shop_dir))] == [2, 4, 1]
+    assert [(r[0], r[3]) for r in rows(shop_reports.orders_per_customer(spark, shop_dir))] == [
+        (4, 2), (3, 1), (2, 1), (1, 1), (5, 0)]
+    assert [r[0] for r in rows(shop_reports.above_average_spenders(spark, shop_dir))] == [3]
+    assert [r[0] for r in rows(shop_reports.orders_with_customers(spark, shop_dir))] == [
+        1, 2, 3, 4, 5]
+
+
+def test_derived_values(spark, shop_dir):
+    assert sorted(rows(derived_jobs.order_totals(spark, shop_dir))) == [
+        (1, D("35000.00")), (2, D("13000.00")), (3, D("95000.00"))]
+    assert sorted(rows(derived_jobs.rent_totals(spark, shop_dir))) == [
+        (1, D("24500.00")), (2, D("10080.00"))]
+    assert sorted(rows(derived_jobs.buy_in_profit(spark, shop_dir))) == [
+        (1, D("6000.00"), False), (2, D("3000.00"), True)]
+    assert [r[0] for r in rows(derived_jobs.sold_buy_ins(spark, shop_dir))] == [2]
+
+
+def test_spend_and_order_totals_share_the_grand_total(spark, shop_dir):
+    spend = shop_reports.customer_spend(spark, shop_dir).agg(F.sum("total_spent")).first()[0]
+    totals = derived_jobs.order_totals(spark, shop_dir).agg(F.sum("total_amount")).first()[0]
+    assert spend == totals == D("143000.00")
+
+
+def test_cascade_and_blockers(spark, shop_dir):
+    db = Tables(spark, shop_dir).as_dict([s.name for s in SHOP_TABLES])
+    outcome = changes.delete_cascade(db, SHOP_TABLES, "shop_customer", F.col("customer_id") == 2)
+    gone = {name: sorted(r[0] for r in keys.collect())
+            for name, keys in outcome.deleted_keys.items()}
+    assert gone == {"shop_customer": [2], "shop_order": [2], "shop_order_item": [2],
+                    "shop_rent": [1], "shop_buy_in": []}
+    assert outcome.blockers.count() == 0
+    left = outcome.remaining
+    orphans = left["shop_order_item"].join(left["shop_order"], "order_id", "left_anti")
+    assert orphans.count() == 0
+    doomed = db["shop_product"].where(F.col("product_id") == 1).select("product_id")
+    blockers = changes.delete_blockers(db, SHOP_TABLES, "shop_product", doomed)
+    assert sorted((r[0], r[1]) for r in blockers.collect()) == [
+        ("shop_order_item", 1), ("shop_rent", 1)]
+    empty_category = db["shop_category"].where(F.col("category_id") == 4).select("category_id")
+    assert changes.delete_blockers(db, SHOP_TABLES, "shop_category", empty_category).count() == 0
+
+
+def test_seeds_are_valid(spark, shop_dir, ticket_dir):
+    shop = Tables(spark, shop_dir).as_dict([s.name for s in SHOP_TABLES])
+    integrity.require_valid(integrity.validation_summary(shop, SHOP_TABLES))
+    tickets = Tables(spark, ticket_dir).as_dict([s.name for s in TICKETING_TABLES])
+    integrity.require_valid(integrity.validation_summary(tickets, TICKETING_TABLES))
+
+
+def test_normalization_on_seed(spark, shop_dir):
+    assert normalize_jobs.extract_brand(spark, shop_dir).count() == 7
+    assert normalize_jobs.product_v2(spark, shop_dir).count() == 7
+    orders = sorted(r[0] for r in normalize_jobs.reconcile_order_totals(spark, shop_dir).collect())
+    rents = sorted(r[0] for r in normalize_jobs.reconcile_rent_totals(spark, shop_dir).collect())
+    assert orders == [4, 5] and rents == [1, 2]
+    assert normalize_jobs.reconcile_buy_in_profit(spark, shop_dir).count() == 0
+
+
+def test_ticketing_reports_after_the_scripted_changes(spark, ticket_dir):
+    session = ScenarioChanges(
+        new_venue={"name": "Annex", "location": "West", "capacity": 500},
+        new_account={"username": "fan4", "first_name": "Dee", "last_name": "Ash",
+                     "email": "fan4@tickets.example", "password_hash": "h4"},
+        capacity_of_venue_named_like=1, new_capacity=12000, event_id=1,
+        new_event_time="20:00:00", now=datetime(2026, 4, 1))
+    out = new_run_dir(spark, "golden-scenario")
+    log = {(r.step, r.subject): r.row_count
+           for r in run_change_scenario(spark, ticket_dir, session, out).collect()}
+    assert log[("insert", "ticket_venue")] == 4 and log[("delete", "ticket_venue")] == 3
+    assert log[("update capacity", "ticket_venue")] == 1
+    venues = spark.read.parquet(f"{out}/3-delete/ticket_venue.parquet")
+    assert sorted(rows(venues.select("venue_id", "capacity"))) == [(1, 12000), (2, 1200),
+                                                                   (3, 34000)]
+    events = spark.read.parquet(f"{out}/2-update/ticket_event.parquet")
+    at_hall = rows(spark.read.parquet(f"{out}/4-reports/events_at_venue.parquet"))
+    assert at_hall == [(1, "Gig", date(2026, 10, 20), "20:00:00", "Concert")]
+    assert events.count() == 3
+    new_account = spark.read.parquet(f"{out}/1-insert/ticket_account.parquet").where(
+        F.col("customer_id") == 4).first()
+    assert new_account.registration_date == date(2026, 4, 1)
+
+
+def test_ticketing_reports(spark, ticket_dir):
+    assert rows(ticketing_reports.ticket_availability(spark, ticket_dir)) == [
+        (2, "Regular", 5000, 2, 4998), (3, "Student", 1000, 0, 1000), (1, "VIP", 200, 1, 199)]
+    assert rows(ticketing_reports.revenue_by_event_type(spark, ticket_dir)) == [
+        ("Concert", D("4100.00")), ("Sport", D("1600.00")), ("Theatre", D("1200.00"))]
+    assert rows(ticketing_reports.top_selling_events(spark, ticket_dir)) == [
+        (3, "Match", 4), (1, "Gig", 3), (2, "Ballet", 1)]
+    assert rows(ticketing_reports.average_price_by_venue(spark, ticket_dir)) == [
+        (2, "Opera", D("1500.00")), (1, "Hall", D("1266.67")), (3, "Stadium", D("400.00"))]
+    assert rows(ticketing_reports.same_day_multi_event_customers(spark, ticket_dir)) == [
+        (1, "Ann", "Lee", date(2026, 10, 20), 2)]
