@@ -43,16 +43,18 @@ class DeleteRefused(RuntimeError):
 
 
 def update_from(df: DataFrame, source: DataFrame, on: list[str], assignments: dict[str, str],
-                only_non_null: bool = False) -> DataFrame:
+                only_non_null: bool = False, key_is_unique: bool = False) -> DataFrame:
     """Set ``df`` columns from the matching ``source`` row; unmatched rows keep theirs.
 
     The source key must be unique, otherwise rows would multiply; a repeated
-    key refuses the update.  With ``only_non_null`` a null source value also
-    keeps the old one.
+    key refuses the update.  Pass ``key_is_unique`` when the source is
+    grouped on ``on`` already, to skip that check.  With ``only_non_null`` a
+    null source value also keeps the old one.
     """
-    repeated = source.groupBy(*on).count().where(F.col("count") > 1).limit(1).collect()
-    if repeated:
-        raise DuplicateSourceKey(f"update source repeats key {repeated[0].asDict()}")
+    if not key_is_unique:
+        repeated = source.groupBy(*on).count().where(F.col("count") > 1).limit(1).collect()
+        if repeated:
+            raise DuplicateSourceKey(f"update source repeats key {repeated[0].asDict()}")
     picked = source.select(*on, *[F.col(src).alias(f"_new_{tgt}")
                                   for tgt, src in assignments.items()],
                            F.lit(True).alias("_matched"))

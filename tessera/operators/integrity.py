@@ -143,7 +143,8 @@ def primary_key_violations(db: dict[str, DataFrame], specs) -> DataFrame:
 
 def unique_set_violations(df: DataFrame, table: str, columns: tuple[str, ...]) -> DataFrame:
     """Values of a unique column set carried by several rows; nulls never collide."""
-    return (df.dropna(subset=list(columns)).groupBy(*columns).agg(F.count(F.lit(1)).alias("occurrences"))
+    return (df.dropna(subset=list(columns))
+            .groupBy(*columns).agg(F.count(F.lit(1)).alias("occurrences"))
             .where(F.col("occurrences") > 1)
             .select(F.lit(table).alias("table_name"),
                     F.lit(",".join(columns)).alias("column_names"),
@@ -152,7 +153,8 @@ def unique_set_violations(df: DataFrame, table: str, columns: tuple[str, ...]) -
 
 
 def unique_violations(db: dict[str, DataFrame], specs) -> DataFrame:
-    frames = [unique_set_violations(db[s.name], s.name, cols) for s in specs for cols in s.unique]
+    frames = [unique_set_violations(db[s.name], s.name, cols)
+              for s in specs for cols in s.unique]
     if not frames:
         return _empty_unique(db)
     return _union(frames)
@@ -191,6 +193,10 @@ def foreign_key_violations(db: dict[str, DataFrame], specs, parents=None) -> Dat
             parent_spec = parents[ref.parent]
             frames.append(reference_violations(db[spec.name], spec, ref.column,
                                                db[ref.parent], parent_spec.key))
+    if not frames:
+        spark = next(iter(db.values())).sparkSession
+        return spark.createDataFrame(
+            [], "table_name string, row_id bigint, column_name string, missing_value bigint")
     return _union(frames)
 
 

@@ -9,13 +9,15 @@ against the data: the data can refute a dependency, never prove it.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.operators.ids import assign_ids
+from tessera.operators.integrity import ValidationError, reference_violations
+from tessera.schema import Reference, TableSpec
 
 
 def extract_dimension(df: DataFrame, column: str, id_name: str,
@@ -106,3 +108,27 @@ def name_collisions(df: DataFrame, key: str, column: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("count"), F.min(key).alias("min_key"),
                  F.max(key).alias("max_key"))
             .where(F.col("count") > 1))
+
+
+def make_required(spec: TableSpec, df: DataFrame, column: str) -> TableSpec:
+    """The spec with ``column`` required, after checking no stored row is null there."""
+    if df.where(F.col(column).isNull()).limit(1).count() > 0:
+        raise ValidationError(f"{spec.name}.{column} holds nulls; it cannot be made required")
+    return replace(spec, optional=tuple(c for c in spec.optional if c != column))
+
+
+def make_optional(spec: TableSpec, column: str) -> TableSpec:
+    """The spec with ``column`` allowed to be null; nothing to check."""
+    if column in spec.optional:
+        return spec
+    return replace(spec, optional=spec.optional + (column,))
+
+
+def add_reference(spec: TableSpec, child: DataFrame, parent: DataFrame, parent_key: str,
+                  reference: Reference) -> TableSpec:
+    """The spec with a new reference, after checking every non-null value has a parent."""
+    broken = reference_violations(child, spec, reference.column, parent, parent_key)
+    if broken.limit(1).count() > 0:
+        raise ValidationError(
+            f"{spec.name}.{reference.column} has values without a {reference.parent} row")
+    return replace(spec, references=spec.references + (reference,))

@@ -220,12 +220,10 @@ FROM (SELECT DISTINCT * FROM ticket_purchase) d
 def refresh_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored order totals replaced by totals recomputed from the lines, where there are any."""
     db = Tables(spark, data_dir)
-    order = db["shop_order"]
-    totals = order_totals(db["shop_order_item"]).withColumnRenamed("total_amount", "_recomputed")
-    return (order.join(totals, "order_id", "left")
-            .withColumn("total_amount", F.coalesce(F.col("_recomputed"),
-                                                   F.col("total_amount").cast("decimal(38,2)")))
-            .select(*order.columns))
+    order = db["shop_order"].withColumn("total_amount", F.col("total_amount").cast("decimal(38,2)"))
+    totals = order_totals(db["shop_order_item"])
+    return changes.update_from(order, totals, ["order_id"], {"total_amount": "total_amount"},
+                               only_non_null=True, key_is_unique=True)
 
 
 REFRESH_ORDER_TOTALS_SQL = """

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import integrity
 from tessera.schema import ALL_TABLES, SHOP_ORDER_ITEM, SHOP_PRODUCT, SHOP_RENT, SPECS
-from tessera.sources import Tables
+from tessera.sources import Tables, write_tables
 
 
 def _db(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -57,6 +57,17 @@ def validate_database(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.validation_summary(_db(spark, data_dir), ALL_TABLES)
 
 
+def write_if_valid(spark: SparkSession, db: dict[str, DataFrame], specs, out_dir: str,
+                   parents=None) -> dict[str, DataFrame]:
+    """Write the tables only when their validation summary is empty.
+
+    Raises ``ValidationError`` naming the violations otherwise; nothing is
+    written then.
+    """
+    integrity.require_valid(integrity.validation_summary(db, specs, parents))
+    return write_tables(spark, db, out_dir)
+
+
 # ---------------------------------------------------------------- reference SQL
 
 def _sql_union(parts: list[str]) -> str:

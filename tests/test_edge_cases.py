@@ -218,3 +218,36 @@ def test_validation_gate_refuses_dirty_tables(spark):
     summary = integrity.validation_summary(db, [SPECS["shop_category"], SHOP_PRODUCT])
     with pytest.raises(integrity.ValidationError):
         integrity.require_valid(summary)
+
+
+def test_tighten_and_reference_only_after_checking_rows(spark):
+    from tessera.schema import BRAND, SHOP_PRODUCT_V2, Reference
+    product = spark.createDataFrame([(1, 1, 1, "m", D("1.00"), 1), (2, 1, None, "m", D("1.00"), 1)],
+                                    SHOP_PRODUCT_V2.struct)
+    brand = spark.createDataFrame([(1, "A")], BRAND.struct)
+    loose = normalize.make_optional(SHOP_PRODUCT_V2, "brand_id")
+    assert "brand_id" in loose.optional
+    with pytest.raises(integrity.ValidationError):
+        normalize.make_required(loose, product, "brand_id")
+    tight = normalize.make_required(loose, product.where(F.col("product_id") == 1), "brand_id")
+    assert "brand_id" not in tight.optional
+    ref = Reference("brand_id", "brand")
+    bare = normalize.add_reference(
+        normalize.make_optional(SHOP_PRODUCT, "brand"), product, brand, "brand_id", ref)
+    assert ref in bare.references
+    orphan = product.withColumn("brand_id", F.lit(7).cast("bigint"))
+    with pytest.raises(integrity.ValidationError):
+        normalize.add_reference(SHOP_PRODUCT, orphan, brand, "brand_id", ref)
+
+
+def test_gated_write_refuses_and_writes_nothing(spark, tmp_path):
+    from tessera.plans.integrity_jobs import write_if_valid
+    category = df(spark, "shop_category", [(1, "c", None), (1, "d", None)])
+    with pytest.raises(integrity.ValidationError):
+        write_if_valid(spark, {"shop_category": category}, [SPECS["shop_category"]],
+                       str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+    clean = df(spark, "shop_category", [(1, "c", None)])
+    written = write_if_valid(spark, {"shop_category": clean}, [SPECS["shop_category"]],
+                             str(tmp_path / "ok"))
+    assert written["shop_category"].count() == 1
