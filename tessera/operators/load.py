@@ -21,11 +21,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.rules import pad_time
-from tessera.operators.integrity import broken_rules, row_rules
+from tessera.operators.integrity import broken_rules, missing_references, row_rules
 from tessera.schema import TableSpec
 from tessera.sources import read_table, write_table
 
@@ -39,61 +39,78 @@ class LoadCount:
     rows_rejected: int
 
 
-def _spread(cond: Column) -> Column:
-    """Extra window partition term: rows where ``cond`` holds get a partition of
-    their own, so null keys never pile into one window partition."""
-    return F.when(cond, F.col("_row_tag"))
-
+def _append(reasons: Column, failed: Column, reason: str) -> Column:
+    return F.when(failed, F.array_append(reasons, F.lit(reason))).otherwise(reasons)
 
-def _any_null(columns) -> Column:
-    result = F.lit(False)
-    for c in columns:
-        result = result | F.col(c).isNull()
-    return result
 
+def _flag_matches(df: DataFrame, hits: DataFrame, columns: list[str], flag: str) -> DataFrame:
+    """Left-join a (normally small) set of offending values and mark matching rows.
 
-def _append(reasons: Column, failed: Column, reason: str) -> Column:
-    return F.when(failed, F.array_append(reasons, F.lit(reason))).otherwise(reasons)
+    ``hits`` holds distinct values of ``columns``.  Adaptive execution
+    broadcasts it when it is small at run time, so the checked table itself
+    is not shuffled; null values never match.
+    """
+    renamed = hits.select(*[F.col(c).alias(f"_hit_{c}") for c in columns],
+                          F.lit(True).alias(flag))
+    cond = None
+    for c in columns:
+        term = df[c] == renamed[f"_hit_{c}"]
+        cond = term if cond is None else cond & term
+    return (df.join(renamed, cond, "left")
+            .drop(*[f"_hit_{c}" for c in columns])
+            .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))))
 
 
 def check_rows(df: DataFrame, spec: TableSpec, loaded_parents: dict[str, DataFrame],
                parent_keys: dict[str, str]) -> DataFrame:
-    """Rows of ``df`` (already free of exact copies) with an array of rejection reasons."""
+    """Rows of ``df`` (already free of exact copies) with an array of rejection reasons.
+
+    Every rule that looks across rows is first reduced to the small set of
+    offending keys or values with a narrow aggregate (map-side partial
+    aggregation, only the grouped columns shuffle), and that set is joined
+    back; the full rows are never shuffled by these checks.
+    """
     key = spec.key
     rule_reasons = F.transform(
         broken_rules(row_rules(spec)),
         lambda v: F.concat_ws(": ", v["kind"],
                               F.concat_ws(" ", v["column_name"], v["rule"])))
-    checked = (df.withColumn("_row_tag", F.monotonically_increasing_id())
-               .withColumn("_reasons", rule_reasons))
-    null_key = F.col(key).isNull()
-    key_rows = F.count(F.lit(1)).over(Window.partitionBy(F.col(key), _spread(null_key)))
+    checked = df.withColumn("_reasons", rule_reasons)
+
+    repeated_keys = (df.where(F.col(key).isNotNull()).groupBy(key).count()
+                     .where(F.col("count") > 1).select(key))
+    checked = _flag_matches(checked, repeated_keys, [key], "_repeated")
     checked = checked.withColumn(
-        "_reasons", _append(F.col("_reasons"), ~null_key & (key_rows > 1),
-                            "primary_key: repeated"))
+        "_reasons", _append(F.col("_reasons"), F.col("_repeated"), "primary_key: repeated"))
+
     # Only rows that passed so far compete for a unique value; every set is
-    # judged on the same survivors.
-    checked = checked.withColumn("_survivor", F.size(F.col("_reasons")) == 0)
+    # judged on the same survivors, and the smallest key keeps the value.
+    survivors = checked.where(F.size(F.col("_reasons")) == 0)
     for columns in spec.unique:
-        out = _any_null(columns) | ~F.col("_survivor")
-        w = Window.partitionBy(*[F.col(c) for c in columns], _spread(out))
-        loser = ~out & (F.col(key) != F.min(F.when(~out, F.col(key))).over(w))
+        cols = list(columns)
+        contested = (survivors.dropna(subset=cols).groupBy(*cols)
+                     .agg(F.count(F.lit(1)).alias("_n"), F.min(key).alias("_keeper"))
+                     .where(F.col("_n") > 1))
+        winners = contested.select(F.col("_keeper").alias(key)).withColumn("_w", F.lit(True))
+        flag = "_contested_" + "_".join(cols)
+        checked = _flag_matches(checked, contested.select(*cols), cols, flag)
+        checked = (checked.join(winners, key, "left")
+                   .withColumn(flag, F.col(flag) & F.col("_w").isNull()
+                               & (F.size(F.col("_reasons")) == 0))
+                   .drop("_w"))
         checked = checked.withColumn(
-            "_reasons", _append(F.col("_reasons"), loser, f"unique: {','.join(columns)}"))
-    checked = checked.drop("_survivor", "_row_tag")
+            "_reasons", _append(F.col("_reasons"), F.col(flag), f"unique: {','.join(cols)}"))
     for ref in spec.references:
         parent = loaded_parents.get(ref.parent)
         if parent is None:
             continue
-        known = (parent.select(F.col(parent_keys[ref.parent]).alias("_ref"))
-                 .distinct().withColumn("_known", F.lit(True)))
-        checked = (checked.join(known, checked[ref.column] == known["_ref"], "left")
-                   .withColumn("_reasons", _append(
-                       F.col("_reasons"),
-                       F.col(ref.column).isNotNull() & F.col("_known").isNull(),
-                       f"foreign_key: {ref.column}"))
-                   .drop("_ref", "_known"))
-    return checked
+        missing = missing_references(df, ref.column, parent, parent_keys[ref.parent])
+        flag = f"_orphan_{ref.column}"
+        checked = _flag_matches(checked, missing.withColumnRenamed("ref", ref.column),
+                                [ref.column], flag)
+        checked = checked.withColumn(
+            "_reasons", _append(F.col("_reasons"), F.col(flag), f"foreign_key: {ref.column}"))
+    return checked.select(*df.columns, "_reasons")
 
 
 def load_table(spark: SparkSession, data_dir: str, spec: TableSpec, out_dir: str,
@@ -104,7 +121,10 @@ def load_table(spark: SparkSession, data_dir: str, spec: TableSpec, out_dir: str
     if prepare is not None:
         raw = prepare(raw)
     rows_read = raw.count()
-    checked = check_rows(raw.distinct(), spec, loaded, parent_keys).checkpoint()
+    # The de-duplicated rows feed several checks: store them once, so the one
+    # full shuffle (exact-copy removal) is not repeated by each branch.
+    deduped = raw.distinct().checkpoint()
+    checked = check_rows(deduped, spec, loaded, parent_keys).checkpoint()
     ok = F.size(F.col("_reasons")) == 0
     table_path = f"{out_dir}/{spec.name}.parquet"
     write_table(checked.where(ok).select(*spec.column_names), table_path)
