@@ -23,13 +23,22 @@ _POSITION_BITS = 33  # monotonically_increasing_id = partition index << 33 | row
 
 
 def assign_ids(df: DataFrame, order_by: list[Column], start: int | Column = 1,
-               name: str = "new_id", partitions: int | None = None) -> DataFrame:
-    """Add ``name`` = start, start+1, ... following ``order_by``."""
+               name: str = "new_id", partitions: int | None = None,
+               drop_copies: bool = False) -> DataFrame:
+    """Add ``name`` = start, start+1, ... following ``order_by``.
+
+    With ``drop_copies`` exact repeated rows are numbered once.  Copies share
+    their ordering keys and so land in the same range partition; when
+    ``order_by`` covers every column the de-duplication needs no shuffle of
+    its own.
+    """
     spark = df.sparkSession
     shared_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tagged = (df.repartitionByRange(n, *order_by)
-              .sortWithinPartitions(*order_by)
+    ranged = df.repartitionByRange(n, *order_by)
+    if drop_copies:
+        ranged = ranged.dropDuplicates()
+    tagged = (ranged.sortWithinPartitions(*order_by)
               .withColumn("_tag", F.monotonically_increasing_id())
               .checkpoint(eager=True))
     part = F.shiftright(F.col("_tag"), _POSITION_BITS)

@@ -204,8 +204,9 @@ def purchase_order():
 
 def assign_purchase_ids(spark: SparkSession, data_dir: str, start: int = 1) -> DataFrame:
     """Consecutive surrogate keys for distinct purchases, by date then id."""
-    distinct = Tables(spark, data_dir)["ticket_purchase"].distinct()
-    return assign_ids(distinct, purchase_order(), start=start).select("purchase_id", "new_id")
+    purchases = Tables(spark, data_dir)["ticket_purchase"]
+    return (assign_ids(purchases, purchase_order(), start=start, drop_copies=True)
+            .select("purchase_id", "new_id"))
 
 
 ASSIGN_PURCHASE_IDS_SQL = """

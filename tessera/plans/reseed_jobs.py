@@ -35,7 +35,8 @@ def renumber(db: dict[str, DataFrame], specs: list[TableSpec]):
     """
     numbered, maps, pairs = {}, {}, []
     for spec in specs:
-        rows = assign_ids(db[spec.name].distinct(), _row_order(spec), start=1, name="_new_id")
+        rows = assign_ids(db[spec.name], _row_order(spec), start=1, name="_new_id",
+                          drop_copies=True)
         numbered[spec.name] = rows
         maps[spec.name] = unique_id_map(rows, spec.key)
         pairs.append(rows.select(F.lit(spec.name).alias("table_name"),
