@@ -20,7 +20,7 @@ from tessera.operators import changes
 from tessera.reports import ticketing
 from tessera.schema import TICKET_ACCOUNT, TICKET_VENUE, TICKETING_TABLES, TableSpec
 from tessera.session import new_run_dir
-from tessera.sources import Tables, write_and_reload, write_table
+from tessera.sources import Tables, literal_rows, write_and_reload, write_table
 
 
 @dataclass
@@ -38,11 +38,13 @@ class ScenarioChanges:
 
 def insert_rows(spark: SparkSession, existing: DataFrame, rows: list[dict], spec: TableSpec,
                 now: datetime) -> DataFrame:
-    """Append literal rows given for a subset of columns; ids continue after the largest."""
-    given = [c for c in spec.column_names if c in rows[0]]
-    batch = spark.createDataFrame(
-        [tuple(r.get(c) for c in given) + (i,) for i, r in enumerate(rows)],
-        ", ".join(f"{c} {spec.type_of(c).simpleString()}" for c in given) + ", _arrival int")
+    """Append literal rows given for a subset of columns; ids continue after the largest.
+
+    Rows keep their given order (a DataFrame built from a local list keeps
+    it in partition and position order); omitted columns take their defaults.
+    """
+    batch = literal_rows(spark, spec, rows).withColumn("_arrival",
+                                                       F.monotonically_increasing_id())
     return changes.append_rows(existing, batch, spec, [F.col("_arrival")], now)
 
 

@@ -251,3 +251,21 @@ def test_gated_write_refuses_and_writes_nothing(spark, tmp_path):
     written = write_if_valid(spark, {"shop_category": clean}, [SPECS["shop_category"]],
                              str(tmp_path / "ok"))
     assert written["shop_category"].count() == 1
+
+
+def test_literal_rows_convert_text_like_sql_literals(spark):
+    from tessera.sources import literal_rows
+    event = literal_rows(spark, TICKET_EVENT, [
+        {"event_id": 1, "venue_id": 2, "name": "Gig", "event_date": "2026-10-20",
+         "event_time": "19:00", "event_type": "Concert"},
+        {"event_id": 2, "venue_id": 2, "name": "Talk", "event_date": date(2026, 10, 21),
+         "event_time": None, "event_type": "Talk"}])
+    assert [tuple(r) for r in event.collect()] == [
+        (1, 2, "Gig", date(2026, 10, 20), "19:00:00", "Concert"),
+        (2, 2, "Talk", date(2026, 10, 21), None, "Talk")]
+    order = literal_rows(spark, SHOP_ORDER, [{"order_id": 1, "customer_id": 1,
+                                              "total_amount": "12.50"}])
+    assert order.columns == ["order_id", "customer_id", "total_amount"]
+    assert order.first().total_amount == D("12.50")
+    with pytest.raises(Exception):
+        literal_rows(spark, SHOP_ORDER, [{"order_id": "x"}]).collect()
