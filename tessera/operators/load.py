@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.rules import pad_time
 from tessera.operators.integrity import broken_rules, missing_references, row_rules
+from tessera.parallel import dependency_levels, run_all
 from tessera.schema import TableSpec
 from tessera.sources import read_table, write_table
 
@@ -141,12 +142,22 @@ def load_table(spark: SparkSession, data_dir: str, spec: TableSpec, out_dir: str
 
 def load_tables(spark: SparkSession, data_dir: str, specs, out_dir: str,
                 prepare: dict | None = None) -> list[LoadCount]:
-    """Load tables parents first; ``specs`` must list every parent before its children."""
+    """Load tables parents first.
+
+    Tables whose parents are all loaded are loaded side by side, one Spark
+    job per table; a child starts only after every parent it references has
+    been written.  Counts come back in the order of ``specs``.
+    """
     loaded: dict[str, DataFrame] = {}
     parent_keys = {s.name: s.key for s in specs}
     prepare = prepare or {}
-    return [load_table(spark, data_dir, spec, out_dir, loaded, parent_keys,
-                       prepare.get(spec.name)) for spec in specs]
+    counts: dict[str, LoadCount] = {}
+    for level in dependency_levels(specs):
+        counts.update(run_all({
+            spec.name: (lambda spec=spec: load_table(spark, data_dir, spec, out_dir, loaded,
+                                                     parent_keys, prepare.get(spec.name)))
+            for spec in level}))
+    return [counts[spec.name] for spec in specs]
 
 
 def pad_event_times(df: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import changes
 from tessera.operators.ids import assign_ids
+from tessera.parallel import run_all
 from tessera.reports.shop import order_totals
 from tessera.reports.ticketing import venue_name_of
 from tessera.schema import SHOP_ORDER, SHOP_TABLES
@@ -135,15 +136,16 @@ def customer_delete_cascade(spark: SparkSession, data_dir: str, out_dir: str | N
     if outcome.blockers.limit(1).count() > 0:
         raise changes.DeleteRefused("restricted rows reference the deleted rows")
     out_dir = out_dir or new_run_dir(spark, "customer-delete")
-    counts = []
-    for name in CASCADE_TABLES:
-        path = f"{out_dir}/{name}.parquet"
-        write_table(outcome.remaining[name], path)
-        before = db[name].count()
+
+    def write_one(name):
+        path = write_table(outcome.remaining[name], f"{out_dir}/{name}.parquet")
         after = spark.read.parquet(path).count()
-        counts.append((name, before - after, after))
+        return (name, db[name].count() - after, after)
+
+    counts = run_all({name: (lambda name=name: write_one(name)) for name in CASCADE_TABLES})
     return spark.createDataFrame(
-        counts, "table_name string, rows_deleted bigint, rows_remaining bigint")
+        [counts[name] for name in CASCADE_TABLES],
+        "table_name string, rows_deleted bigint, rows_remaining bigint")
 
 
 CUSTOMER_DELETE_CASCADE_SQL = """

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import integrity, normalize
 from tessera.operators.normalize import Dependency
+from tessera.parallel import run_all
 from tessera.reports import derived
 from tessera.reports.shop import order_totals
 from tessera.schema import DERIVED_COLUMNS, NORMALIZED_SPECS, NORMALIZED_TABLES, SHOP_TABLES
@@ -104,9 +105,8 @@ def drop_derived_columns(spark: SparkSession, data_dir: str, out_dir: str | None
     """Write orders, rentals and buy-ins without their stored derived columns."""
     db = Tables(spark, data_dir).as_dict(list(DERIVED_COLUMNS))
     out_dir = out_dir or new_run_dir(spark, "drop-derived")
-    paths = {}
-    for name, df in without_derived(db).items():
-        paths[name] = write_table(df, f"{out_dir}/{name}.parquet")
+    paths = run_all({name: (lambda name=name, df=df: write_table(df, f"{out_dir}/{name}.parquet"))
+                     for name, df in without_derived(db).items()})
     return _shape_of_tables(spark, paths)
 
 
@@ -287,14 +287,16 @@ def shop_normalize(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """
     db = Tables(spark, data_dir).as_dict([s.name for s in SHOP_TABLES])
     out_dir = out_dir or new_run_dir(spark, "shop-normalize")
-    write_table(order_total_mismatches(db["shop_order"], db["shop_order_item"]),
-                f"{out_dir}/mismatches/order_totals.parquet")
-    write_table(rent_total_mismatches(db["shop_rent"], db["shop_product"]),
-                f"{out_dir}/mismatches/rent_totals.parquet")
-    write_table(buy_in_mismatches(db["shop_buy_in"]), f"{out_dir}/mismatches/buy_in_profit.parquet")
-    paths = {}
-    for name, df in normalized_tables(db).items():
-        paths[name] = write_table(df, f"{out_dir}/normalized/{name}.parquet")
+    mismatches = {
+        "order_totals": order_total_mismatches(db["shop_order"], db["shop_order_item"]),
+        "rent_totals": rent_total_mismatches(db["shop_rent"], db["shop_product"]),
+        "buy_in_profit": buy_in_mismatches(db["shop_buy_in"]),
+    }
+    run_all({name: (lambda name=name, df=df: write_table(
+        df, f"{out_dir}/mismatches/{name}.parquet")) for name, df in mismatches.items()})
+    paths = run_all({name: (lambda name=name, df=df: write_table(
+        df, f"{out_dir}/normalized/{name}.parquet"))
+        for name, df in normalized_tables(db).items()})
     stored = {name: spark.read.parquet(path) for name, path in paths.items()}
     write_table(integrity.validation_summary(stored, NORMALIZED_TABLES, NORMALIZED_SPECS),
                 f"{out_dir}/validation.parquet")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.ids import assign_ids
+from tessera.parallel import run_all
 from tessera.plans.load_jobs import TICKETING_LOAD_ORDER
 from tessera.schema import SPECS, TableSpec
 from tessera.session import new_run_dir
@@ -67,9 +68,8 @@ def ticketing_reseed(spark: SparkSession, data_dir: str, out_dir: str | None = N
     db = Tables(spark, data_dir).as_dict(list(TICKETING_LOAD_ORDER))
     tables, pairs = renumber(db, specs)
     out_dir = out_dir or new_run_dir(spark, "ticketing-reseed")
-    for name, df in tables.items():
-        write_table(df, f"{out_dir}/{name}.parquet")
-    write_table(pairs, f"{out_dir}/id_map.parquet")
+    run_all({name: (lambda name=name, df=df: write_table(df, f"{out_dir}/{name}.parquet"))
+             for name, df in dict(tables, id_map=pairs).items()})
     return spark.read.schema(pairs.schema).parquet(f"{out_dir}/id_map.parquet")
 
 

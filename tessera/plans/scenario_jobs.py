@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import changes
+from tessera.parallel import run_all
 from tessera.reports import ticketing
 from tessera.schema import TICKET_ACCOUNT, TICKET_VENUE, TICKETING_TABLES, TableSpec
 from tessera.session import new_run_dir
@@ -104,7 +105,9 @@ def run_change_scenario(spark: SparkSession, data_dir: str, plan: ScenarioChange
             f"{out_dir}/3-delete/{table}.parquet")
         log.append(("delete", table, state[table].count()))
 
-    for report, df in _reports(state, plan.capacity_of_venue_named_like).items():
-        path = write_table(df, f"{out_dir}/4-reports/{report}.parquet")
-        log.append(("report", report, spark.read.parquet(path).count()))
+    reports = _reports(state, plan.capacity_of_venue_named_like)
+    written = run_all({report: (lambda report=report, df=df: write_table(
+        df, f"{out_dir}/4-reports/{report}.parquet")) for report, df in reports.items()})
+    log += [("report", report, spark.read.parquet(written[report]).count())
+            for report in reports]
     return spark.createDataFrame(log, "step string, subject string, row_count bigint")

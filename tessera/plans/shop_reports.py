@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.parallel import run_all
 from tessera.reports import shop
 from tessera.session import new_run_dir
 from tessera.sources import Tables, write_table
@@ -98,17 +99,18 @@ SHOP_REPORTS = {
 def write_reports(spark: SparkSession, data_dir: str, reports: dict, out_dir: str) -> DataFrame:
     """Write each report as its own table, in its stated order; count what was written.
 
+    The reports are independent, so they run as concurrent Spark jobs.
+
     A sorted DataFrame is written range-partitioned, so part files and the
     rows inside them follow the report's order.  Counts come from the stored
     files, whose Parquet footers hold row counts.
     """
-    counts = []
-    for name, job in reports.items():
-        path = f"{out_dir.rstrip('/')}/{name}.parquet"
-        write_table(job(spark, data_dir), path)
-        counts.append(spark.read.parquet(path)
-                      .agg(F.count(F.lit(1)).alias("row_count"))
-                      .select(F.lit(name).alias("report_name"), "row_count"))
+    paths = {name: f"{out_dir.rstrip('/')}/{name}.parquet" for name in reports}
+    run_all({name: (lambda name=name, job=job: write_table(job(spark, data_dir), paths[name]))
+             for name, job in reports.items()})
+    counts = [spark.read.parquet(paths[name])
+              .agg(F.count(F.lit(1)).alias("row_count"))
+              .select(F.lit(name).alias("report_name"), "row_count") for name in reports]
     result = counts[0]
     for df in counts[1:]:
         result = result.unionByName(df)
