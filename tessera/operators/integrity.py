@@ -74,26 +74,43 @@ VIOLATION_FIELDS = "kind string, column_name string, rule string, value string"
 
 
 def broken_rules(rules: list[RowRule]) -> Column:
-    """Array of (kind, column_name, rule, value) structs for the rules a row breaks."""
+    """Array with one (kind, column_name, rule, value) struct per rule; null where the
+    row keeps the rule."""
     if not rules:
         return F.array().cast(f"array<struct<{VIOLATION_FIELDS}>>")
-    entries = [F.when(r.fails, F.struct(
+    return F.array(*[F.when(r.fails, F.struct(
         F.lit(r.kind).alias("kind"),
         F.lit(r.column).cast("string").alias("column_name"),
         F.lit(r.rule).alias("rule"),
         (r.value if r.value is not None else F.lit(None)).cast("string").alias("value")))
-        for r in rules]
-    return F.filter(F.array(*entries), lambda e: e.isNotNull())
+        for r in rules])
+
+
+def reason_text(rule: RowRule) -> str:
+    return f"{rule.kind}: " + " ".join(p for p in (rule.column, rule.rule) if p)
+
+
+def broken_rule_reasons(rules: list[RowRule]) -> Column:
+    """Array of the reasons (text) for the rules a row breaks; empty if none."""
+    if not rules:
+        return F.array().cast("array<string>")
+    flagged = F.array(*[F.when(r.fails, F.lit(reason_text(r))) for r in rules])
+    return F.array_except(flagged, F.array(F.lit(None).cast("string")))
 
 
 def row_violations(df: DataFrame, spec: TableSpec, kinds=ROW_KINDS) -> DataFrame:
-    """One row per (row, broken rule): table_name, row_id, kind, column_name, rule, value."""
+    """One row per (row, broken rule): table_name, row_id, kind, column_name, rule, value.
+
+    The rule array is exploded and the kept rules (nulls) filtered out; both
+    steps stay inside whole-stage code generation.
+    """
     rules = row_rules(spec, kinds)
     if not rules:
         return df.sparkSession.createDataFrame(
             [], f"table_name string, row_id bigint, {VIOLATION_FIELDS}")
     return (df.select(F.col(spec.key).alias("row_id"),
                       F.explode(broken_rules(rules)).alias("v"))
+            .where(F.col("v").isNotNull())
             .select(F.lit(spec.name).alias("table_name"), "row_id", "v.*"))
 
 

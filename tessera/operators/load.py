@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.rules import pad_time
-from tessera.operators.integrity import broken_rules, missing_references, row_rules
+from tessera.operators.integrity import broken_rule_reasons, missing_references, row_rules
 from tessera.parallel import dependency_levels, run_all
 from tessera.schema import TableSpec
 from tessera.sources import read_table, write_table
@@ -72,11 +72,7 @@ def check_rows(df: DataFrame, spec: TableSpec, loaded_parents: dict[str, DataFra
     back; the full rows are never shuffled by these checks.
     """
     key = spec.key
-    rule_reasons = F.transform(
-        broken_rules(row_rules(spec)),
-        lambda v: F.concat_ws(": ", v["kind"],
-                              F.concat_ws(" ", v["column_name"], v["rule"])))
-    checked = df.withColumn("_reasons", rule_reasons)
+    checked = df.withColumn("_reasons", broken_rule_reasons(row_rules(spec)))
 
     repeated_keys = (df.where(F.col(key).isNotNull()).groupBy(key).count()
                      .where(F.col("count") > 1).select(key))
