@@ -68,7 +68,8 @@ def delete_venues_named(venue: DataFrame, event: DataFrame, venue_name):
     return venue.where(~is_doomed | refused), blocking
 
 
-def delete_venue_by_name(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def delete_venue_by_name(spark: SparkSession, data_dir: str,
+                         out_dir: str | None = None) -> DataFrame:
     """Delete venues named like the venue with the largest id, unless events use them.
 
     Writes the resulting venue table and the blocking events; returns the

@@ -101,7 +101,8 @@ def _shape_of_tables(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, row_count bigint, column_count int")
 
 
-def drop_derived_columns(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def drop_derived_columns(spark: SparkSession, data_dir: str,
+                         out_dir: str | None = None) -> DataFrame:
     """Write orders, rentals and buy-ins without their stored derived columns."""
     db = Tables(spark, data_dir).as_dict(list(DERIVED_COLUMNS))
     out_dir = out_dir or new_run_dir(spark, "drop-derived")
@@ -215,8 +216,10 @@ def buy_in_mismatches(buy_in: DataFrame) -> DataFrame:
         F.col("is_sold").alias("stored_is_sold"), sold.alias("recomputed_is_sold"))
     flagged = values.select(
         "*",
-        normalize.differs(F.col("stored_profit"), F.col("recomputed_profit")).alias("profit_differs"),
-        normalize.differs(F.col("stored_is_sold"), F.col("recomputed_is_sold")).alias("sold_differs"))
+        normalize.differs(F.col("stored_profit"), F.col("recomputed_profit"))
+        .alias("profit_differs"),
+        normalize.differs(F.col("stored_is_sold"), F.col("recomputed_is_sold"))
+        .alias("sold_differs"))
     return flagged.where(F.col("profit_differs") | F.col("sold_differs"))
 
 

@@ -79,7 +79,8 @@ def run_change_scenario(spark: SparkSession, data_dir: str, plan: ScenarioChange
                                f"{out_dir}/1-insert/ticket_account.parquet")
     new_venue_id = venue.agg(F.max("venue_id")).first()[0]
     new_account_id = account.agg(F.max("customer_id")).first()[0]
-    log += [("insert", "ticket_venue", venue.count()), ("insert", "ticket_account", account.count())]
+    log += [("insert", "ticket_venue", venue.count()),
+            ("insert", "ticket_account", account.count())]
 
     name = ticketing.venue_name_of(venue, plan.capacity_of_venue_named_like)
     renamed = F.coalesce(F.col("name") == name, F.lit(False))

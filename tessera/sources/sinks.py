@@ -29,7 +29,8 @@ def write_and_reload(spark: SparkSession, df: DataFrame, path: str) -> DataFrame
     return spark.read.schema(df.schema).parquet(path)
 
 
-def write_tables(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> dict[str, DataFrame]:
+def write_tables(spark: SparkSession, tables: dict[str, DataFrame],
+                 out_dir: str) -> dict[str, DataFrame]:
     """Write several tables under ``out_dir/<name>.parquet`` and reload them."""
     return {name: write_and_reload(spark, df, f"{out_dir.rstrip('/')}/{name}.parquet")
             for name, df in tables.items()}

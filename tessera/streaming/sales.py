@@ -113,7 +113,8 @@ def _run_to_end(spark: SparkSession, job: StreamJob) -> DataFrame:
     return job.result(spark)
 
 
-def ticket_sales_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def ticket_sales_stream(spark: SparkSession, data_dir: str,
+                        out_dir: str | None = None) -> DataFrame:
     """Stream the purchase table to its end and return the per-tier totals table."""
     table_dir, ckpt = _folders(spark, "ticket-sales-stream", out_dir)
     stream = read_stream(spark, table_path(data_dir, "ticket_purchase"), TICKET_PURCHASE)
@@ -132,7 +133,8 @@ def daily_sales_by_event_type_stream(spark: SparkSession, data_dir: str,
     return _run_to_end(spark, job)
 
 
-def order_totals_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def order_totals_stream(spark: SparkSession, data_dir: str,
+                        out_dir: str | None = None) -> DataFrame:
     """Stream the order-line table and return the per-order totals table."""
     table_dir, ckpt = _folders(spark, "order-totals-stream", out_dir)
     stream = read_stream(spark, table_path(data_dir, "shop_order_item"), SHOP_ORDER_ITEM)

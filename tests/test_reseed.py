@@ -27,4 +27,5 @@ def test_reseed_rewrites_references(spark):
     """
     got = spark.read.parquet(f"{out}/ticket_purchase.parquet").groupBy("ticket_type_id").count()
     assert_same_rows(got.collect(), duck_rows(sql, folder))
-    assert spark.read.parquet(f"{out}/ticket_venue.parquet").agg({"venue_id": "min"}).first()[0] == 1
+    venues = spark.read.parquet(f"{out}/ticket_venue.parquet")
+    assert venues.agg({"venue_id": "min"}).first()[0] == 1
