@@ -90,9 +90,13 @@ class StreamJob:
 
 
 def start(totals: DataFrame, keys: list[str], schema: str, table_dir: str, checkpoint_dir: str,
-          available_now: bool = True, processing_time: str | None = None) -> StreamJob:
-    """Start a streaming aggregation that upserts its changed totals into ``table_dir``."""
-    table = UpsertTable(table_dir, keys)
+          available_now: bool = True, processing_time: str | None = None,
+          compact_every: int | None = 100) -> StreamJob:
+    """Start a streaming aggregation that upserts its changed totals into ``table_dir``.
+
+    Every ``compact_every`` batches the table is folded into a snapshot.
+    """
+    table = UpsertTable(table_dir, keys, compact_every)
     writer = (totals.writeStream.outputMode("update")
               .foreachBatch(table.write_batch)
               .option("checkpointLocation", checkpoint_dir))

@@ -2,9 +2,14 @@
 
 A streaming aggregation in update mode emits, per micro-batch, the groups
 whose totals changed, each with its full running total.  The sink writes
-those rows to ``<table>/batch_id=<n>``; rewriting a batch after a restart
-overwrites its folder, so a replayed batch is never counted twice.  The
-current table is the newest row per key.
+those rows to ``<table>/log/batch_id=<n>``; rewriting a batch after a
+restart overwrites its folder, so a replayed batch is never counted twice.
+The current table is the newest row per key.
+
+``compact`` folds everything up to the newest batch into a snapshot,
+``<table>/snapshot/batch_id=<n>``.  Readers then take the newest snapshot
+plus only the log batches after it (partition pruning skips the rest), so a
+long-running stream does not make every read scan its whole history.
 """
 
 from __future__ import annotations
@@ -13,34 +18,74 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 class UpsertTable:
-    def __init__(self, path: str, keys: list[str]):
+    def __init__(self, path: str, keys: list[str], compact_every: int | None = None):
         self.path = path.rstrip("/")
         self.keys = keys
+        self.compact_every = compact_every
 
     @property
     def log_path(self) -> str:
         return f"{self.path}/log"
 
+    @property
+    def snapshot_path(self) -> str:
+        return f"{self.path}/snapshot"
+
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """``foreachBatch`` callback: store this batch's changed rows."""
         batch.write.mode("overwrite").parquet(f"{self.log_path}/batch_id={batch_id}")
+        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
+            self.compact(batch.sparkSession, batch.schema)
 
-    def _has_log(self) -> bool:
-        if "://" in self.path:
-            return True
-        return os.path.isdir(self.log_path) and any(
-            name.startswith("batch_id=") for name in os.listdir(self.log_path))
+    @staticmethod
+    def _exists(spark: SparkSession, path: str) -> bool:
+        if "://" not in path:
+            return os.path.isdir(path) and any(
+                name.startswith("batch_id=") for name in os.listdir(path))
+        jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+        return fs.exists(jvm_path)
 
-    def current(self, spark: SparkSession, schema) -> DataFrame:
-        """The newest row per key; one shuffle on the keys."""
-        if not self._has_log():
-            return spark.createDataFrame([], schema)
-        log = spark.read.parquet(self.log_path)
+    def _newest_snapshot(self, spark: SparkSession) -> int | None:
+        if not self._exists(spark, self.snapshot_path):
+            return None
+        # Answered from the folder listing: batch_id is a partition column.
+        return spark.read.parquet(self.snapshot_path).agg(F.max("batch_id")).first()[0]
+
+    def _newest_rows(self, rows: DataFrame, schema: T.StructType) -> DataFrame:
         values = [c for c in schema.fieldNames() if c not in self.keys]
         newest = F.max_by(F.struct(*[F.col(c) for c in values]), F.col("batch_id"))
-        return (log.groupBy(*self.keys).agg(newest.alias("_row"))
+        return (rows.groupBy(*self.keys).agg(newest.alias("_row"))
                 .select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in values])
                 .select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]))
+
+    def current(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
+        """The newest row per key; one shuffle on the keys."""
+        parts = []
+        since = self._newest_snapshot(spark)
+        if since is not None:
+            parts.append(spark.read.parquet(self.snapshot_path)
+                         .where(F.col("batch_id") == since))
+        if self._exists(spark, self.log_path):
+            log = spark.read.parquet(self.log_path)
+            parts.append(log if since is None else log.where(F.col("batch_id") > since))
+        if not parts:
+            return spark.createDataFrame([], schema)
+        rows = parts[0]
+        for p in parts[1:]:
+            rows = rows.unionByName(p)
+        return self._newest_rows(rows, schema)
+
+    def compact(self, spark: SparkSession, schema: T.StructType) -> None:
+        """Write the current table as a snapshot at the newest batch id."""
+        if not self._exists(spark, self.log_path):
+            return
+        upto = spark.read.parquet(self.log_path).agg(F.max("batch_id")).first()[0]
+        if upto == self._newest_snapshot(spark):
+            return  # already folded; a replayed batch must not rewrite what it reads
+        (self.current(spark, schema).write.mode("overwrite")
+         .parquet(f"{self.snapshot_path}/batch_id={upto}"))

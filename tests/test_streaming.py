@@ -50,3 +50,16 @@ def test_restart_neither_loses_nor_double_counts(spark, sf0001):
     expected = sales.ticket_sales(purchases).collect()
     assert_same_rows(got, expected)
     assert os.path.isdir(f"{table_dir}/log")
+
+
+def test_compacted_table_reads_the_same(spark, sf0001):
+    purchases = read_table(spark, sf0001, "ticket_purchase")
+    work = new_run_dir(spark, "stream-compact")
+    source = f"{work}/source"
+    purchases.repartition(4).write.parquet(source)
+    stream = sales.read_stream(spark, source, TICKET_PURCHASE, max_files_per_trigger=1)
+    job = sales.start(sales.ticket_sales(stream), ["ticket_type_id"], sales.TICKET_SALES_SCHEMA,
+                      f"{work}/table", f"{work}/checkpoint", compact_every=2)
+    job.query.awaitTermination()
+    assert os.path.isdir(f"{work}/table/snapshot")
+    assert_same_rows(job.result(spark).collect(), sales.ticket_sales(purchases).collect())
