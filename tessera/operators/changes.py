@@ -177,8 +177,9 @@ def delete_cascade(db: dict[str, DataFrame], specs, table: str, cond: Column) ->
 
     A dependant is deleted because its reference value is a deleted key, so
     repeated copies go with their original and unrelated rows stay.  Deleted
-    key sets are checkpointed to the shared folder, as each is used both to
-    cut its table's dependants and to find the next level.  Restrict and
+    key sets that lead to a further level are checkpointed to the shared
+    folder, as each is used both to cut its table's dependants and to find
+    the next level.  Restrict and
     no-action children of deleted rows, unless deleted themselves, are
     returned as blockers; the caller must refuse the delete if there are any.
     """
@@ -199,7 +200,12 @@ def delete_cascade(db: dict[str, DataFrame], specs, table: str, cond: Column) ->
             hit = db[child.name].join(keys, ref.column, "left_semi").select(child.key)
             if child.name in deleted:
                 hit = hit.unionByName(deleted[child.name])
-            deleted[child.name] = hit.distinct().checkpoint()
+            hit = hit.distinct()
+            # Only key sets that feed a further level are stored; leaves stay lazy.
+            if any(r.on_delete == CASCADE and c.name in db
+                   for c, r in children_of(child.name, specs)):
+                hit = hit.checkpoint()
+            deleted[child.name] = hit
             frontier.append(child.name)
     found = [delete_blockers(db, specs, name, keys, exempt=deleted)
              for name, keys in deleted.items()]

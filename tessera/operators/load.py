@@ -124,16 +124,18 @@ def load_table(spark: SparkSession, data_dir: str, spec: TableSpec, out_dir: str
     checked = check_rows(deduped, spec, loaded, parent_keys).checkpoint()
     ok = F.size(F.col("_reasons")) == 0
     table_path = f"{out_dir}/{spec.name}.parquet"
-    write_table(checked.where(ok).select(*spec.column_names), table_path)
     rejected = checked.where(~ok).select(
         F.col(spec.key).alias("row_id"), F.col("_reasons").alias("reasons"),
         F.to_json(F.struct(*spec.column_names)).alias("row"))
-    write_table(rejected, f"{out_dir}/quarantine/table_name={spec.name}")
+    run_all({
+        "loaded": lambda: write_table(checked.where(ok).select(*spec.column_names), table_path),
+        "rejected": lambda: write_table(rejected, f"{out_dir}/quarantine/table_name={spec.name}"),
+    })
     loaded[spec.name] = spark.read.schema(spec.struct).parquet(table_path)
-    rows_loaded = loaded[spec.name].count()
-    rows_rejected = spark.read.parquet(f"{out_dir}/quarantine/table_name={spec.name}").count()
-    return LoadCount(spec.name, rows_read, rows_read - rows_loaded - rows_rejected,
-                     rows_loaded, rows_rejected)
+    totals = checked.agg(F.count(F.lit(1)).alias("rows"),
+                         F.count(F.when(ok, F.lit(1))).alias("good")).first()
+    return LoadCount(spec.name, rows_read, rows_read - totals.rows, totals.good,
+                     totals.rows - totals.good)
 
 
 def load_tables(spark: SparkSession, data_dir: str, specs, out_dir: str,

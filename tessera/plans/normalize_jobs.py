@@ -93,12 +93,17 @@ def without_derived(db: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 def _shape_of_tables(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
-    """table_name, row_count and column_count of stored tables."""
-    rows = []
+    """table_name, row_count and column_count of stored tables (counts from the footers)."""
+    frames = []
     for name, path in paths.items():
         stored = spark.read.parquet(path)
-        rows.append((name, stored.count(), len(stored.columns)))
-    return spark.createDataFrame(rows, "table_name string, row_count bigint, column_count int")
+        frames.append(stored.agg(F.count(F.lit(1)).alias("row_count"))
+                      .select(F.lit(name).alias("table_name"), "row_count",
+                              F.lit(len(stored.columns)).alias("column_count")))
+    result = frames[0]
+    for f in frames[1:]:
+        result = result.unionByName(f)
+    return result
 
 
 def drop_derived_columns(spark: SparkSession, data_dir: str,
