@@ -1 +1 @@
-"""operators"""
+"""Table changes, surrogate keys, integrity checks, validated loads and normalization."""
