@@ -179,9 +179,9 @@ def delete_cascade(db: dict[str, DataFrame], specs, table: str, cond: Column) ->
     repeated copies go with their original and unrelated rows stay.  Deleted
     key sets that lead to a further level are checkpointed to the shared
     folder, as each is used both to cut its table's dependants and to find
-    the next level.  Restrict and
-    no-action children of deleted rows, unless deleted themselves, are
-    returned as blockers; the caller must refuse the delete if there are any.
+    the next level.  Restrict and no-action children of deleted rows, unless
+    deleted themselves, are returned as blockers; the caller must refuse the
+    delete if there are any.
     """
     by_name = {s.name: s for s in specs}
     spec = by_name[table]

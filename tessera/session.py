@@ -23,17 +23,22 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "tessera",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
+def build_session(master: str | None = None, app_name: str = "tessera",
+                  shuffle_partitions: int | None = None,
+                  extra: dict | None = None) -> SparkSession:
     """Create or reuse a session with the recommended settings.
 
-    On a cluster, ``spark.sql.shuffle.partitions`` should be sized so that one
-    shuffle partition holds roughly 128-256 MB; adaptive execution then
-    coalesces what is too small.
+    Without ``master`` the master comes from spark-submit (or defaults to
+    local mode).  On a cluster, ``spark.sql.shuffle.partitions`` should be
+    sized so that one shuffle partition holds roughly 128-256 MB; adaptive
+    execution then coalesces what is too small.
     """
-    builder = SparkSession.builder.master(master).appName(app_name)
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     conf = dict(RECOMMENDED_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf["spark.ui.enabled"] = "false"
     conf.update(extra or {})
     for key, value in conf.items():
