@@ -281,6 +281,19 @@ def normalized_tables(db: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return {spec.name: tables[spec.name] for spec in NORMALIZED_TABLES}
 
 
+def normalized_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violation counts per table and check of the shop tables in normalized shape.
+
+    Derives the normalized tables (brand table, brand keys, derived columns
+    dropped) without writing them and validates them against the normalized
+    rules: unique category and brand names, the brand reference, and every
+    rule carried over.  An empty result means the migration would validate.
+    """
+    db = Tables(spark, data_dir).as_dict([s.name for s in SHOP_TABLES])
+    return integrity.validation_summary(normalized_tables(db), NORMALIZED_TABLES,
+                                        NORMALIZED_SPECS)
+
+
 def shop_normalize(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Migrate the shop tables to the normalized schema.
 

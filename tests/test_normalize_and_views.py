@@ -61,3 +61,20 @@ def test_views_are_queryable_from_sql(spark, sf001):
     derived_jobs.register_views(spark, sf001)
     n = spark.sql("SELECT COUNT(*) FROM order_totals").first()[0]
     assert n == derived_jobs.order_totals(spark, sf001).count()
+
+
+def test_normalized_validation_matches_the_written_migration(spark, sf001):
+    from tessera.operators import integrity
+    from tessera.schema import NORMALIZED_SPECS, NORMALIZED_TABLES
+    from tessera.session import new_run_dir
+    out = new_run_dir(spark, "normalize-check")
+    nj.shop_normalize(spark, sf001, out)
+    stored = {s.name: spark.read.parquet(f"{out}/normalized/{s.name}.parquet")
+              for s in NORMALIZED_TABLES}
+    written = integrity.validation_summary(stored, NORMALIZED_TABLES, NORMALIZED_SPECS)
+    lazy = nj.normalized_validation(spark, sf001)
+    assert_same_rows(lazy.collect(), written.collect())
+    checks = {(r.table_name, r.check) for r in lazy.collect()}
+    assert ("shop_category", "unique") in checks
+    assert all(t != "brand" or c != "unique" for t, c in checks)
+    assert_same_rows(spark.read.parquet(f"{out}/validation.parquet").collect(), lazy.collect())
