@@ -78,63 +78,88 @@ def _lit(text: str) -> str:
     return "'" + text.replace("'", "''") + "'"
 
 
-NOT_NULL_VIOLATIONS_SQL = "SELECT DISTINCT * FROM (\n" + _sql_union([
-    f"SELECT {_lit(s.name)} AS table_name, {s.key} AS row_id, {_lit(c)} AS column_name "
-    f"FROM {s.name} WHERE {c} IS NULL"
-    for s in ALL_TABLES for c in s.required]) + "\n) v"
-
-PREDICATE_VIOLATIONS_SQL = "SELECT DISTINCT * FROM (\n" + _sql_union([
-    f"SELECT {_lit(s.name)} AS table_name, {s.key} AS row_id, {_lit(r)} AS rule "
-    f"FROM {s.name} WHERE NOT ({r})"
-    for s in ALL_TABLES for r in s.checks]) + "\n) v"
-
-ENUM_VIOLATIONS_SQL = "SELECT DISTINCT * FROM (\n" + _sql_union([
-    f"SELECT {_lit(s.name)} AS table_name, {s.key} AS row_id, {_lit(c)} AS column_name, "
-    f"{c} AS value FROM {s.name} "
-    f"WHERE {c} NOT IN ({', '.join(_lit(x) for x in labels)})"
-    for s in ALL_TABLES for c, labels in s.enums]) + "\n) v"
-
-TYPE_BOUND_VIOLATIONS_SQL = "SELECT DISTINCT * FROM (\n" + _sql_union(
-    [f"SELECT {_lit(s.name)} AS table_name, {s.key} AS row_id, {_lit(c)} AS column_name, "
-     f"{_lit(f'length > {n}')} AS rule FROM {s.name} WHERE length({c}) > {n}"
-     for s in ALL_TABLES for c, n in s.lengths]
-    + [f"SELECT {_lit(s.name)} AS table_name, {s.key} AS row_id, {_lit(c)} AS column_name, "
-       f"'not a time' AS rule FROM {s.name} WHERE {c} IS NOT NULL AND NOT regexp_full_match("
-       f"{c}, '([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?')"
-       for s in ALL_TABLES for c in s.time_of_day]) + "\n) v"
-
-PRIMARY_KEY_VIOLATIONS_SQL = _sql_union([
-    f"SELECT {_lit(s.name)} AS table_name, {s.key} AS key_value, COUNT(*) AS occurrences "
-    f"FROM {s.name} GROUP BY {s.key} HAVING {s.key} IS NULL OR COUNT(*) > 1"
-    for s in ALL_TABLES])
-
-UNIQUE_VIOLATIONS_SQL = _sql_union([
-    f"SELECT {_lit(s.name)} AS table_name, {_lit(','.join(cols))} AS column_names, "
-    f"concat_ws(',', {', '.join(f'CAST({c} AS VARCHAR)' for c in cols)}) AS value, "
-    f"COUNT(*) AS occurrences FROM {s.name} "
-    f"WHERE {' AND '.join(f'{c} IS NOT NULL' for c in cols)} "
-    f"GROUP BY {', '.join(cols)} HAVING COUNT(*) > 1"
-    for s in ALL_TABLES for cols in s.unique])
-
-FOREIGN_KEY_VIOLATIONS_SQL = "SELECT DISTINCT * FROM (\n" + _sql_union([
-    f"SELECT {_lit(s.name)} AS table_name, c.{s.key} AS row_id, {_lit(r.column)} AS column_name, "
-    f"c.{r.column} AS missing_value FROM {s.name} c WHERE c.{r.column} IS NOT NULL AND "
-    f"NOT EXISTS (SELECT 1 FROM {r.parent} p WHERE p.{SPECS[r.parent].key} = c.{r.column})"
-    for s in ALL_TABLES for r in s.references]) + "\n) v"
+def not_null_sql(specs) -> str:
+    return "SELECT DISTINCT * FROM (\n" + _sql_union([
+        f"SELECT {_lit(s.name)} AS table_name, {s.key} AS row_id, {_lit(c)} AS column_name "
+        f"FROM {s.name} WHERE {c} IS NULL"
+        for s in specs for c in s.required]) + "\n) v"
+
+
+def predicate_sql(specs) -> str:
+    return "SELECT DISTINCT * FROM (\n" + _sql_union([
+        f"SELECT {_lit(s.name)} AS table_name, {s.key} AS row_id, {_lit(r)} AS rule "
+        f"FROM {s.name} WHERE NOT ({r})"
+        for s in specs for r in s.checks]) + "\n) v"
+
+
+def enum_sql(specs) -> str:
+    return "SELECT DISTINCT * FROM (\n" + _sql_union([
+        f"SELECT {_lit(s.name)} AS table_name, {s.key} AS row_id, {_lit(c)} AS column_name, "
+        f"{c} AS value FROM {s.name} "
+        f"WHERE {c} NOT IN ({', '.join(_lit(x) for x in labels)})"
+        for s in specs for c, labels in s.enums]) + "\n) v"
+
+
+def type_bound_sql(specs) -> str:
+    return "SELECT DISTINCT * FROM (\n" + _sql_union(
+        [f"SELECT {_lit(s.name)} AS table_name, {s.key} AS row_id, {_lit(c)} AS column_name, "
+         f"{_lit(f'length > {n}')} AS rule FROM {s.name} WHERE length({c}) > {n}"
+         for s in specs for c, n in s.lengths]
+        + [f"SELECT {_lit(s.name)} AS table_name, {s.key} AS row_id, {_lit(c)} AS column_name, "
+           f"'not a time' AS rule FROM {s.name} WHERE {c} IS NOT NULL AND NOT regexp_full_match("
+           f"{c}, '([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?')"
+           for s in specs for c in s.time_of_day]) + "\n) v"
+
+
+def primary_key_sql(specs) -> str:
+    return _sql_union([
+        f"SELECT {_lit(s.name)} AS table_name, {s.key} AS key_value, COUNT(*) AS occurrences "
+        f"FROM {s.name} GROUP BY {s.key} HAVING {s.key} IS NULL OR COUNT(*) > 1"
+        for s in specs])
+
+
+def unique_sql(specs) -> str:
+    return _sql_union([
+        f"SELECT {_lit(s.name)} AS table_name, {_lit(','.join(cols))} AS column_names, "
+        f"concat_ws(',', {', '.join(f'CAST({c} AS VARCHAR)' for c in cols)}) AS value, "
+        f"COUNT(*) AS occurrences FROM {s.name} "
+        f"WHERE {' AND '.join(f'{c} IS NOT NULL' for c in cols)} "
+        f"GROUP BY {', '.join(cols)} HAVING COUNT(*) > 1"
+        for s in specs for cols in s.unique])
+
+
+def foreign_key_sql(specs, parents=None) -> str:
+    parents = parents or SPECS
+    return "SELECT DISTINCT * FROM (\n" + _sql_union([
+        f"SELECT {_lit(s.name)} AS table_name, c.{s.key} AS row_id, "
+        f"{_lit(r.column)} AS column_name, c.{r.column} AS missing_value "
+        f"FROM {s.name} c WHERE c.{r.column} IS NOT NULL AND NOT EXISTS "
+        f"(SELECT 1 FROM {r.parent} p WHERE p.{parents[r.parent].key} = c.{r.column})"
+        for s in specs for r in s.references]) + "\n) v"
+
+
+def validation_sql(specs, parents=None) -> str:
+    checks = (("not_null", not_null_sql(specs)), ("primary_key", primary_key_sql(specs)),
+              ("unique", unique_sql(specs)), ("foreign_key", foreign_key_sql(specs, parents)),
+              ("predicate", predicate_sql(specs)), ("enum", enum_sql(specs)),
+              ("type_bound", type_bound_sql(specs)))
+    return _sql_union([
+        f"SELECT table_name, {_lit(check)} AS \"check\", COUNT(*) AS violations "
+        f"FROM ({sql}) x GROUP BY table_name"
+        for check, sql in checks if sql.strip() not in ("", "SELECT DISTINCT * FROM (\n\n) v")])
+
+
+NOT_NULL_VIOLATIONS_SQL = not_null_sql(ALL_TABLES)
+PREDICATE_VIOLATIONS_SQL = predicate_sql(ALL_TABLES)
+ENUM_VIOLATIONS_SQL = enum_sql(ALL_TABLES)
+TYPE_BOUND_VIOLATIONS_SQL = type_bound_sql(ALL_TABLES)
+PRIMARY_KEY_VIOLATIONS_SQL = primary_key_sql(ALL_TABLES)
+UNIQUE_VIOLATIONS_SQL = unique_sql(ALL_TABLES)
+FOREIGN_KEY_VIOLATIONS_SQL = foreign_key_sql(ALL_TABLES)
+VALIDATE_DATABASE_SQL = validation_sql(ALL_TABLES)
 
 STOCK_VIOLATIONS_SQL = "SELECT DISTINCT * FROM (\n" + _sql_union([
     f"SELECT {_lit(s.name)} AS table_name, t.{s.key} AS row_id, t.product_id "
     f"FROM {s.name} t WHERE t.product_id IN "
     f"(SELECT product_id FROM {SHOP_PRODUCT.name} WHERE stock_quantity = 0)"
     for s in (SHOP_ORDER_ITEM, SHOP_RENT)]) + "\n) v"
-
-VALIDATE_DATABASE_SQL = _sql_union([
-    f"SELECT table_name, {_lit(check)} AS \"check\", COUNT(*) AS violations "
-    f"FROM ({sql}) x GROUP BY table_name"
-    for check, sql in (("not_null", NOT_NULL_VIOLATIONS_SQL),
-                       ("primary_key", PRIMARY_KEY_VIOLATIONS_SQL),
-                       ("unique", UNIQUE_VIOLATIONS_SQL),
-                       ("foreign_key", FOREIGN_KEY_VIOLATIONS_SQL),
-                       ("predicate", PREDICATE_VIOLATIONS_SQL),
-                       ("enum", ENUM_VIOLATIONS_SQL),
-                       ("type_bound", TYPE_BOUND_VIOLATIONS_SQL))])

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tessera.operators import integrity, normalize
 from tessera.operators.normalize import Dependency
 from tessera.parallel import run_all
+from tessera.plans.integrity_jobs import validation_sql
 from tessera.reports import derived
 from tessera.reports.shop import order_totals
 from tessera.schema import DERIVED_COLUMNS, NORMALIZED_SPECS, NORMALIZED_TABLES, SHOP_TABLES
@@ -294,6 +295,23 @@ def normalized_validation(spark: SparkSession, data_dir: str) -> DataFrame:
                                         NORMALIZED_SPECS)
 
 
+NORMALIZED_VALIDATION_SQL = f"""
+WITH brand AS ({EXTRACT_BRAND_SQL}),
+shop_product AS (
+    SELECT p.product_id, p.category_id, b.brand_id, p.model, p.price, p.stock_quantity
+    FROM shop_product p LEFT JOIN brand b ON b.name = p.brand),
+shop_order AS (
+    SELECT order_id, customer_id, order_date, status, shipping_address FROM shop_order),
+shop_rent AS (
+    SELECT rent_id, customer_id, product_id, pick_up_date, duration, return_date, status,
+           percentage_from_price, deposit_amount FROM shop_rent),
+shop_buy_in AS (
+    SELECT buy_in_id, customer_id, product_id, condition, status, buy_in_price, selling_price
+    FROM shop_buy_in)
+{validation_sql(NORMALIZED_TABLES, NORMALIZED_SPECS)}
+"""
+
+
 def shop_normalize(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Migrate the shop tables to the normalized schema.
 

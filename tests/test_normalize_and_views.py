@@ -26,6 +26,7 @@ CASES = {
     "reconcile_buy_in_profit": (nj.reconcile_buy_in_profit, nj.RECONCILE_BUY_IN_PROFIT_SQL),
     "category_name_collisions": (nj.category_name_collisions, nj.CATEGORY_NAME_COLLISIONS_SQL),
     "shop_normalize": (nj.shop_normalize, nj.SHOP_NORMALIZE_SQL),
+    "normalized_validation": (nj.normalized_validation, nj.NORMALIZED_VALIDATION_SQL),
 }
 
 
