@@ -1,4 +1,6 @@
 import os
+from datetime import datetime
+from decimal import Decimal
 
 import pytest
 
@@ -49,3 +51,39 @@ def test_strict_read_refuses_a_wrong_schema(spark, tmp_path):
     spark.createDataFrame([(1, "x")], "category_id int, name string").write.parquet(path)
     with pytest.raises(SchemaMismatch):
         read_table(spark, str(tmp_path), "shop_category", strict=True)
+
+
+def test_load_rules_on_a_hand_built_case(spark, tmp_path):
+    from seeds import write_seed
+    src = str(tmp_path / "raw")
+    # made-up customers: 1 and 2 share an email, 3 has none, key 4 is carried by two rows
+    customers = [(1, "A", "A", "a@x.example", None, "h"),
+                 (2, "B", "B", "a@x.example", None, "h"),
+                 (3, "C", "C", None, None, "h"),
+                 (4, "D", "D", "d@x.example", None, "h"),
+                 (4, "E", "E", "e@x.example", None, "h"),
+                 (5, "F", "F", "f@x.example", None, "h"),
+                 (5, "F", "F", "f@x.example", None, "h")]
+    when, total = datetime(2026, 1, 1), Decimal("1.00")
+    orders = [(1, 1, when, "New", "s", total), (2, 2, when, "New", "s", total),
+              (3, 5, when, "New", "s", total)]
+    write_seed(spark, src, {"shop_customer": customers, "shop_order": orders})
+    from tessera.operators.load import load_tables
+    from tessera.schema import SHOP_CUSTOMER, SHOP_ORDER
+    out = str(tmp_path / "out")
+    counts = {c.table_name: c for c in load_tables(spark, src, [SHOP_CUSTOMER, SHOP_ORDER], out)}
+    c = counts["shop_customer"]
+    assert (c.rows_read, c.rows_repeated, c.rows_loaded, c.rows_rejected) == (7, 1, 2, 4)
+    loaded = sorted(r.customer_id for r in spark.read.parquet(f"{out}/shop_customer.parquet")
+                    .collect())
+    assert loaded == [1, 5]
+    reasons = {(r.row_id, tuple(r.reasons)) for r in spark.read.parquet(f"{out}/quarantine")
+               .where("table_name = 'shop_customer'").collect()}
+    assert reasons == {(2, ("unique: email",)), (3, ("not_null: email not null",)),
+                       (4, ("primary_key: repeated",))}
+    o = counts["shop_order"]
+    assert (o.rows_loaded, o.rows_rejected) == (2, 1)
+    order_reasons = {(r.row_id, tuple(r.reasons)) for r in spark.read.parquet(f"{out}/quarantine")
+                     .where("table_name = 'shop_order'").collect()}
+    # customer 2 lost its email to customer 1, so its order has no loaded parent
+    assert order_reasons == {(2, ("foreign_key: customer_id",))}

@@ -63,3 +63,33 @@ def test_compacted_table_reads_the_same(spark, sf0001):
     job.query.awaitTermination()
     assert os.path.isdir(f"{work}/table/snapshot")
     assert_same_rows(job.result(spark).collect(), sales.ticket_sales(purchases).collect())
+
+
+def test_late_rows_update_their_own_day(spark):
+    from datetime import datetime
+    from decimal import Decimal as D
+    from tessera.schema import TICKET_EVENT, TICKET_TIER
+    work = new_run_dir(spark, "stream-late")
+    source = f"{work}/source"
+    tier = spark.createDataFrame([(1, 1, "R", D("1.00"), 10)], TICKET_TIER.struct)
+    event = spark.createDataFrame([(1, 1, "E", None, None, "Concert")], TICKET_EVENT.struct)
+    early = [(1, 1, 1, datetime(2026, 5, 1, 10), 1, D("1.00")),
+             (2, 1, 1, datetime(2026, 5, 2, 10), 2, D("2.00"))]
+    late = [(3, 1, 1, datetime(2026, 5, 1, 23), 4, D("4.00")),   # older than row 2
+            (2, 1, 1, datetime(2026, 5, 2, 10), 2, D("2.00"))]   # redelivered copy
+    spark.createDataFrame(early, TICKET_PURCHASE.struct).coalesce(1).write.parquet(source)
+
+    def run():
+        stream = sales.read_stream(spark, source, TICKET_PURCHASE)
+        job = sales.start(sales.daily_sales_by_event_type(stream, tier, event),
+                          ["purchase_day", "event_type"], sales.DAILY_SALES_SCHEMA,
+                          f"{work}/table", f"{work}/checkpoint")
+        job.query.awaitTermination()
+        return job
+
+    run()
+    spark.createDataFrame(late, TICKET_PURCHASE.struct).coalesce(1).write.mode("append") \
+        .parquet(source)
+    got = sorted(tuple(r) for r in run().result(spark).collect())
+    assert [(str(d), t, n, r) for d, t, n, r in got] == [
+        ("2026-05-01", "Concert", 5, D("5.00")), ("2026-05-02", "Concert", 2, D("2.00"))]
