@@ -53,22 +53,24 @@ def _is_local(spark: SparkSession) -> bool:
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    It is read from ``spark.checkpoint.dir``; on a cluster that setting must
-    name storage every executor can reach.  Only a local session without the
-    setting gets a private temporary folder, which is then registered.
+    It is ``spark.checkpoint.dir`` when set, else the context's checkpoint
+    folder; on a cluster one of them must name storage every executor can
+    reach.  Only a local session with neither gets a private temporary
+    folder, registered as its checkpoint folder.
     """
+    sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
-    if not configured:
-        if not _is_local(spark):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at shared storage")
-        configured = tempfile.mkdtemp(prefix="tessera-")
-        spark.conf.set("spark.checkpoint.dir", configured)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(configured)
-    return configured
+    if configured:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(configured)
+        return configured
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    if not _is_local(spark):
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="tessera-"))
+    return sc.getCheckpointDir()
 
 
 def new_run_dir(spark: SparkSession, label: str) -> str:
