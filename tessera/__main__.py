@@ -40,7 +40,8 @@ def _jobs() -> dict:
             code = getattr(fn, "__code__", None)
             if (callable(fn) and not name.startswith("_") and code is not None
                     and fn.__module__ == module.__name__
-                    and code.co_varnames[:2] == ("spark", "data_dir")):
+                    and code.co_varnames[:2] == ("spark", "data_dir")
+                    and fn.__annotations__.get("return") == "DataFrame"):
                 found[name] = fn
     return found
 

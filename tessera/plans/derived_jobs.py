@@ -10,19 +10,23 @@ from tessera.sources import Tables
 
 
 def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order totals recomputed from the order lines."""
     return derived.order_totals(Tables(spark, data_dir)["shop_order_item"])
 
 
 def rent_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rental charges from today's price, percentage and duration."""
     db = Tables(spark, data_dir)
     return derived.rent_totals(db["shop_rent"], db["shop_product"])
 
 
 def buy_in_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buy-in profit and sold flag recomputed from prices and status."""
     return derived.buy_in_profit(Tables(spark, data_dir)["shop_buy_in"])
 
 
 def sold_buy_ins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buy-ins whose status is Sold."""
     return derived.sold_buy_ins(Tables(spark, data_dir)["shop_buy_in"])
 
 

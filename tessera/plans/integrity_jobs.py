@@ -21,39 +21,48 @@ def _db(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def not_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing values in required columns."""
     return integrity.not_null_violations(_db(spark, data_dir), ALL_TABLES)
 
 
 def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key values that are null or carried by several rows."""
     return integrity.primary_key_violations(_db(spark, data_dir), ALL_TABLES)
 
 
 def unique_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values of unique column sets carried by several rows."""
     return integrity.unique_violations(_db(spark, data_dir), ALL_TABLES)
 
 
 def foreign_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """References that point to no parent row."""
     return integrity.foreign_key_violations(_db(spark, data_dir), ALL_TABLES)
 
 
 def predicate_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows breaking a check rule on signs or date order."""
     return integrity.predicate_violations(_db(spark, data_dir), ALL_TABLES)
 
 
 def enum_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status and condition values outside their label lists."""
     return integrity.enum_violations(_db(spark, data_dir), ALL_TABLES)
 
 
 def type_bound_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Over-long text and event times that are not times of day."""
     return integrity.type_bound_violations(_db(spark, data_dir), ALL_TABLES)
 
 
 def stock_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines and rentals of products with zero stock."""
     db = Tables(spark, data_dir)
     return integrity.stock_violations(db["shop_order_item"], db["shop_rent"], db["shop_product"])
 
 
 def validate_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violation counts per table and check; empty when valid."""
     return integrity.validation_summary(_db(spark, data_dir), ALL_TABLES)
 
 

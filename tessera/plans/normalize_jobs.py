@@ -77,6 +77,7 @@ def brand_key_blockers(product_v2_df: DataFrame, brand: DataFrame) -> DataFrame:
 
 
 def brand_key_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that stop the brand key becoming required and a reference."""
     product = Tables(spark, data_dir)["shop_product"]
     brand = brands(product)
     return brand_key_blockers(products_with_brand_key(product, brand), brand)
@@ -153,6 +154,7 @@ GROUP BY model HAVING COUNT(*) > 1
 
 
 def normal_form_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which declared functional dependencies the data refutes."""
     tables = Tables(spark, data_dir)
     db = tables.as_dict(sorted({d.table for d in DECLARED_DEPENDENCIES}))
     return normalize.normal_form_audit(db, DECLARED_DEPENDENCIES)

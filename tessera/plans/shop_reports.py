@@ -17,63 +17,76 @@ from tessera.sources import Tables, write_table
 
 
 def customer_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of customer rows."""
     return shop.customer_count(Tables(spark, data_dir)["shop_customer"])
 
 
 def product_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean, lowest and highest product price."""
     return shop.product_price_stats(Tables(spark, data_dir)["shop_product"])
 
 
 def inventory_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total value of stock on hand: price times stock over all products."""
     return shop.inventory_value(Tables(spark, data_dir)["shop_product"])
 
 
 def products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products per category, empty categories with 0."""
     db = Tables(spark, data_dir)
     return shop.products_per_category(db["shop_category"], db["shop_product"])
 
 
 def multi_product_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categories with more than one product."""
     db = Tables(spark, data_dir)
     return shop.multi_product_categories(db["shop_category"], db["shop_product"], more_than=1)
 
 
 def orders_with_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders of known customers with the customer's name and the stored total."""
     db = Tables(spark, data_dir)
     return shop.orders_with_customers(db["shop_order"], db["shop_customer"])
 
 
 def category_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product count and mean price per category, empty ones included."""
     db = Tables(spark, data_dir)
     return shop.category_price_summary(db["shop_category"], db["shop_product"])
 
 
 def category_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every product with its category, plus a row per empty category."""
     db = Tables(spark, data_dir)
     return shop.category_catalog(db["shop_product"], db["shop_category"])
 
 
 def customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total spent per customer over the lines of all their orders."""
     db = Tables(spark, data_dir)
     return shop.customer_spend(db["shop_customer"], db["shop_order"], db["shop_order_item"])
 
 
 def products_above_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products priced strictly above the mean price."""
     return shop.products_above_average(Tables(spark, data_dir)["shop_product"])
 
 
 def orders_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders per customer, customers without orders with 0."""
     db = Tables(spark, data_dir)
     return shop.orders_per_customer(db["shop_customer"], db["shop_order"])
 
 
 def above_average_spenders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers whose spend is strictly above the mean spend."""
     db = Tables(spark, data_dir)
     return shop.above_average_spenders(db["shop_customer"], db["shop_order"],
                                        db["shop_order_item"])
 
 
 def orders_with_customers_v2(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order list with the total recomputed from the order lines."""
     db = Tables(spark, data_dir)
     return shop.orders_with_customers_v2(db["shop_order"], db["shop_customer"],
                                          db["shop_order_item"])

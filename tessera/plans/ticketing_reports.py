@@ -18,29 +18,34 @@ def events_at_venue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ticket_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allocation, tickets sold and tickets left per tier of event 1."""
     db = Tables(spark, data_dir)
     return ticketing.ticket_availability(db["ticket_tier"], db["ticket_purchase"], event_id=1)
 
 
 def revenue_by_event_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue from stored purchase totals per event type."""
     db = Tables(spark, data_dir)
     return ticketing.revenue_by_event_type(db["ticket_event"], db["ticket_tier"],
                                            db["ticket_purchase"])
 
 
 def top_selling_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten events with the most tickets sold."""
     db = Tables(spark, data_dir)
     return ticketing.top_selling_events(db["ticket_event"], db["ticket_tier"],
                                         db["ticket_purchase"], k=10)
 
 
 def average_price_by_venue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean list price of tiers per venue, rounded to cents."""
     db = Tables(spark, data_dir)
     return ticketing.average_price_by_venue(db["ticket_venue"], db["ticket_event"],
                                             db["ticket_tier"])
 
 
 def same_day_multi_event_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts with tickets to several events on one date."""
     db = Tables(spark, data_dir)
     return ticketing.same_day_multi_event_customers(
         db["ticket_account"], db["ticket_purchase"], db["ticket_tier"], db["ticket_event"],
@@ -48,6 +53,7 @@ def same_day_multi_event_customers(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def approx_event_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct buying accounts per event."""
     db = Tables(spark, data_dir)
     return ticketing.approx_event_buyers(db["ticket_purchase"], db["ticket_tier"])
 
