@@ -34,8 +34,10 @@ def assign_ids(df: DataFrame, order_by: list[Column], start: int | Column = 1,
     """
     spark = df.sparkSession
     shared_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order_by)
+    # Without a fixed count, adaptive execution sizes the range partitions; it
+    # only merges neighbouring ones, so partition order still follows the keys.
+    ranged = (df.repartitionByRange(*order_by) if partitions is None
+              else df.repartitionByRange(partitions, *order_by))
     if drop_copies:
         ranged = ranged.dropDuplicates()
     tagged = (ranged.sortWithinPartitions(*order_by)
@@ -43,7 +45,8 @@ def assign_ids(df: DataFrame, order_by: list[Column], start: int | Column = 1,
               .checkpoint(eager=True))
     part = F.shiftright(F.col("_tag"), _POSITION_BITS)
     counts = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
-    # One row per partition: the window below sees at most ``n`` rows.
+    # One row per partition: the window below sees only as many rows as there
+    # are partitions, and so does the broadcast of the offsets.
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0))
                             .alias("_offset"))
