@@ -11,7 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.ids import assign_ids
@@ -82,26 +82,34 @@ def _default_value(value, now: datetime, today: date) -> Column:
     return F.lit(value)
 
 
-def fill_defaults(df: DataFrame, spec: TableSpec, now: datetime,
+def session_clock(spark: SparkSession) -> datetime:
+    """The session's local time, read once; pass it on so a plan never re-reads the clock."""
+    return spark.sql("SELECT localtimestamp() AS now").first()["now"]
+
+
+def fill_defaults(df: DataFrame, spec: TableSpec, now: datetime | None = None,
                   today: date | None = None) -> DataFrame:
     """Replace nulls that stand for omitted values with the declared defaults.
 
-    ``now`` is bound once by the caller, so every row and every re-evaluation
-    of the plan sees the same clock.
+    ``now`` is bound once (from the session clock when not given), so every
+    row and every re-evaluation of the plan sees the same clock.
     """
+    now = now or session_clock(df.sparkSession)
     today = today or now.date()
     return df.withColumns({
         c: F.coalesce(F.col(c), _default_value(v, now, today).cast(spec.type_of(c)))
         for c, v in spec.defaults if c in df.columns})
 
 
-def complete_columns(df: DataFrame, spec: TableSpec, now: datetime,
+def complete_columns(df: DataFrame, spec: TableSpec, now: datetime | None = None,
                      today: date | None = None) -> DataFrame:
     """Shape rows given for a subset of columns into the table's full row.
 
     Omitted columns get their declared default, or null; given columns keep
-    their values, explicit nulls included.
+    their values, explicit nulls included.  ``now`` is bound once, from the
+    session clock when not given.
     """
+    now = now or session_clock(df.sparkSession)
     today = today or now.date()
     defaults = dict(spec.defaults)
     cols = []
@@ -116,7 +124,7 @@ def complete_columns(df: DataFrame, spec: TableSpec, now: datetime,
 
 
 def append_rows(existing: DataFrame, batch: DataFrame, spec: TableSpec, arrival: list[Column],
-                now: datetime) -> DataFrame:
+                now: datetime | None = None) -> DataFrame:
     """Append rows given without ids: ids continue after the largest existing id.
 
     New ids follow the batch's arrival order; omitted columns take their

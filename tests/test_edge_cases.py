@@ -269,3 +269,11 @@ def test_literal_rows_convert_text_like_sql_literals(spark):
     assert order.first().total_amount == D("12.50")
     with pytest.raises(Exception):
         literal_rows(spark, SHOP_ORDER, [{"order_id": "x"}]).collect()
+
+
+def test_session_clock_is_bound_once(spark):
+    order = df(spark, "shop_order", [(i, 1, None, None, "s", None) for i in range(50)])
+    filled = changes.fill_defaults(order.repartition(5), SHOP_ORDER)
+    stamps = {r.order_date for r in filled.collect()}
+    assert len(stamps) == 1
+    assert stamps == {r.order_date for r in filled.collect()}
