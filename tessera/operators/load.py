@@ -81,7 +81,7 @@ def check_rows(df: DataFrame, spec: TableSpec, loaded_parents: dict[str, DataFra
         "_reasons", _append(F.col("_reasons"), F.col("_repeated"), "primary_key: repeated"))
 
     # Only rows that passed so far compete for a unique value; every set is
-    # judged on the same survivors, and the smallest key keeps the value.
+    # checked against the same survivors, and the smallest key keeps the value.
     survivors = checked.where(F.size(F.col("_reasons")) == 0)
     for columns in spec.unique:
         cols = list(columns)
