@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,12 +44,15 @@ class UpsertTable:
 
     @staticmethod
     def _exists(spark: SparkSession, path: str) -> bool:
+        """Whether ``path`` holds at least one batch folder."""
         if "://" not in path:
             return os.path.isdir(path) and any(
                 name.startswith("batch_id=") for name in os.listdir(path))
-        jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-        fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-        return fs.exists(jvm_path)
+        try:
+            spark.read.parquet(path).schema
+        except AnalysisException:
+            return False
+        return True
 
     def _newest_snapshot(self, spark: SparkSession) -> int | None:
         if not self._exists(spark, self.snapshot_path):
