@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.money import SUM_MONEY, round_mean_half_away
+from tessera.functions.text import name_order
 
 
 def venue_name_of(venue: DataFrame, venue_id: int) -> Column:
@@ -37,7 +38,8 @@ WHERE e.venue_id IN (
 """
 
 
-def ticket_availability(tier: DataFrame, purchase: DataFrame, event_id: int = 1) -> DataFrame:
+def ticket_availability(tier: DataFrame, purchase: DataFrame, event_id: int = 1,
+                        collation: str | None = None) -> DataFrame:
     """Allocation, tickets sold and tickets left per tier of one event.
 
     Only purchases of that event's tiers are aggregated: the semi join lets
@@ -54,7 +56,7 @@ def ticket_availability(tier: DataFrame, purchase: DataFrame, event_id: int = 1)
                     tickets_sold.alias("tickets_sold"),
                     (F.col("allocated_quantity").cast("bigint") - tickets_sold)
                     .alias("tickets_available"))
-            .orderBy(F.asc_nulls_last("type_name"), F.asc("ticket_type_id")))
+            .orderBy(name_order("type_name", collation), F.asc("ticket_type_id")))
 
 
 TICKET_AVAILABILITY_SQL = """
@@ -77,7 +79,8 @@ def _per_event(tier: DataFrame, per_tier: DataFrame, *measures: str) -> DataFram
             .agg(*[F.sum(m).alias(m) for m in measures]))
 
 
-def revenue_by_event_type(event: DataFrame, tier: DataFrame, purchase: DataFrame) -> DataFrame:
+def revenue_by_event_type(event: DataFrame, tier: DataFrame, purchase: DataFrame,
+                          collation: str | None = None) -> DataFrame:
     """Stored purchase totals summed per exact event type; types without sales get 0."""
     per_tier = purchase.groupBy("ticket_type_id").agg(F.sum("total_price").alias("revenue"))
     per_event = _per_event(tier, per_tier, "revenue")
@@ -85,7 +88,7 @@ def revenue_by_event_type(event: DataFrame, tier: DataFrame, purchase: DataFrame
             .join(per_event, "event_id", "left")
             .groupBy("event_type")
             .agg(F.coalesce(F.sum("revenue"), F.lit(0)).cast(SUM_MONEY).alias("total_revenue"))
-            .orderBy(F.desc("total_revenue"), F.asc_nulls_last("event_type")))
+            .orderBy(F.desc("total_revenue"), name_order("event_type", collation)))
 
 
 REVENUE_BY_EVENT_TYPE_SQL = """
@@ -170,7 +173,8 @@ ORDER BY average_ticket_price DESC NULLS LAST, venue_id
 
 
 def same_day_multi_event_customers(account: DataFrame, purchase: DataFrame, tier: DataFrame,
-                                   event: DataFrame, more_than: int = 1) -> DataFrame:
+                                   event: DataFrame, more_than: int = 1,
+                                   collation: str | None = None) -> DataFrame:
     """Accounts with tickets to more than ``more_than`` distinct events on one event date.
 
     Purchases shrink to distinct (account, tier) pairs before the joins, and
@@ -189,8 +193,8 @@ def same_day_multi_event_customers(account: DataFrame, purchase: DataFrame, tier
     return (account.select("customer_id", "first_name", "last_name")
             .join(counts, "customer_id")
             .select("customer_id", "first_name", "last_name", "event_date", "events_count")
-            .orderBy("event_date", F.asc_nulls_last("last_name"), F.asc_nulls_last("first_name"),
-                     "customer_id"))
+            .orderBy("event_date", name_order("last_name", collation),
+                     name_order("first_name", collation), "customer_id"))
 
 
 SAME_DAY_MULTI_EVENT_CUSTOMERS_SQL = """

@@ -277,3 +277,15 @@ def test_session_clock_is_bound_once(spark):
     stamps = {r.order_date for r in filled.collect()}
     assert len(stamps) == 1
     assert stamps == {r.order_date for r in filled.collect()}
+
+
+def test_names_sort_by_code_point_unless_a_collation_is_given(spark):
+    # made-up Ukrainian category names
+    category = df(spark, "shop_category", [(1, "Іграшки", None), (2, "Акордеони", None),
+                                           (3, "Їжа", None), (4, "Барабани", None)])
+    product = df(spark, "shop_product", [])
+    binary = [r.category_name for r in shop.products_per_category(category, product).collect()]
+    local = [r.category_name for r in
+             shop.products_per_category(category, product, collation="uk").collect()]
+    assert binary == ["Іграшки", "Їжа", "Акордеони", "Барабани"]
+    assert local == ["Акордеони", "Барабани", "Іграшки", "Їжа"]
