@@ -82,7 +82,8 @@ def check_rows(df: DataFrame, spec: TableSpec, loaded_parents: dict[str, DataFra
 
     # Only rows that passed so far compete for a unique value; every set is
     # checked against the same survivors, and the smallest key keeps the value.
-    survivors = checked.where(F.size(F.col("_reasons")) == 0)
+    checked = checked.withColumn("_survivor", F.size(F.col("_reasons")) == 0)
+    survivors = checked.where(F.col("_survivor"))
     for columns in spec.unique:
         cols = list(columns)
         contested = (survivors.dropna(subset=cols).groupBy(*cols)
@@ -92,8 +93,7 @@ def check_rows(df: DataFrame, spec: TableSpec, loaded_parents: dict[str, DataFra
         flag = "_contested_" + "_".join(cols)
         checked = _flag_matches(checked, contested.select(*cols), cols, flag)
         checked = (checked.join(winners, key, "left")
-                   .withColumn(flag, F.col(flag) & F.col("_w").isNull()
-                               & (F.size(F.col("_reasons")) == 0))
+                   .withColumn(flag, F.col(flag) & F.col("_w").isNull() & F.col("_survivor"))
                    .drop("_w"))
         checked = checked.withColumn(
             "_reasons", _append(F.col("_reasons"), F.col(flag), f"unique: {','.join(cols)}"))

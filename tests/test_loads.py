@@ -87,3 +87,20 @@ def test_load_rules_on_a_hand_built_case(spark, tmp_path):
                      .where("table_name = 'shop_order'").collect()}
     # customer 2 lost its email to customer 1, so its order has no loaded parent
     assert order_reasons == {(2, ("foreign_key: customer_id",))}
+
+
+def test_a_row_losing_two_unique_contests_lists_both(spark, tmp_path):
+    from seeds import write_seed
+    from tessera.operators.load import load_tables
+    from tessera.schema import TICKET_ACCOUNT
+    src = str(tmp_path / "raw")
+    day = datetime(2026, 1, 1).date()
+    # made-up accounts: 2 repeats both the username and the email of 1
+    accounts = [(1, "u", "A", "A", "e@x.example", None, "h", day),
+                (2, "u", "B", "B", "e@x.example", None, "h", day)]
+    write_seed(spark, src, {"ticket_account": accounts})
+    out = str(tmp_path / "out")
+    load_tables(spark, src, [TICKET_ACCOUNT], out)
+    reasons = {r.row_id: tuple(r.reasons) for r in spark.read.parquet(f"{out}/quarantine")
+               .collect()}
+    assert reasons == {2: ("unique: username", "unique: email")}
