@@ -34,11 +34,13 @@ def renumber(db: dict[str, DataFrame], specs: list[TableSpec]):
     once.  A reference to an unknown parent, or to an old id several parent
     rows carry, becomes null.  Returns (tables with new ids, id pairs).
     """
-    numbered, maps, pairs = {}, {}, []
+    # The tables are numbered independently, so their numbering jobs run side by side.
+    numbered = run_all({spec.name: (lambda spec=spec: assign_ids(
+        db[spec.name], _row_order(spec), start=1, name="_new_id", drop_copies=True))
+        for spec in specs})
+    maps, pairs = {}, []
     for spec in specs:
-        rows = assign_ids(db[spec.name], _row_order(spec), start=1, name="_new_id",
-                          drop_copies=True)
-        numbered[spec.name] = rows
+        rows = numbered[spec.name]
         maps[spec.name] = unique_id_map(rows, spec.key)
         pairs.append(rows.select(F.lit(spec.name).alias("table_name"),
                                  F.col(spec.key).alias("old_id"),
