@@ -71,12 +71,18 @@ def run_change_scenario(spark: SparkSession, data_dir: str, plan: ScenarioChange
     db = Tables(spark, data_dir).as_dict([s.name for s in TICKETING_TABLES])
     log = []
 
-    venue = write_and_reload(spark, insert_rows(spark, db["ticket_venue"], [plan.new_venue],
-                                                TICKET_VENUE, plan.now),
-                             f"{out_dir}/1-insert/ticket_venue.parquet")
-    account = write_and_reload(spark, insert_rows(spark, db["ticket_account"], [plan.new_account],
-                                                  TICKET_ACCOUNT, plan.now),
-                               f"{out_dir}/1-insert/ticket_account.parquet")
+    # The two inserts, the two updates and the two deletes are independent
+    # pairs: each pair runs side by side, and each state is stored before the
+    # next step reads it.
+    inserted = run_all({
+        "ticket_venue": lambda: write_and_reload(
+            spark, insert_rows(spark, db["ticket_venue"], [plan.new_venue], TICKET_VENUE,
+                               plan.now), f"{out_dir}/1-insert/ticket_venue.parquet"),
+        "ticket_account": lambda: write_and_reload(
+            spark, insert_rows(spark, db["ticket_account"], [plan.new_account], TICKET_ACCOUNT,
+                               plan.now), f"{out_dir}/1-insert/ticket_account.parquet"),
+    })
+    venue, account = inserted["ticket_venue"], inserted["ticket_account"]
     new_venue_id = venue.agg(F.max("venue_id")).first()[0]
     new_account_id = account.agg(F.max("customer_id")).first()[0]
     log += [("insert", "ticket_venue", venue.count()),
@@ -84,27 +90,33 @@ def run_change_scenario(spark: SparkSession, data_dir: str, plan: ScenarioChange
 
     name = ticketing.venue_name_of(venue, plan.capacity_of_venue_named_like)
     renamed = F.coalesce(F.col("name") == name, F.lit(False))
-    log.append(("update capacity", "ticket_venue", venue.where(renamed).count()))
-    venue = write_and_reload(spark, changes.update_where(venue, renamed,
-                                                         {"capacity": plan.new_capacity}),
-                             f"{out_dir}/2-update/ticket_venue.parquet")
     moved = F.col("event_id") == plan.event_id
+    log.append(("update capacity", "ticket_venue", venue.where(renamed).count()))
     log.append(("update event time", "ticket_event", db["ticket_event"].where(moved).count()))
-    event = write_and_reload(spark, changes.update_where(db["ticket_event"], moved,
-                                                         {"event_time": plan.new_event_time}),
-                             f"{out_dir}/2-update/ticket_event.parquet")
-
-    state = dict(db, ticket_venue=venue, ticket_event=event, ticket_account=account)
-    for table, key, doomed_id in (("ticket_venue", "venue_id", new_venue_id),
-                                  ("ticket_account", "customer_id", new_account_id)):
-        doomed = state[table].where(F.col(key) == doomed_id).select(key)
-        blockers = changes.delete_blockers(state, TICKETING_TABLES, table, doomed)
-        if blockers.limit(1).count() > 0:
+    updated = run_all({
+        "ticket_venue": lambda: write_and_reload(
+            spark, changes.update_where(venue, renamed, {"capacity": plan.new_capacity}),
+            f"{out_dir}/2-update/ticket_venue.parquet"),
+        "ticket_event": lambda: write_and_reload(
+            spark, changes.update_where(db["ticket_event"], moved,
+                                        {"event_time": plan.new_event_time}),
+            f"{out_dir}/2-update/ticket_event.parquet"),
+    })
+
+    state = dict(db, ticket_venue=updated["ticket_venue"], ticket_event=updated["ticket_event"],
+                 ticket_account=account)
+    doomed = {"ticket_venue": ("venue_id", new_venue_id),
+              "ticket_account": ("customer_id", new_account_id)}
+    for table, (key, doomed_id) in doomed.items():
+        keys = state[table].where(F.col(key) == doomed_id).select(key)
+        if changes.delete_blockers(state, TICKETING_TABLES, table, keys).limit(1).count() > 0:
             raise changes.DeleteRefused(f"{table} {doomed_id} is still referenced")
-        state[table] = write_and_reload(
+    state.update(run_all({
+        table: (lambda table=table, key=key, doomed_id=doomed_id: write_and_reload(
             spark, changes.delete_where(state[table], F.col(key) == doomed_id),
-            f"{out_dir}/3-delete/{table}.parquet")
-        log.append(("delete", table, state[table].count()))
+            f"{out_dir}/3-delete/{table}.parquet"))
+        for table, (key, doomed_id) in doomed.items()}))
+    log += [("delete", table, state[table].count()) for table in doomed]
 
     reports = _reports(state, plan.capacity_of_venue_named_like)
     written = run_all({report: (lambda report=report, df=df: write_table(
