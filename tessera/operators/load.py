@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.rules import pad_time
+from tessera.operators.dedup import drop_exact_copies
 from tessera.operators.integrity import broken_rule_reasons, missing_references, row_rules
 from tessera.parallel import dependency_levels, run_all
 from tessera.schema import TableSpec
@@ -118,9 +119,10 @@ def load_table(spark: SparkSession, data_dir: str, spec: TableSpec, out_dir: str
     if prepare is not None:
         raw = prepare(raw)
     rows_read = raw.count()
-    # The de-duplicated rows feed several checks: store them once, so the one
-    # full shuffle (exact-copy removal) is not repeated by each branch.
-    deduped = raw.distinct().checkpoint()
+    # The de-duplicated rows feed several checks: store them once, so copy
+    # removal is not repeated by each branch.  Only rows whose key repeats
+    # are compared in full; the rest never shuffle.
+    deduped = drop_exact_copies(raw, spec.key).checkpoint()
     checked = check_rows(deduped, spec, loaded, parent_keys).checkpoint()
     ok = F.size(F.col("_reasons")) == 0
     table_path = f"{out_dir}/{spec.name}.parquet"

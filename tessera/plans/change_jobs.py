@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import changes
+from tessera.operators.dedup import drop_exact_copies
 from tessera.operators.ids import assign_ids
 from tessera.parallel import run_all
 from tessera.reports.shop import order_totals
@@ -192,8 +193,12 @@ FROM shop_order
 
 
 def purchase_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Purchases with rows delivered more than once kept once."""
-    return Tables(spark, data_dir)["ticket_purchase"].distinct()
+    """Purchases with rows delivered more than once kept once.
+
+    Copies share their purchase id, so only purchases whose id repeats are
+    compared in full; the others pass without a full-row shuffle.
+    """
+    return drop_exact_copies(Tables(spark, data_dir)["ticket_purchase"], "purchase_id")
 
 
 PURCHASE_DEDUP_SQL = "SELECT DISTINCT * FROM ticket_purchase"

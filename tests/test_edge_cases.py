@@ -19,6 +19,7 @@ from tessera.schema import (
     TICKET_EVENT,
 )
 
+from conftest import odd_dir
 from seeds import empty_seed
 
 
@@ -289,3 +290,19 @@ def test_names_sort_by_code_point_unless_a_collation_is_given(spark):
              shop.products_per_category(category, product, collation="uk").collect()]
     assert binary == ["Іграшки", "Їжа", "Акордеони", "Барабани"]
     assert local == ["Акордеони", "Барабани", "Іграшки", "Їжа"]
+
+
+def test_copy_removal_equals_distinct(spark):
+    from tessera.operators.dedup import drop_exact_copies
+    folder = odd_dir()
+    for table in ("ticket_purchase", "shop_order_item", "shop_customer", "ticket_event"):
+        raw = spark.read.schema(SPECS[table].struct).parquet(f"{folder}/{table}.parquet")
+        key = SPECS[table].key
+        assert drop_exact_copies(raw, key).exceptAll(raw.distinct()).count() == 0
+        assert raw.distinct().exceptAll(drop_exact_copies(raw, key)).count() == 0
+    # made-up rows: copies, a repeated key with different rows, null keys with copies
+    rows = [(1, "a"), (1, "a"), (2, "b"), (2, "c"), (None, "d"), (None, "d"), (None, "e"),
+            (3, None), (3, None)]
+    small = spark.createDataFrame(rows, "k bigint, v string")
+    got = sorted(drop_exact_copies(small, "k").collect(), key=str)
+    assert got == sorted(small.distinct().collect(), key=str)
