@@ -30,9 +30,13 @@ DAILY_SALES_SCHEMA = ("purchase_day date, event_type string, tickets bigint, "
                       "revenue decimal(38,2)")
 ORDER_TOTALS_SCHEMA = "order_id bigint, total_amount decimal(38,2)"
 
+# Files per micro-batch: a backlog is drained in bounded batches, each
+# updating state and the upsert table, rather than in one batch of everything.
+FILES_PER_BATCH = 1000
+
 
 def read_stream(spark: SparkSession, path: str, spec: TableSpec,
-                max_files_per_trigger: int | None = None) -> DataFrame:
+                max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
     """A file stream over a table stored as a folder, or as one Parquet file."""
     reader = spark.readStream.schema(spec.struct)
     if max_files_per_trigger:
