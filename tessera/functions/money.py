@@ -58,7 +58,7 @@ def round_mean_half_away(total: Column, count: Column, scale: int = 2) -> Column
     n = count.cast(T.DecimalType(20, 0))
     a = F.abs(units) * 2 + n
     b = n * 2
-    # floor(a / b) without a rounded intermediate: a - (a mod b) divides b exactly.
+    # floor(a / b) without a rounded intermediate: a - (a mod b) is a multiple of b.
     rounded = ((a - F.pmod(a, b)) / b).cast(T.DecimalType(38, 0))
     signed = F.when(units < 0, -rounded).otherwise(rounded)
     return F.when(count > 0, (signed * F.lit(unit)).cast(T.DecimalType(38, scale)))
