@@ -48,3 +48,31 @@ def test_ids_follow_the_order_and_have_no_gaps(spark, rows, parts):
     got = sorted((r.new_id, r.a, r.b) for r in numbered.collect())
     want = [(5 + i, a, b) for i, (a, b) in enumerate(sorted(set(rows)))]
     assert got == want
+
+
+small_keys = st.one_of(st.none(), st.integers(0, 4))
+small_text = st.one_of(st.none(), st.sampled_from(["a", "b", "B", "a "]))
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.tuples(small_keys, small_text, small_text), max_size=40))
+def test_copy_removal_is_distinct(spark, rows):
+    from tessera.operators.dedup import drop_exact_copies
+    df = spark.createDataFrame(rows, "k bigint, x string, y string")
+
+    def order(r):
+        return tuple((v is None, str(v)) for v in r)
+    got = sorted((tuple(r) for r in drop_exact_copies(df, "k").collect()), key=order)
+    assert got == sorted(set(rows), key=order)
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.tuples(small_text, small_text), max_size=40))
+def test_dependency_violations_match_brute_force(spark, rows):
+    from tessera.operators.normalize import dependency_violations
+    df = spark.createDataFrame(rows, "lhs string, rhs string")
+    got = {r.lhs: r.n for r in dependency_violations(df, ["lhs"], ["rhs"], "n").collect()}
+    groups = {}
+    for lhs, rhs in rows:
+        groups.setdefault(lhs, set()).add(rhs)
+    assert got == {lhs: len(vals) for lhs, vals in groups.items() if len(vals) > 1}
