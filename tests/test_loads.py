@@ -104,3 +104,20 @@ def test_a_row_losing_two_unique_contests_lists_both(spark, tmp_path):
     reasons = {r.row_id: tuple(r.reasons) for r in spark.read.parquet(f"{out}/quarantine")
                .collect()}
     assert reasons == {2: ("unique: username", "unique: email")}
+
+
+def test_a_rewritten_table_is_checked_again(spark, tmp_path):
+    import time
+
+    from tessera.schema import SPECS
+    from tessera.sources import Tables
+    folder = str(tmp_path)
+    path = os.path.join(folder, "shop_category.parquet")
+    spark.createDataFrame([(1, "c", None)], SPECS["shop_category"].struct) \
+        .write.mode("overwrite").parquet(path)
+    assert Tables(spark, folder)["shop_category"].count() == 1
+    time.sleep(1.1)
+    spark.createDataFrame([(1, "c")], "category_id int, name string") \
+        .write.mode("overwrite").parquet(path)
+    with pytest.raises(SchemaMismatch):
+        Tables(spark, folder)["shop_category"]
