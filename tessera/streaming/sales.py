@@ -6,8 +6,9 @@ running totals in Spark's state store and upserts the changed totals into
 a Parquet table after every micro-batch.  Progress lives in the checkpoint
 folder: a stopped job restarts from there, without losing or counting twice
 any row.  No watermark is used, because late rows must still update their
-totals; on large streams configure the RocksDB state store provider, which
-keeps the de-duplication state on local disk instead of the JVM heap.
+totals, so the de-duplication state keeps every id seen; sessions built with
+``build_session`` keep that state in RocksDB, on local disk instead of the
+JVM heap.  A backlog is drained in micro-batches of a bounded number of files.
 """
 
 from __future__ import annotations
