@@ -73,8 +73,9 @@ def delete_venue_by_name(spark: SparkSession, data_dir: str,
                          out_dir: str | None = None) -> DataFrame:
     """Delete venues named like the venue with the largest id, unless events use them.
 
-    Writes the resulting venue table and the blocking events; returns the
-    resulting table as stored.
+    Writes the resulting venue table, the blocking events and a one-row
+    outcome (the name, how many venues it matched, how many events block the
+    delete, and whether it was refused); returns the resulting table as stored.
     """
     db = Tables(spark, data_dir)
     venue = db["ticket_venue"]
@@ -82,6 +83,15 @@ def delete_venue_by_name(spark: SparkSession, data_dir: str,
     result, blocking = delete_venues_named(venue, db["ticket_event"], name)
     out_dir = out_dir or new_run_dir(spark, "delete-venue")
     write_table(blocking, f"{out_dir}/blocking_events.parquet")
+    stored_blocking = spark.read.parquet(f"{out_dir}/blocking_events.parquet")
+    blockers = stored_blocking.agg(F.count(F.lit(1))).scalar()
+    outcome = venue.agg(
+        F.max_by("name", "venue_id").alias("venue_name"),
+        F.count(F.when(F.coalesce(F.col("name") == name, F.lit(False)), 1))
+        .alias("doomed_venues")
+    ).select("venue_name", "doomed_venues", blockers.alias("blocking_events"),
+             (blockers > 0).alias("refused"))
+    write_table(outcome, f"{out_dir}/outcome.parquet")
     write_table(result, f"{out_dir}/ticket_venue.parquet")
     return spark.read.schema(result.schema).parquet(f"{out_dir}/ticket_venue.parquet")
 

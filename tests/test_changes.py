@@ -30,3 +30,15 @@ def test_change_matches_sql_on_odd_rows(spark, name):
         pytest.skip("no odd-row tables")
     job, sql = CASES[name]
     assert_same_rows(job(spark, folder).collect(), duck_rows(sql, folder))
+
+
+def test_venue_delete_reports_its_outcome(spark, sf001):
+    from tessera.session import new_run_dir
+    out = new_run_dir(spark, "venue-delete")
+    jobs.delete_venue_by_name(spark, sf001, out)
+    outcome = spark.read.parquet(f"{out}/outcome.parquet").collect()
+    assert len(outcome) == 1
+    row = outcome[0]
+    blocking = spark.read.parquet(f"{out}/blocking_events.parquet").count()
+    assert row.blocking_events == blocking and row.refused == (blocking > 0)
+    assert row.doomed_venues >= 1
