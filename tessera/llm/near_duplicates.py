@@ -43,6 +43,8 @@ MOST_MATCHES = 6
 COMPARE_COST = 40
 #: Frequent shingles from this level on (a count of 2^level) are split over tasks.
 SPLIT_LEVEL = 13
+#: Leaders that link less than this share of the documents aren't worth another round.
+LEAST_MERGED = 0.02
 #: Pairs left between components, in postings, that are compared without another leader round.
 PAIRS_LEFT = 4
 
@@ -162,11 +164,14 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose whole sets are similar enough."""
+def _verify(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose whole sets are similar enough.  Only documents in pairs are read in full."""
+    pairs = store(pairs, "pairs")
+    members = store(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "members")
+    sets = store(docs.join(small(members), "doc_id", "left_semi").mapInArrow(_sets, "doc long, shingles binary"), "sets")
     first = sets.select(F.col("doc").alias("a"), F.col("shingles").alias("set_a"))
     second = sets.select(F.col("doc").alias("b"), F.col("shingles").alias("set_b"))
-    return (pairs.join(first, "a").join(second, "b").select("a", "b", "set_a", "set_b")
+    return (small(pairs).join(first, "a").join(second, "b").select("a", "b", "set_a", "set_b")
             .mapInArrow(_similar, "a long, b long"))
 
 
@@ -179,10 +184,8 @@ def _links(docs: DataFrame, frequent: np.ndarray) -> DataFrame | None:
                      .withColumn("holders", F.count(F.lit(1)).over(alike))
                      .where((F.col("holders") > 1) | (F.col("level") >= SPLIT_LEVEL))
                      .drop("holders", "level"), "postings")
-    holders = store(postings.select(F.col("doc").alias("doc_id")).distinct(), "holders")
-    sets = store(docs.join(small(holders), "doc_id", "left_semi").mapInArrow(_sets, "doc long, shingles binary"),
-                 "sets")
-    total, found, labels = postings.count(), None, None
+    total, documents = postings.agg(F.count(F.lit(1)), F.approx_count_distinct("doc")).first()
+    found, labels, merged = None, None, documents
     for turn in range(1 << 30):
         if labels is None:
             now = postings.withColumn("component", F.col("doc"))
@@ -192,20 +195,14 @@ def _links(docs: DataFrame, frequent: np.ndarray) -> DataFrame | None:
         pairs_left = (now.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("c"))
                       .groupBy("shingle").agg((F.sum("c") * F.sum("c") - F.sum(F.col("c") * F.col("c"))).alias("p"))
                       .agg(F.coalesce(F.sum(F.col("p").cast("double")) / 2, F.lit(0.0))).first()[0])
-        last = pairs_left <= PAIRS_LEFT * total
-        pairs = _all_pairs(now) if last else _leader_pairs(now, turn)
-        new = store(_verify(pairs, sets), "links")
-        grew = not new.isEmpty()
-        if grew:
+        last = pairs_left <= PAIRS_LEFT * total or merged < LEAST_MERGED * documents
+        new = store(_verify(_all_pairs(now) if last else _leader_pairs(now, turn), docs), "links")
+        merged = new.count()
+        if merged:
             found = new if found is None else found.union(new)
             labels = connected_components(found)
         if last:
             return labels
-        if not grew:  # leaders find nothing more: compare what is left, however much
-            new = store(_verify(_all_pairs(now), sets), "links")
-            if new.isEmpty():
-                return labels
-            return connected_components(new if found is None else found.union(new))
 
 
 def _fitting(a: str, b: str):
@@ -224,14 +221,22 @@ def _leader_pairs(now: DataFrame, turn: int) -> DataFrame:
 
 
 def _all_pairs(now: DataFrame) -> DataFrame:
-    """Pairs of different components that share as many prefix shingles as they must."""
-    other = now.select("shingle", *(F.col(c).alias(f"{c}_b") for c in ("doc", "n", "matches", "component")))
+    """Pairs of different components that share as many prefix shingles as they must.
+
+    Of the two prefixes, the one that ends first in the global order holds all
+    common shingles up to its end.  So two sets have no more in common than
+    what their prefixes share and the rest of one of them.
+    """
+    now = now.withColumn("rest", F.ceil(F.col("n") * PER / OF) - F.col("matches"))
+    other = now.select("shingle", *(F.col(c).alias(f"{c}_b") for c in ("doc", "n", "matches", "component", "rest")))
     return (now.join(other, "shingle")
             .where((F.col("doc") < F.col("doc_b")) & (F.col("component") != F.col("component_b"))
                    & _fitting("n", "n_b"))
-            .groupBy(F.col("doc").alias("a"), F.col("doc_b").alias("b"))
+            .groupBy(F.col("doc").alias("a"), F.col("doc_b").alias("b"), "n", "n_b", "rest", "rest_b")
             .agg(F.count(F.lit(1)).alias("shared"), F.min(F.least("matches", "matches_b")).alias("needed"))
-            .where("shared >= needed").select("a", "b"))
+            .where(F.col("shared") >= F.col("needed"))
+            .where((F.col("shared") + F.greatest("rest", "rest_b")) * (PER + OF) >= (F.col("n") + F.col("n_b")) * PER)
+            .select("a", "b").distinct())
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
