@@ -39,7 +39,9 @@ NEVER = -(1 << 61)
 
 
 class PieceModel(NamedTuple):
+    name: str  #: tells models apart
     scores: dict[str, tuple[int, int]]  #: id and score of each piece
+    starts: set[str]  #: what pieces start with
     written: list[bytes]  #: what each id decodes to
     byte_ids: list[int]
     unknown_score: int
@@ -60,23 +62,29 @@ def load_model(model_file: str) -> PieceModel:
                for i in ids]
     for b, i in enumerate(byte_ids):
         written[i] = bytes([b])
-    return PieceModel(scores, written, byte_ids, lowest - 10, max(map(len, scores)))
+    starts = {p[:n] for p in scores for n in range(1, len(p) + 1)}
+    return PieceModel(f"{os.path.abspath(model_file)} {os.path.getmtime(model_file)}", scores, starts, written, byte_ids, lowest - 10, max(map(len, scores)))
 
 
 def _forward(model: PieceModel, text: str, start: int, end: int) -> tuple[list[int], list[int]]:
     """The best score of a path from ``start`` to each place that pieces starting before
     ``end`` reach, and the start of its last piece."""
     best, back = [NEVER] * (len(text) + 1), [-1] * (len(text) + 1)
-    best[start] = 0
+    best[start], scores, starts = 0, model.scores, model.starts
     for i in range(start, end):
         here = best[i]
         if here == NEVER:
             continue
+        if text[i] not in scores and here + model.unknown_score > best[i + 1]:
+            best[i + 1], back[i + 1] = here + model.unknown_score, i
         for j in range(i + 1, min(i + model.longest, len(text)) + 1):
-            found = model.scores.get(text[i:j])
-            score = here + (found[1] if found else model.unknown_score)
-            if (found or j == i + 1) and score > best[j]:
-                best[j], back[j] = score, i
+            piece = text[i:j]
+            if piece in scores:
+                score = here + scores[piece][1]
+                if score > best[j]:
+                    best[j], back[j] = score, i
+            elif piece not in starts:
+                break
     return best, back
 
 
@@ -132,6 +140,17 @@ class Encoder:
         return matrix
 
 
+_ENCODERS: dict[str, Encoder] = {}
+
+
+def _encoder(model: PieceModel) -> Encoder:
+    """The encoder of a model; tasks of one Python process share it and the words it knows."""
+    if model.name not in _ENCODERS:
+        _ENCODERS.clear()
+        _ENCODERS[model.name] = Encoder(model)
+    return _ENCODERS[model.name]
+
+
 def combine(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The matrix of two chunks in a row."""
     return np.maximum((a[:, :, None] + b[None]).max(axis=1), NEVER)
@@ -151,7 +170,7 @@ def crossings(matrices: list[np.ndarray]) -> list[int]:
 
 def _encode_rows(model: PieceModel):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(model)
+        encoder = _encoder(model)
         for batch in batches:
             found = [encoder.encode(t) if t else b"" for t in batch["text"].to_pylist()]
             ends = np.cumsum([0, *map(len, found)]) // 4
@@ -164,7 +183,7 @@ def _encode_rows(model: PieceModel):
 
 def _chunk_matrices(model: PieceModel):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(model)
+        encoder = _encoder(model)
         for batch in batches:
             found = [encoder.transfer(t, min(len(t), CHUNK)).tobytes() for t in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays([batch["row"], batch["chunk"], pa.array(found, pa.binary())], ["row", "chunk", "matrix"])
