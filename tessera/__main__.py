@@ -41,6 +41,7 @@ def _jobs() -> dict:
             if (callable(fn) and not name.startswith("_") and code is not None
                     and fn.__module__ == module.__name__
                     and code.co_varnames[:2] == ("spark", "data_dir")
+                    and code.co_argcount - len(fn.__defaults__ or ()) == 2
                     and fn.__annotations__.get("return") == "DataFrame"):
                 found[name] = fn
     return found

@@ -11,8 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Valid time of day: HH:mm or HH:mm:ss, hours 00-23, minutes and seconds 00-59.
-TIME_OF_DAY = r"^([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?$"
-SHORT_TIME = r"^[0-9]{2}:[0-9]{2}$"
+TIME_OF_DAY = r"^([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?\z"
+SHORT_TIME = r"^[0-9]{2}:[0-9]{2}\z"
 
 
 def is_missing(column: str) -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.ids import assign_ids
+from tessera.session import shared_dir
 from tessera.schema import CASCADE, NOW, TODAY, TableSpec, children_of
 
 
@@ -194,6 +195,7 @@ def delete_cascade(db: dict[str, DataFrame], specs, table: str, cond: Column) ->
     by_name = {s.name: s for s in specs}
     spec = by_name[table]
     remaining = {table: delete_where(db[table], cond)}
+    shared_dir(db[table].sparkSession)
     deleted = {table: db[table].where(_holds(cond)).select(spec.key).distinct().checkpoint()}
     frontier = [table]
     while frontier:

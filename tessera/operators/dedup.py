@@ -1,26 +1,10 @@
-"""Removing exact repeated rows without shuffling every row.
-
-Exact copies agree in every column, so in particular in the key.  A row
-whose key is carried by no other row cannot have a copy.  Counting rows per
-key shuffles only the key column (with map-side partial counts); only the
-rows whose key repeats, or is null, are compared in full.  The result is the
-same as ``distinct()``, but the full-row shuffle shrinks to the few rows that
-can be copies.
-"""
+"""Removing exact repeated rows."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
-def drop_exact_copies(df: DataFrame, key: str) -> DataFrame:
-    """One row per distinct combination of all columns (nulls equal), like ``distinct()``."""
-    repeated = (df.groupBy(key).count().where(F.col("count") > 1)
-                .select(F.col(key).alias("_key"), F.lit(True).alias("_repeated")))
-    flagged = (df.join(repeated, df[key] == repeated["_key"], "left")
-               .withColumn("_suspect", F.col(key).isNull() | F.col("_repeated").isNotNull())
-               .drop("_key", "_repeated"))
-    single = flagged.where(~F.col("_suspect")).drop("_suspect")
-    maybe_copies = flagged.where(F.col("_suspect")).drop("_suspect").distinct()
-    return single.unionByName(maybe_copies)
+def drop_exact_copies(df: DataFrame) -> DataFrame:
+    """One row per distinct combination of all columns, nulls equal: one scan and one shuffle."""
+    return df.dropDuplicates()

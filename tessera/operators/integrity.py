@@ -253,7 +253,7 @@ def validation_summary(db: dict[str, DataFrame], specs, parents=None) -> DataFra
 
 def require_valid(summary: DataFrame) -> None:
     """Gate for writes: raise ``ValidationError`` if the summary has any row."""
-    found = summary.limit(20).collect()
+    found = summary.collect()  # a row per table and check at most
     if found:
         detail = ", ".join(f"{r['table_name']}.{r['check']}={r['violations']}" for r in found)
         raise ValidationError(f"write refused, violations found: {detail}")

@@ -28,6 +28,7 @@ from tessera.functions.rules import pad_time
 from tessera.operators.dedup import drop_exact_copies
 from tessera.operators.integrity import broken_rule_reasons, missing_references, row_rules
 from tessera.parallel import dependency_levels, run_all
+from tessera.session import shared_dir
 from tessera.schema import TableSpec
 from tessera.sources import read_table, write_table
 
@@ -70,7 +71,7 @@ def check_rows(df: DataFrame, spec: TableSpec, loaded_parents: dict[str, DataFra
     Every rule that looks across rows is first reduced to the small set of
     offending keys or values with a narrow aggregate (map-side partial
     aggregation, only the grouped columns shuffle), and that set is joined
-    back; the full rows are never shuffled by these checks.
+    back.  Where that set is too large to broadcast, the join shuffles full rows.
     """
     key = spec.key
     checked = df.withColumn("_reasons", broken_rule_reasons(row_rules(spec)))
@@ -120,9 +121,9 @@ def load_table(spark: SparkSession, data_dir: str, spec: TableSpec, out_dir: str
         raw = prepare(raw)
     rows_read = raw.count()
     # The de-duplicated rows feed several checks: store them once, so copy
-    # removal is not repeated by each branch.  Only rows whose key repeats
-    # are compared in full; the rest never shuffle.
-    deduped = drop_exact_copies(raw, spec.key).checkpoint()
+    # removal, which shuffles full rows, is not repeated by each branch.
+    shared_dir(spark)
+    deduped = drop_exact_copies(raw).checkpoint()
     checked = check_rows(deduped, spec, loaded, parent_keys).checkpoint()
     ok = F.size(F.col("_reasons")) == 0
     table_path = f"{out_dir}/{spec.name}.parquet"

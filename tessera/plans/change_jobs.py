@@ -208,7 +208,7 @@ def purchase_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     Copies share their purchase id, so only purchases whose id repeats are
     compared in full; the others pass without a full-row shuffle.
     """
-    return drop_exact_copies(Tables(spark, data_dir)["ticket_purchase"], "purchase_id")
+    return drop_exact_copies(Tables(spark, data_dir)["ticket_purchase"])
 
 
 PURCHASE_DEDUP_SQL = "SELECT DISTINCT * FROM ticket_purchase"

@@ -51,7 +51,7 @@ def _row_rule_sql(spec: TableSpec) -> str:
     fails += [f"({c} IS NOT NULL AND {c} NOT IN ({', '.join(_lit(x) for x in labels)}))"
               for c, labels in spec.enums]
     fails += [f"coalesce(length({c}) > {n}, false)" for c, n in spec.lengths]
-    fails += [f"({c} IS NOT NULL AND NOT regexp_full_match({c}, '{TIME_OF_DAY[1:-1]}'))"
+    fails += [f"({c} IS NOT NULL AND NOT regexp_full_match({c}, '{TIME_OF_DAY[1:-2]}'))"
               for c in spec.time_of_day]
     return " OR ".join(fails) if fails else "false"
 

@@ -333,12 +333,13 @@ def shop_normalize(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         "rent_totals": rent_total_mismatches(db["shop_rent"], db["shop_product"]),
         "buy_in_profit": buy_in_mismatches(db["shop_buy_in"]),
     }
-    targets = {f"mismatches/{name}": df for name, df in mismatches.items()}
-    targets.update({f"normalized/{name}": df for name, df in normalized_tables(db).items()})
-    written = run_all({target: (lambda target=target, df=df: write_table(
-        df, f"{out_dir}/{target}.parquet")) for target, df in targets.items()})
-    paths = {target.split("/", 1)[1]: path for target, path in written.items()
-             if target.startswith("normalized/")}
+
+    def write_all(tables: dict[str, DataFrame], folder: str) -> dict[str, str]:
+        return run_all({name: (lambda name=name, df=df: write_table(df, f"{out_dir}/{folder}/{name}.parquet"))
+                        for name, df in tables.items()})
+
+    write_all(mismatches, "mismatches")  # complete before any derived column is dropped
+    paths = write_all(normalized_tables(db), "normalized")
     stored = {name: spark.read.parquet(path) for name, path in paths.items()}
     write_table(integrity.validation_summary(stored, NORMALIZED_TABLES, NORMALIZED_SPECS),
                 f"{out_dir}/validation.parquet")

@@ -134,25 +134,3 @@ def shop_reports_run(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Run the twelve shop reports, write each, and list their row counts."""
     out_dir = out_dir or new_run_dir(spark, "shop-reports")
     return write_reports(spark, data_dir, SHOP_REPORTS, out_dir)
-
-
-def _count_sql(reports: dict[str, str]) -> str:
-    return "\nUNION ALL\n".join(
-        f"SELECT '{name}' AS report_name, COUNT(*) AS row_count FROM ({sql}) r"
-        for name, sql in reports.items())
-
-
-SHOP_REPORTS_RUN_SQL = _count_sql({
-    "customer_count": shop.CUSTOMER_COUNT_SQL,
-    "product_price_stats": shop.PRODUCT_PRICE_STATS_SQL,
-    "inventory_value": shop.INVENTORY_VALUE_SQL,
-    "products_per_category": shop.PRODUCTS_PER_CATEGORY_SQL,
-    "multi_product_categories": shop.MULTI_PRODUCT_CATEGORIES_SQL,
-    "orders_with_customers": shop.ORDERS_WITH_CUSTOMERS_SQL,
-    "category_price_summary": shop.CATEGORY_PRICE_SUMMARY_SQL,
-    "category_catalog": shop.CATEGORY_CATALOG_SQL,
-    "customer_spend": shop.CUSTOMER_SPEND_SQL,
-    "products_above_average": shop.PRODUCTS_ABOVE_AVERAGE_SQL,
-    "orders_per_customer": shop.ORDERS_PER_CUSTOMER_SQL,
-    "above_average_spenders": shop.ABOVE_AVERAGE_SPENDERS_SQL,
-})

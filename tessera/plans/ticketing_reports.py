@@ -74,15 +74,3 @@ def ticketing_reports_run(spark: SparkSession, data_dir: str,
     """Run the six ticketing reports, write each, and list their row counts."""
     out_dir = out_dir or new_run_dir(spark, "ticketing-reports")
     return write_reports(spark, data_dir, TICKETING_REPORTS, out_dir)
-
-
-TICKETING_REPORTS_RUN_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{name}' AS report_name, COUNT(*) AS row_count FROM ({sql}) r"
-    for name, sql in {
-        "events_at_venue": ticketing.EVENTS_AT_VENUE_SQL,
-        "ticket_availability": ticketing.TICKET_AVAILABILITY_SQL,
-        "revenue_by_event_type": ticketing.REVENUE_BY_EVENT_TYPE_SQL,
-        "top_selling_events": ticketing.TOP_SELLING_EVENTS_SQL,
-        "average_price_by_venue": ticketing.AVERAGE_PRICE_BY_VENUE_SQL,
-        "same_day_multi_event_customers": ticketing.SAME_DAY_MULTI_EVENT_CUSTOMERS_SQL,
-    }.items())

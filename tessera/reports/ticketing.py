@@ -59,18 +59,6 @@ def ticket_availability(tier: DataFrame, purchase: DataFrame, event_id: int = 1,
             .orderBy(name_order("type_name", collation), F.asc("ticket_type_id")))
 
 
-TICKET_AVAILABILITY_SQL = """
-SELECT t.ticket_type_id, t.type_name, t.allocated_quantity,
-       CAST(COALESCE(SUM(p.quantity), 0) AS BIGINT) AS tickets_sold,
-       CAST(t.allocated_quantity - COALESCE(SUM(p.quantity), 0) AS BIGINT)
-           AS tickets_available
-FROM ticket_tier t LEFT JOIN ticket_purchase p ON p.ticket_type_id = t.ticket_type_id
-WHERE t.event_id = 1
-GROUP BY t.ticket_type_id, t.type_name, t.allocated_quantity
-ORDER BY t.type_name, t.ticket_type_id
-"""
-
-
 def _per_event(tier: DataFrame, per_tier: DataFrame, *measures: str) -> DataFrame:
     """Roll per-tier measures up to events through the tier table."""
     return (tier.select("ticket_type_id", "event_id")
@@ -91,17 +79,6 @@ def revenue_by_event_type(event: DataFrame, tier: DataFrame, purchase: DataFrame
             .orderBy(F.desc("total_revenue"), name_order("event_type", collation)))
 
 
-REVENUE_BY_EVENT_TYPE_SQL = """
-SELECT e.event_type,
-       CAST(COALESCE(SUM(p.total_price), 0) AS DECIMAL(38,2)) AS total_revenue
-FROM ticket_event e
-LEFT JOIN ticket_tier t ON e.event_id = t.event_id
-LEFT JOIN ticket_purchase p ON t.ticket_type_id = p.ticket_type_id
-GROUP BY e.event_type
-ORDER BY total_revenue DESC, e.event_type NULLS LAST
-"""
-
-
 def tickets_per_event(event: DataFrame, tier: DataFrame, purchase: DataFrame) -> DataFrame:
     """Tickets sold per event row, 0 for events without sales."""
     per_tier = purchase.groupBy("ticket_type_id").agg(F.sum("quantity").alias("tickets"))
@@ -124,18 +101,6 @@ def top_selling_events(event: DataFrame, tier: DataFrame, purchase: DataFrame,
             .limit(k))
 
 
-TOP_SELLING_EVENTS_SQL = """
-SELECT e.event_id, e.name AS event_name,
-       CAST(COALESCE(SUM(p.quantity), 0) AS BIGINT) AS total_tickets_sold
-FROM ticket_event e
-LEFT JOIN ticket_tier t ON e.event_id = t.event_id
-LEFT JOIN ticket_purchase p ON t.ticket_type_id = p.ticket_type_id
-GROUP BY e.event_id, e.name
-ORDER BY total_tickets_sold DESC, e.event_id
-LIMIT 10
-"""
-
-
 def average_price_by_venue(venue: DataFrame, event: DataFrame, tier: DataFrame) -> DataFrame:
     """Unweighted mean list price of the tiers of each venue, rounded once to cents."""
     per_event = tier.groupBy("event_id").agg(
@@ -197,20 +162,6 @@ def same_day_multi_event_customers(account: DataFrame, purchase: DataFrame, tier
                      name_order("first_name", collation), "customer_id"))
 
 
-SAME_DAY_MULTI_EVENT_CUSTOMERS_SQL = """
-SELECT a.customer_id, a.first_name, a.last_name, e.event_date,
-       COUNT(DISTINCT e.event_id) AS events_count
-FROM ticket_account a
-JOIN ticket_purchase p ON a.customer_id = p.customer_id
-JOIN ticket_tier t ON p.ticket_type_id = t.ticket_type_id
-JOIN ticket_event e ON t.event_id = e.event_id
-WHERE e.event_date IS NOT NULL
-GROUP BY a.customer_id, a.first_name, a.last_name, e.event_date
-HAVING COUNT(DISTINCT e.event_id) > 1
-ORDER BY e.event_date, a.last_name NULLS LAST, a.first_name NULLS LAST, a.customer_id
-"""
-
-
 def approx_event_buyers(purchase: DataFrame, tier: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Approximate distinct buying accounts per event, from mergeable HLL sketches.
 

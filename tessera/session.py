@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -76,11 +75,5 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, label: str) -> str:
-    """A fresh folder, unique to this call, under the shared folder."""
-    base = shared_dir(spark).rstrip("/")
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    path = f"{base}/tessera-runs/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """A path under the shared folder, unique to this call; the first write creates it."""
+    return f"{shared_dir(spark).rstrip('/')}/tessera-runs/{label}-{uuid.uuid4().hex[:12]}"

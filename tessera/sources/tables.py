@@ -10,8 +10,6 @@ any mismatch.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.schema import SPECS, TableSpec
@@ -25,30 +23,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-# Tables already found to match a declaration: (path, declared schema, modification time).
-_MATCHED: set[tuple[str, str, float]] = set()
-
-
-def _stamp(path: str) -> float:
-    """Modification time of a local table (file or folder); 0 for remote paths."""
-    if "://" in path or not os.path.exists(path):
-        return 0.0
-    if os.path.isdir(path):
-        return max([os.path.getmtime(path)] + [os.path.getmtime(os.path.join(path, f))
-                                               for f in os.listdir(path)])
-    return os.path.getmtime(path)
-
-
 def check_schema(spark: SparkSession, path: str, spec: TableSpec) -> None:
     """Fail unless the stored columns and types are exactly the declared ones.
 
-    Reading the stored schema costs a small Spark job, so a table found to
-    match is remembered (with its modification time, for local tables) and
-    not checked again.
+    Reads the footer each time: a table may have been rewritten since.
     """
-    seen = (path, spec.struct.simpleString(), _stamp(path))
-    if seen in _MATCHED:
-        return
     stored = spark.read.parquet(path).schema
     found = [(f.name, f.dataType) for f in stored.fields]
     expected = list(spec.columns)
@@ -56,7 +35,6 @@ def check_schema(spark: SparkSession, path: str, spec: TableSpec) -> None:
         raise SchemaMismatch(
             f"{spec.name}: stored columns {[(n, t.simpleString()) for n, t in found]} "
             f"differ from declared {[(n, t.simpleString()) for n, t in expected]}")
-    _MATCHED.add(seen)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, *,

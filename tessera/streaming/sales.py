@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tessera.functions.money import SUM_MONEY, line_amount
 from tessera.schema import SHOP_ORDER_ITEM, TICKET_PURCHASE, TableSpec
 from tessera.session import new_run_dir
+from tessera.sources.files import is_file
 from tessera.sources import read_table, table_path
 from tessera.streaming.upsert import UpsertTable
 
@@ -42,7 +43,7 @@ def read_stream(spark: SparkSession, path: str, spec: TableSpec,
     reader = spark.readStream.schema(spec.struct)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if "://" not in path and os.path.isfile(path):
+    if is_file(spark, path):
         folder, name = os.path.split(path)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)

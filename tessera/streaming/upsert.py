@@ -8,19 +8,18 @@ The current table is the newest row per key.
 
 ``compact`` folds everything up to the newest batch into a snapshot,
 ``<table>/snapshot/batch_id=<n>``.  Readers then take the newest snapshot
-plus only the log batches after it (partition pruning skips the rest), so a
+plus only the log batches after it, both only if their write was committed, so a
 long-running stream does not make every read scan its whole history.
 """
 
 from __future__ import annotations
 
-import os
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.sources.files import exists, names
+
 
 class UpsertTable:
     def __init__(self, path: str, keys: list[str], compact_every: int | None = None):
@@ -43,22 +42,10 @@ class UpsertTable:
             self.compact(batch.sparkSession, batch.schema)
 
     @staticmethod
-    def _exists(spark: SparkSession, path: str) -> bool:
-        """Whether ``path`` holds at least one batch folder."""
-        if "://" not in path:
-            return os.path.isdir(path) and any(
-                name.startswith("batch_id=") for name in os.listdir(path))
-        try:
-            spark.read.parquet(path).schema
-        except AnalysisException:
-            return False
-        return True
-
-    def _newest_snapshot(self, spark: SparkSession) -> int | None:
-        if not self._exists(spark, self.snapshot_path):
-            return None
-        # Answered from the folder listing: batch_id is a partition column.
-        return spark.read.parquet(self.snapshot_path).agg(F.max("batch_id")).first()[0]
+    def _complete(spark: SparkSession, path: str) -> list[int]:
+        """The ids of the batch folders whose write was committed, ascending."""
+        ids = [int(n.split("=")[1]) for n in names(spark, path) if n.startswith("batch_id=")]
+        return [i for i in sorted(ids) if exists(spark, f"{path}/batch_id={i}/_SUCCESS")]
 
     def _newest_rows(self, rows: DataFrame, schema: T.StructType) -> DataFrame:
         values = [c for c in schema.fieldNames() if c not in self.keys]
@@ -69,14 +56,12 @@ class UpsertTable:
 
     def current(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
         """The newest row per key; one shuffle on the keys."""
-        parts = []
-        since = self._newest_snapshot(spark)
-        if since is not None:
-            parts.append(spark.read.parquet(self.snapshot_path)
-                         .where(F.col("batch_id") == since))
-        if self._exists(spark, self.log_path):
-            log = spark.read.parquet(self.log_path)
-            parts.append(log if since is None else log.where(F.col("batch_id") > since))
+        snapshots = self._complete(spark, self.snapshot_path)[-1:]
+        since = snapshots[-1] if snapshots else -1
+        parts = [spark.read.option("basePath", folder).parquet(*[f"{folder}/batch_id={i}" for i in ids])
+                 for folder, ids in ((self.snapshot_path, snapshots),
+                                     (self.log_path, [i for i in self._complete(spark, self.log_path) if i > since]))
+                 if ids]
         if not parts:
             return spark.createDataFrame([], schema)
         rows = parts[0]
@@ -85,11 +70,12 @@ class UpsertTable:
         return self._newest_rows(rows, schema)
 
     def compact(self, spark: SparkSession, schema: T.StructType) -> None:
-        """Write the current table as a snapshot at the newest batch id."""
-        if not self._exists(spark, self.log_path):
-            return
-        upto = spark.read.parquet(self.log_path).agg(F.max("batch_id")).first()[0]
-        if upto == self._newest_snapshot(spark):
-            return  # already folded; a replayed batch must not rewrite what it reads
-        (self.current(spark, schema).write.mode("overwrite")
-         .parquet(f"{self.snapshot_path}/batch_id={upto}"))
+        """Write the current table as a snapshot at the newest batch id.
+
+        A snapshot that a stop left incomplete counts for nothing and is
+        written again; a complete one stays as it is when its batch is replayed.
+        """
+        log = self._complete(spark, self.log_path)
+        if log and log[-1] not in self._complete(spark, self.snapshot_path):
+            (self.current(spark, schema).write.mode("overwrite")
+             .parquet(f"{self.snapshot_path}/batch_id={log[-1]}"))

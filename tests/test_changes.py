@@ -2,7 +2,7 @@ import pytest
 
 from tessera.plans import change_jobs as jobs
 
-from conftest import assert_same_rows, duck_rows, odd_dir
+from table_checks import assert_same_rows, duck_rows, odd_dir
 
 CASES = {
     "venue_capacity_update": (jobs.venue_capacity_update, jobs.VENUE_CAPACITY_UPDATE_SQL),

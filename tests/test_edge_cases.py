@@ -19,8 +19,8 @@ from tessera.schema import (
     TICKET_EVENT,
 )
 
-from conftest import odd_dir
-from seeds import empty_seed
+from table_checks import odd_dir
+from small_tables import write_empty_tables
 
 
 def df(spark, table, rows):
@@ -28,7 +28,7 @@ def df(spark, table, rows):
 
 
 def test_empty_tables(spark, tmp_path):
-    folder = empty_seed(spark, str(tmp_path))
+    folder = write_empty_tables(spark, str(tmp_path))
     assert [tuple(r) for r in shop_reports.customer_count(spark, folder).collect()] == [(0,)]
     assert [tuple(r) for r in shop_reports.product_price_stats(spark, folder).collect()] == [
         (None, None, None)]
@@ -297,12 +297,11 @@ def test_copy_removal_equals_distinct(spark):
     folder = odd_dir()
     for table in ("ticket_purchase", "shop_order_item", "shop_customer", "ticket_event"):
         raw = spark.read.schema(SPECS[table].struct).parquet(f"{folder}/{table}.parquet")
-        key = SPECS[table].key
-        assert drop_exact_copies(raw, key).exceptAll(raw.distinct()).count() == 0
-        assert raw.distinct().exceptAll(drop_exact_copies(raw, key)).count() == 0
+        assert drop_exact_copies(raw).exceptAll(raw.distinct()).count() == 0
+        assert raw.distinct().exceptAll(drop_exact_copies(raw)).count() == 0
     # made-up rows: copies, a repeated key with different rows, null keys with copies
     rows = [(1, "a"), (1, "a"), (2, "b"), (2, "c"), (None, "d"), (None, "d"), (None, "e"),
             (3, None), (3, None)]
     small = spark.createDataFrame(rows, "k bigint, v string")
-    got = sorted(drop_exact_copies(small, "k").collect(), key=str)
+    got = sorted(drop_exact_copies(small).collect(), key=str)
     assert got == sorted(small.distinct().collect(), key=str)

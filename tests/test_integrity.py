@@ -2,7 +2,7 @@ import pytest
 
 from tessera.plans import integrity_jobs as jobs
 
-from conftest import assert_same_rows, duck_rows, odd_dir
+from table_checks import assert_same_rows, duck_rows, odd_dir
 
 CASES = {
     "not_null_violations": (jobs.not_null_violations, jobs.NOT_NULL_VIOLATIONS_SQL),

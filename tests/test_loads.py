@@ -8,7 +8,7 @@ from tessera.plans import load_jobs
 from tessera.session import new_run_dir
 from tessera.sources import SchemaMismatch, read_table
 
-from conftest import assert_same_rows, duck_rows, odd_dir
+from table_checks import assert_same_rows, duck_rows, odd_dir
 
 CASES = {
     "shop_load": (load_jobs.shop_load, load_jobs.SHOP_LOAD_SQL),
@@ -54,7 +54,7 @@ def test_strict_read_refuses_a_wrong_schema(spark, tmp_path):
 
 
 def test_load_rules_on_a_hand_built_case(spark, tmp_path):
-    from seeds import write_seed
+    from small_tables import write_tables
     src = str(tmp_path / "raw")
     # made-up customers: 1 and 2 share an email, 3 has none, key 4 is carried by two rows
     customers = [(1, "A", "A", "a@x.example", None, "h"),
@@ -67,7 +67,7 @@ def test_load_rules_on_a_hand_built_case(spark, tmp_path):
     when, total = datetime(2026, 1, 1), Decimal("1.00")
     orders = [(1, 1, when, "New", "s", total), (2, 2, when, "New", "s", total),
               (3, 5, when, "New", "s", total)]
-    write_seed(spark, src, {"shop_customer": customers, "shop_order": orders})
+    write_tables(spark, src, {"shop_customer": customers, "shop_order": orders})
     from tessera.operators.load import load_tables
     from tessera.schema import SHOP_CUSTOMER, SHOP_ORDER
     out = str(tmp_path / "out")
@@ -90,7 +90,7 @@ def test_load_rules_on_a_hand_built_case(spark, tmp_path):
 
 
 def test_a_row_losing_two_unique_contests_lists_both(spark, tmp_path):
-    from seeds import write_seed
+    from small_tables import write_tables
     from tessera.operators.load import load_tables
     from tessera.schema import TICKET_ACCOUNT
     src = str(tmp_path / "raw")
@@ -98,7 +98,7 @@ def test_a_row_losing_two_unique_contests_lists_both(spark, tmp_path):
     # made-up accounts: 2 repeats both the username and the email of 1
     accounts = [(1, "u", "A", "A", "e@x.example", None, "h", day),
                 (2, "u", "B", "B", "e@x.example", None, "h", day)]
-    write_seed(spark, src, {"ticket_account": accounts})
+    write_tables(spark, src, {"ticket_account": accounts})
     out = str(tmp_path / "out")
     load_tables(spark, src, [TICKET_ACCOUNT], out)
     reasons = {r.row_id: tuple(r.reasons) for r in spark.read.parquet(f"{out}/quarantine")

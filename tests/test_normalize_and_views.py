@@ -5,7 +5,7 @@ from tessera.plans import derived_jobs, normalize_jobs as nj
 from tessera.reports import derived
 from tessera.sources import Tables
 
-from conftest import assert_same_rows, duck_rows, odd_dir
+from table_checks import assert_same_rows, duck_rows, odd_dir
 
 CASES = {
     "order_totals": (derived_jobs.order_totals, derived.ORDER_TOTALS_SQL),

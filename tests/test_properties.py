@@ -62,7 +62,7 @@ def test_copy_removal_is_distinct(spark, rows):
 
     def order(r):
         return tuple((v is None, str(v)) for v in r)
-    got = sorted((tuple(r) for r in drop_exact_copies(df, "k").collect()), key=order)
+    got = sorted((tuple(r) for r in drop_exact_copies(df).collect()), key=order)
     assert got == sorted(set(rows), key=order)
 
 

@@ -1,7 +1,7 @@
 from tessera.plans import reseed_jobs
 from tessera.session import new_run_dir
 
-from conftest import assert_same_rows, duck_rows, odd_dir
+from table_checks import assert_same_rows, duck_rows, odd_dir
 
 
 def test_reseed_ids_match_sql(spark, sf001):

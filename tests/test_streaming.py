@@ -8,7 +8,7 @@ from tessera.session import new_run_dir
 from tessera.sources import read_table
 from tessera.streaming import sales
 
-from conftest import assert_same_rows, duck_rows, odd_dir
+from table_checks import assert_same_rows, duck_rows, odd_dir
 
 CASES = {
     "ticket_sales_stream": (sales.ticket_sales_stream, sales.TICKET_SALES_STREAM_SQL),
