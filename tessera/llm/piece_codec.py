@@ -32,7 +32,10 @@ from tessera.llm.word_cache import WordCache
 #: Characters in a chunk; a longer text is cut.
 CHUNK = 1 << 16
 SPACE = "▁"
-_WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
+#: Signs and digits below U+00C0 and from U+2000 to U+2BFF, the letters ª, µ and º and SPACE excepted.
+_SIGNS = r"\x00-@\[-`{-\xA9\xAB-\xB4\xB6-\xB9\xBB-\xBF\u2000-\u2580\u2582-\u2BFF"
+#: Spaces with the signs or the letters that follow them.
+_WORD = re.compile(f"{SPACE}*(?:[{_SIGNS}]+|[^{_SIGNS}{SPACE}]+)|{SPACE}+")
 _BORDER = re.compile(f"[^{SPACE}]{SPACE}")
 #: Stands for "no path"; sums of it with real scores stay far below those.
 NEVER = -(1 << 61)
@@ -41,7 +44,7 @@ NEVER = -(1 << 61)
 class PieceModel(NamedTuple):
     name: str  #: tells models apart
     scores: dict[str, tuple[int, int]]  #: id and score of each piece
-    starts: set[str]  #: what pieces start with
+    starts: dict[str, int]  #: what pieces start with, and its score; NEVER if it isn't a piece itself
     written: list[bytes]  #: what each id decodes to
     byte_ids: list[int]
     unknown_score: int
@@ -49,20 +52,20 @@ class PieceModel(NamedTuple):
 
 
 def load_model(model_file: str) -> PieceModel:
-    """Read a SentencePiece model with byte fallback, whose pieces hold no space after a letter."""
+    """Read a SentencePiece model with byte fallback, each of whose pieces lies within a word."""
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
     ids = range(model.get_piece_size())
     scores = {model.id_to_piece(i): (i, round(model.get_score(i))) for i in ids
               if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))}
     lowest = min(s for _, s in scores.values())
-    if crossing := [p for p in scores if _BORDER.search(p)]:
+    if crossing := [p for p in scores if not _WORD.fullmatch(p)]:
         raise ValueError(f"pieces cross word borders: {crossing[:5]}")
     byte_ids = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
     written = [b"" if model.is_control(i) or model.is_unknown(i) else model.id_to_piece(i).replace(SPACE, " ").encode()
                for i in ids]
     for b, i in enumerate(byte_ids):
         written[i] = bytes([b])
-    starts = {p[:n] for p in scores for n in range(1, len(p) + 1)}
+    starts = {p[:n]: NEVER for p in scores for n in range(1, len(p))} | {p: score for p, (_, score) in scores.items()}
     return PieceModel(f"{os.path.abspath(model_file)} {os.path.getmtime(model_file)}", scores, starts, written, byte_ids, lowest - 10, max(map(len, scores)))
 
 
@@ -78,20 +81,18 @@ def _forward(model: PieceModel, text: str, start: int, end: int) -> tuple[list[i
         if text[i] not in scores and here + model.unknown_score > best[i + 1]:
             best[i + 1], back[i + 1] = here + model.unknown_score, i
         for j in range(i + 1, min(i + model.longest, len(text)) + 1):
-            piece = text[i:j]
-            if piece in scores:
-                score = here + scores[piece][1]
-                if score > best[j]:
-                    best[j], back[j] = score, i
-            elif piece not in starts:
+            score = starts.get(text[i:j])
+            if score is None:
                 break
+            if here + score > best[j]:
+                best[j], back[j] = here + score, i
     return best, back
 
 
 class Encoder:
     """Best paths, worked out once for each distinct word.
 
-    A word starts with its spaces, and no piece crosses into it from before.
+    No piece crosses from one word into the next.
     """
 
     def __init__(self, model: PieceModel):
@@ -111,8 +112,7 @@ class Encoder:
 
     def encode(self, text: str) -> bytes:
         """The ids of a text in which spaces are written as SPACE."""
-        head = text[:text.find(SPACE)] if SPACE in text else text
-        return self._path(head)[0] + b"".join([self.words[w][0] for w in _WORD.findall(text, len(head))])
+        return b"".join([self.words[w][0] for w in _WORD.findall(text)])
 
     def transfer(self, text: str, size: int) -> np.ndarray:
         """The matrix of the chunk text[:size]: from entry i to exit j, with pieces that start
