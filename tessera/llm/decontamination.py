@@ -1,8 +1,9 @@
 """Benchmark decontamination: find test items, copied or edited, within documents.
 
-Rare runs of four words of each item are the seeds.  A document that holds a
-seed is a candidate, at the place where the seed puts the item, and the item
-and that part of the document are aligned word by word (Smith-Waterman).  The
+All runs of four words of each item are seeds, since any of them may be what an
+edited copy kept.  A document that holds a seed is a candidate, at the place where
+the seed puts the item, and the item and that part of the document are aligned
+word by word (Smith-Waterman).  The
 score is that of the best local alignment over that of a full copy, so an item
 found with some words changed, added or left out still scores high.
 """
@@ -13,15 +14,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.shingles import runs, word_hashes
 from tessera.llm.tables import read, small, store, text_or_empty
 
 SEED_WORDS = 4
-#: The share of an item's runs, rarest first, that are its seeds.
-SEED_SHARE = 0.5
 #: Slots of the table that tells which runs may occur in an item (4 MB, whatever the number of items).
 SLOTS = 1 << 22
 #: Points for an equal word, an unequal one, and a word without partner.
@@ -108,15 +107,11 @@ def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     items = store(items.where("item_id IS NOT NULL")
                   .select(F.col("item_id").cast("long").alias("item_id"), text_or_empty().alias("text"))
                   .distinct().mapInArrow(_item_words, "item_id long, words binary, runs array<long>"), "items")
-    of_items = items.select("item_id", "words", F.posexplode("runs").alias("at", "run"))
+    seeds = store(items.select("item_id", "words", F.posexplode("runs").alias("at", "run")), "seeds")
     known = np.zeros(SLOTS, bool)
     slot = F.col("run").bitwiseAND(SLOTS - 1)
-    known[of_items.select(slot.cast("int").alias("slot")).distinct().toArrow()["slot"].to_numpy()] = True
-    found = store(docs.mapInArrow(_runs_found(known), "doc_id long, place long, run long"), "runs")
-    counts = found.groupBy("run").agg(F.count(F.lit(1)).alias("holders"))
-    rarity = Window.partitionBy("item_id", "words").orderBy("holders", "run", "at")
-    seeds = store(of_items.join(counts, "run").withColumn("rank", F.percent_rank().over(rarity))
-                  .where(F.col("rank") <= SEED_SHARE).drop("rank", "holders"), "seeds")
+    known[seeds.select(slot.cast("int").alias("slot")).distinct().toArrow()["slot"].to_numpy()] = True
+    found = docs.mapInArrow(_runs_found(known), "doc_id long, place long, run long")
     length = F.length("words") / 8
     places = (found.join(small(seeds), "run").withColumn("shift", F.col("place") - F.col("at"))
               .groupBy("doc_id", "item_id", "words", F.floor(F.col("shift") / length).alias("band"))

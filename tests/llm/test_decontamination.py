@@ -45,6 +45,16 @@ def test_copies_and_edited_copies_are_found(spark, words):
     assert 0.7 < rows[4, 2].score < 1 and rows[4, 2].start == 9
 
 
+def test_an_edited_copy_is_found_beside_verbatim_ones(spark, words):
+    item = words(38)
+    edited = [f"new{i}" if i in (4, 11, 18, 25, 32) else w for i, w in enumerate(item)]
+    docs = [(1, words(20) + edited + words(20)), *((i, words(20) + item + words(20)) for i in range(2, 5))]
+    got = find_items(spark.createDataFrame([(i, " ".join(w)) for i, w in docs], "doc_id long, text string"),
+                     spark.createDataFrame([(0, " ".join(item))], "item_id long, text string"))
+    rows = {r.doc_id: r for r in got.collect()}
+    assert set(rows) == {1, 2, 3, 4} and 0.75 < rows[1].score < 0.85 and rows[1][3:] == (20, 58)
+
+
 def test_odd_rows(spark, words):
     item = " ".join(words(12))
     docs = [(1, item, 0), (1, item, 0), (2, None, 0), (3, "", 0), (None, item, 0), (4, "a b", 0)]
