@@ -4,13 +4,15 @@ Every pair of neighbouring words of a text is joined with the places where the
 known notices have that pair.  Pairs that belong to one copy of a notice agree on
 the offset between text and notice: they vote for one diagonal.  Where words were
 added or left out, a copy goes on on a diagonal nearby, so neighbouring ones are
-merged.  Short phrases must stand word for word, which is so if one diagonal has
-all their pairs; longer notices count from LEAST_SHARE of their pairs on.
+merged.  Of the pairs of such a place, only those count that stand in the order of
+the notice, each once, and about as close together as there.  Short phrases must
+stand word for word, which is so if one diagonal has all their pairs; longer notices
+count from LEAST_SHARE of their pairs on.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.tables import read, text_or_empty
@@ -48,6 +50,28 @@ def _pairs(phrases: dict[str, str], notices: dict[str, str], spark: SparkSession
             .select("label", "exact", "pairs", "at", F.xxhash64("one", "two").alias("pair")))
 
 
+def _in_order(hits: Column) -> Column:
+    """The most pairs of a notice that follow each other in a text as they do in the notice.
+
+    ``hits`` are the places of pairs, (pos, at) in text and notice, sorted.  From one
+    pair to the next, the text may have SHIFT words more or less than the notice.  That
+    loses a pair at least, or else a word was doubled; so the whole is about as long as the notice.
+    """
+    def follows(a: Column, b: Column) -> Column:
+        steps = b.at - a.at
+        more = b.pos - a.pos - steps
+        return (b.pos > a.pos) & (steps > 0) & more.between(-SHIFT, F.when(steps > 1, SHIFT).otherwise(1))
+
+    def step(done: Column, hit: Column) -> Column:
+        before = F.array_max(F.transform(F.filter(done.near, lambda a: follows(a, hit)), lambda a: a.n))
+        near = F.filter(done.near, lambda a: hit.pos - a.pos <= hit.pairs + SHIFT)
+        new = F.struct(hit.pos.alias("pos"), hit.at.alias("at"), (F.coalesce(before, F.lit(0)) + 1).alias("n"))
+        return F.struct(F.concat(near, F.array(new)).alias("near"), F.greatest(done.most, F.try_element_at(done.near, F.lit(-1)).n).alias("most"))
+
+    none = F.struct(F.array().cast("array<struct<pos:int,at:int,n:int>>").alias("near"), F.lit(0).alias("most"))
+    return F.aggregate(hits, none, step, lambda done: F.greatest(done.most, F.try_element_at(done.near, F.lit(-1)).n))
+
+
 def find_licenses(docs: DataFrame, phrases: dict[str, str] | None = None, notices: dict[str, str] | None = None) -> DataFrame:
     """Look for ``phrases`` (phrase: label) and ``notices`` (label: text) in ``docs`` (doc_id, text).
 
@@ -67,17 +91,21 @@ def find_licenses(docs: DataFrame, phrases: dict[str, str] | None = None, notice
     pairs = words.select("doc_id", "mark", "pos", F.col("col.two").isNull().alias("last"), F.xxhash64("col.one", "col.two").alias("pair"))
     votes = (pairs.join(F.broadcast(templates), (pairs.pair == templates.pair) & ~pairs.last, "left")
              .where("last OR label IS NOT NULL")
-             .groupBy("doc_id", "mark", "label", "exact", "pairs", (F.col("pos") - F.col("at")).alias("diagonal"))
+             .groupBy("doc_id", "mark", "label", "exact", "pairs", (F.col("pos") - F.col("at")).alias("diagonal"),
+                      F.when(~F.col("exact"), F.col("at")).alias("at"))
              .agg(F.count(F.lit(1)).alias("votes"), F.max(F.when(F.col("last"), F.coalesce(F.col("pos") + 1, F.lit(0)))).alias("n_words")))
     along = Window.partitionBy("doc_id", "mark", "label", "exact", "pairs").orderBy("diagonal")
     apart = F.col("diagonal") - F.lag("diagonal").over(along) > F.when(F.col("exact"), 0).otherwise(SHIFT)
+    hit = F.struct((F.col("diagonal") + F.col("at")).alias("pos"), "at", "pairs")
     places = (votes.withColumn("apart", F.coalesce(apart, F.lit(False)).cast("int")).withColumn("place", F.sum("apart").over(along))
               .groupBy("doc_id", "mark", "label", "exact", "pairs", "place")
-              .agg(F.sum("votes").alias("votes"), F.min("diagonal").alias("start"), F.max("n_words").alias("n_words")))
+              .agg(F.sum("votes").alias("votes"), F.min("diagonal").alias("start"), F.max("n_words").alias("n_words"),
+                   F.array_sort(F.collect_list(F.when(F.col("at").isNotNull(), hit))).alias("hits")))
     # Repeated rows vote together: their number is that of rows without a pair.
     whole = Window.partitionBy("doc_id", "mark")
     copies = F.sum(F.when(F.col("label").isNull(), F.col("votes"))).over(whole)
-    share = F.when(F.col("label").isNotNull(), F.least(F.col("votes") / (F.col("copies") * F.col("pairs")), F.lit(1.0)))
+    share = F.when(F.col("exact"), F.col("votes") / (F.col("copies") * F.col("pairs"))).when(
+        F.col("label").isNotNull(), _in_order(F.col("hits")) / F.col("pairs"))
     base = F.col("exact") & (F.col("share") == 1)
     found = base | (~F.col("exact") & (F.col("share") >= LEAST_SHARE))
 

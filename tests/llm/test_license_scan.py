@@ -33,3 +33,13 @@ def test_notices_with_changed_words(spark):
     rows = {r.doc_id: r for r in find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
     assert [rows[i].labels for i in range(5)] == ["MIT", "MIT", "", "Apache-2.0", ""]
     assert rows[0].score == 1 and 0.9 < rows[1].score < 1 and rows[2].score < 0.5 and all(r.base_labels == "" for r in rows.values())
+
+
+def test_pairs_of_a_notice_count_once_and_in_order(spark):
+    apache = NOTICES["Apache-2.0"].split()
+    texts = ["4.0 4.0 4.0 4.0 4.0", "2.0 " * 6, "4.0 " * 5000, " ".join(" ".join(apache[i:i + 2]) for i in range(7, -1, -1)),
+             " ".join(f"{a} {b} {'x ' * 9}" for a, b in zip(apache, apache[1:])),
+             "licensed licensed under the very good apache license version 2.0"]
+    rows = {r.doc_id: r for r in find_licenses(spark.createDataFrame([*enumerate(texts), (5, texts[5])], "doc_id long, text string")).collect()}
+    assert [rows[i].labels for i in range(6)] == [""] * 5 + ["Apache-2.0"]
+    assert all(rows[i].score < 0.4 for i in range(5)) and rows[5].score == 6 / 7
