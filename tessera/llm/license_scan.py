@@ -33,6 +33,18 @@ NOTICES = {
            "documentation files",
     "MPL-2.0": "this source code form is subject to the terms of the mozilla public license v 2 0",
 }
+#: Short forms by which licenses are usually named.  They must stand word for word.
+NAMES = {
+    "mit license": "MIT", "mit licence": "MIT", "license identifier mit": "MIT",
+    "apache license 2 0": "Apache-2.0", "apache license version 2 0": "Apache-2.0", "apache 2 0 license": "Apache-2.0",
+    "license identifier apache 2 0": "Apache-2.0",
+    "bsd 2 clause": "BSD-2-Clause", "2 clause bsd": "BSD-2-Clause", "simplified bsd license": "BSD-2-Clause",
+    "cc by 4 0": "CC-BY-4.0", "creative commons attribution 4 0": "CC-BY-4.0",
+    "cc by nc 4 0": "CC-BY-NC-4.0", "creative commons attribution noncommercial 4 0": "CC-BY-NC-4.0",
+    "cc by sa 4 0": "CC-BY-SA-4.0", "creative commons attribution sharealike 4 0": "CC-BY-SA-4.0",
+    "gnu general public license version 3": "GPL-3.0", "gnu gpl version 3": "GPL-3.0", "gpl 3 0": "GPL-3.0",
+    "mozilla public license 2 0": "MPL-2.0", "mozilla public license version 2 0": "MPL-2.0", "mpl 2 0": "MPL-2.0",
+}
 LEAST_SHARE = 0.75
 #: Diagonals of one notice at most so far apart are merged.
 SHIFT = 3
@@ -41,13 +53,14 @@ _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
-def _pairs(phrases: dict[str, str], notices: dict[str, str], spark: SparkSession) -> DataFrame:
+def _pairs(phrases: dict[str, str], names: dict[str, str], notices: dict[str, str], spark: SparkSession) -> DataFrame:
     """A row for each pair of words in a template; its size is that of the given texts."""
-    rows = [(label, exact, len(words) - 1, at, *words[at:at + 2])
-            for texts, exact in ((phrases, True), ({v: k for k, v in notices.items()}, False))
-            for text, label in texts.items() for words in [text.split()] for at in range(len(words) - 1)]
-    return (spark.createDataFrame(rows, "label string, exact boolean, pairs int, at int, one string, two string")
-            .select("label", "exact", "pairs", "at", F.xxhash64("one", "two").alias("pair")))
+    templates = [(text, label, kind) for kind, texts in (("phrase", phrases), ("name", names)) for text, label in texts.items()]
+    templates += [(text, label, "notice") for label, text in notices.items()]
+    rows = [(n, label, kind, len(words) - 1, at, *words[at:at + 2])
+            for n, (text, label, kind) in enumerate(templates) for words in [text.split()] for at in range(len(words) - 1)]
+    return (spark.createDataFrame(rows, "template int, label string, kind string, pairs int, at int, one string, two string")
+            .select("template", "label", "kind", "pairs", "at", F.xxhash64("one", "two").alias("pair")))
 
 
 def _in_order(hits: Column) -> Column:
@@ -72,42 +85,46 @@ def _in_order(hits: Column) -> Column:
     return F.aggregate(hits, none, step, lambda done: F.greatest(done.most, F.try_element_at(done.near, F.lit(-1)).n))
 
 
-def find_licenses(docs: DataFrame, phrases: dict[str, str] | None = None, notices: dict[str, str] | None = None) -> DataFrame:
-    """Look for ``phrases`` (phrase: label) and ``notices`` (label: text) in ``docs`` (doc_id, text).
+def find_licenses(docs: DataFrame, phrases: dict[str, str] | None = None, notices: dict[str, str] | None = None,
+                  names: dict[str, str] | None = None) -> DataFrame:
+    """Look for ``phrases`` and ``names`` (words: label) and ``notices`` (label: text) in ``docs`` (doc_id, text).
 
     All are given in lower-case words; each has two words at least.  Returns for
     each input row doc_id; n_words; n_base, the places of phrases; first_word and
     last_word, the first and last word where one starts, from 0, else null;
-    base_labels and labels, those of the phrases and those of phrases and notices
+    base_labels and labels, those of the phrases and those of phrases, names and notices
     (distinct, sorted, joined by commas); and score, the largest share of
-    a phrase or notice found.  A null text has no words.  Other columns are ignored.
+    a phrase or notice found, or 1 for a name.  A null text has no words.  Other columns are ignored.
     """
-    templates = _pairs(PHRASES if phrases is None else phrases, NOTICES if notices is None else notices, docs.sparkSession)
+    templates = _pairs(PHRASES if phrases is None else phrases, NAMES if names is None else names,
+                       NOTICES if notices is None else notices, docs.sparkSession)
     lower = F.translate(text_or_empty(), _UPPER, _LOWER)
     words = (docs.select("doc_id", F.xxhash64("text").alias("mark"), F.array_remove(F.split(lower, _BETWEEN), "").alias("words"))
              .select("doc_id", "mark", F.posexplode_outer(F.arrays_zip(
                  F.col("words").alias("one"), F.slice("words", 2, F.greatest(F.size("words"), F.lit(1))).alias("two")))))
     # The last word of a text has no pair.  Its row stays, so that every text has one.
     pairs = words.select("doc_id", "mark", "pos", F.col("col.two").isNull().alias("last"), F.xxhash64("col.one", "col.two").alias("pair"))
+    notice = F.col("kind") == "notice"
     votes = (pairs.join(F.broadcast(templates), (pairs.pair == templates.pair) & ~pairs.last, "left")
              .where("last OR label IS NOT NULL")
-             .groupBy("doc_id", "mark", "label", "exact", "pairs", (F.col("pos") - F.col("at")).alias("diagonal"),
-                      F.when(~F.col("exact"), F.col("at")).alias("at"))
+             .groupBy("doc_id", "mark", "template", "label", "kind", "pairs", (F.col("pos") - F.col("at")).alias("diagonal"),
+                      F.when(notice, F.col("at")).alias("at"))
              .agg(F.count(F.lit(1)).alias("votes"), F.max(F.when(F.col("last"), F.coalesce(F.col("pos") + 1, F.lit(0)))).alias("n_words")))
-    along = Window.partitionBy("doc_id", "mark", "label", "exact", "pairs").orderBy("diagonal")
-    apart = F.col("diagonal") - F.lag("diagonal").over(along) > F.when(F.col("exact"), 0).otherwise(SHIFT)
+    along = Window.partitionBy("doc_id", "mark", "template", "label", "kind", "pairs").orderBy("diagonal")
+    apart = F.col("diagonal") - F.lag("diagonal").over(along) > F.when(notice, SHIFT).otherwise(0)
     hit = F.struct((F.col("diagonal") + F.col("at")).alias("pos"), "at", "pairs")
     places = (votes.withColumn("apart", F.coalesce(apart, F.lit(False)).cast("int")).withColumn("place", F.sum("apart").over(along))
-              .groupBy("doc_id", "mark", "label", "exact", "pairs", "place")
+              .groupBy("doc_id", "mark", "template", "label", "kind", "pairs", "place")
               .agg(F.sum("votes").alias("votes"), F.min("diagonal").alias("start"), F.max("n_words").alias("n_words"),
                    F.array_sort(F.collect_list(F.when(F.col("at").isNotNull(), hit))).alias("hits")))
     # Repeated rows vote together: their number is that of rows without a pair.
     whole = Window.partitionBy("doc_id", "mark")
     copies = F.sum(F.when(F.col("label").isNull(), F.col("votes"))).over(whole)
-    share = F.when(F.col("exact"), F.col("votes") / (F.col("copies") * F.col("pairs"))).when(
-        F.col("label").isNotNull(), _in_order(F.col("hits")) / F.col("pairs"))
-    base = F.col("exact") & (F.col("share") == 1)
-    found = base | (~F.col("exact") & (F.col("share") >= LEAST_SHARE))
+    voted = F.col("votes") / (F.col("copies") * F.col("pairs"))
+    share = (F.when(notice, _in_order(F.col("hits")) / F.col("pairs")).when(F.col("kind") == "phrase", voted)
+             .when((F.col("kind") == "name") & (voted == 1), 1.0))
+    base = (F.col("kind") == "phrase") & (F.col("share") == 1)
+    found = F.col("share") >= F.when(notice, LEAST_SHARE).otherwise(1.0)
 
     def labels(which):
         return F.array_join(F.array_sort(F.collect_set(F.when(which, F.col("label")))), ",")

@@ -40,6 +40,15 @@ def test_pairs_of_a_notice_count_once_and_in_order(spark):
     texts = ["4.0 4.0 4.0 4.0 4.0", "2.0 " * 6, "4.0 " * 5000, " ".join(" ".join(apache[i:i + 2]) for i in range(7, -1, -1)),
              " ".join(f"{a} {b} {'x ' * 9}" for a, b in zip(apache, apache[1:])),
              "licensed licensed under the very good apache license version 2.0"]
-    rows = {r.doc_id: r for r in find_licenses(spark.createDataFrame([*enumerate(texts), (5, texts[5])], "doc_id long, text string")).collect()}
+    docs = spark.createDataFrame([*enumerate(texts), (5, texts[5])], "doc_id long, text string")
+    rows = {r.doc_id: r for r in find_licenses(docs, names={}).collect()}
     assert [rows[i].labels for i in range(6)] == [""] * 5 + ["Apache-2.0"]
     assert all(rows[i].score < 0.4 for i in range(5)) and rows[5].score == 6 / 7
+
+
+def test_short_names_of_licenses(spark):
+    texts = {"Released under the MIT License.": "MIT", "SPDX-License-Identifier: Apache-2.0": "Apache-2.0", "(CC BY-SA 4.0)": "CC-BY-SA-4.0,cc-by",
+             "MIT License or GPL-3.0": "GPL-3.0,MIT", "a license from MIT": "", "Mozilla Public License 1.1": "", "version 3.0 of 2.0": ""}
+    rows = {r.doc_id: r for r in find_licenses(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()}
+    assert [rows[i].labels for i in range(len(texts))] == list(texts.values())
+    assert rows[0].score == 1 and rows[0].base_labels == "" and rows[6].score < 0.4
