@@ -13,6 +13,9 @@ All work is done by Spark's own expressions.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,9 +32,10 @@ PATTERNS = {
 }
 #: What a text holds if it can have a match at all.
 _HINTS = {"email": r"@[A-Za-z0-9-]+\.", "ip": r"[0-9]\.[0-9]+\.[0-9]", "card": r"[0-9](?:[\x20-]?[0-9]){12}", "phone": r"\+[0-9]"}
-#: The numbers within a match that is too long to be one: several stand in a row there.
-_WITHIN = {"card": r"(?<![0-9])[0-9]{13,19}(?![0-9])",
-           "phone": r"\+[0-9]{1,3}[\x20.-]?(?:\([0-9]{1,4}\)[\x20.-]?)?[0-9]{2,4}(?:[\x20.-][0-9]{2,4}){1,3}(?![0-9])"}
+#: The number within a match that is too long to be one.
+_WITHIN = {"phone": r"\+[0-9]{1,3}[\x20.-]?(?:\([0-9]{1,4}\)[\x20.-]?)?[0-9]{2,4}(?:[\x20.-][0-9]{2,4}){1,3}(?![0-9])"}
+#: Digits in each group of a card number, as cards have them.  Ungrouped ones have 13 to 19.
+_CARD_GROUPS = [(4, 4, 4, 4), (4, 4, 4, 4, 3), (4, 6, 5), (4, 6, 4), (4, 3, 3, 3), (6, 13)]
 
 #: Words looked at on each side of an entity, and the characters they are taken from.
 CONTEXT_WORDS, CONTEXT_CHARS = 3, 60
@@ -96,26 +100,55 @@ def find_entities(docs: DataFrame) -> DataFrame:
 
     Each is an array of (start, end, value, base) in code points, end exclusive.
     The matches are leftmost and don't overlap within a kind.  Where base is
-    false, the match was too long for one number, and the span is a number within it.
+    false, the match as a whole was no valid number, and the span is a number within it;
+    several card numbers in one match are all given, and may overlap.
     """
     for kind, pattern in PATTERNS.items():
         docs = _matches(docs, kind, F.lit(pattern), F.col("text").rlike(_HINTS[kind]))
-        docs = docs.withColumn(kind, F.filter(F.transform(kind, _checked(kind)), lambda s: s.isNotNull()))
+        docs = docs.withColumn(kind, F.filter(F.flatten(F.transform(kind, _checked(kind))), lambda s: s.isNotNull()))
     return docs
 
 
+def _span(start: Column, value: Column, base: bool) -> Column:
+    return F.struct(start.alias("start"), (start + F.length(value)).alias("end"), value.alias("value"), F.lit(base).alias("base"))
+
+
 def _checked(kind: str):
-    """A match -> its entity, or null."""
-    def entity(s: Column) -> Column:
-        whole = F.struct(s.start.alias("start"), s.end.alias("end"), s.value.alias("value"), F.lit(True).alias("base"))
+    """A match -> an array of its entities, and nulls."""
+    def entities(s: Column) -> Column:
+        whole = F.array(_span(s.start, s.value, True))
+        if kind == "card":
+            return F.when(_valid(kind, s.value), whole).when(F.length(s.value) > 13, _cards_within(s)).otherwise(F.array())
         if kind not in _WITHIN:
-            return F.when(_valid(kind, s.value), whole)
+            return F.when(_valid(kind, s.value), whole).otherwise(F.array())
         part = F.regexp_extract(s.value, _WITHIN[kind], 0)
         start = s.start + F.regexp_instr(s.value, F.lit(_WITHIN[kind])) - 1
-        within = F.struct(start.alias("start"), (start + F.length(part)).alias("end"), part.alias("value"), F.lit(False).alias("base"))
-        return F.when(_valid(kind, s.value), whole).when((part != "") & _valid(kind, part), within)
+        return (F.when(_valid(kind, s.value), whole).when((part != "") & _valid(kind, part), F.array(_span(start, part, False)))
+                .otherwise(F.array()))
+
+    return entities
+
+
+def _cards_within(s: Column) -> Column:
+    """All valid card numbers among the groups of digits of a match."""
+    def numbers(groups: Column) -> Column:
+        def starting(first: Column, i: Column) -> Column:
+            """The valid numbers whose first group is the i-th, from 0."""
+            forms = [F.when(F.length(first).between(13, 19), F.struct(i.alias("i"), first.alias("digits"), F.lit(0).alias("signs")))]
+            for sizes in _CARD_GROUPS:
+                parts = [first, *(F.get(groups, i + k) for k in range(1, len(sizes)))]
+                fits = reduce(and_, (F.length(part) == size for part, size in zip(parts, sizes, strict=True)))
+                forms.append(F.when(fits, F.struct(i.alias("i"), F.concat(*parts).alias("digits"), F.lit(len(sizes) - 1).alias("signs"))))
+            return F.filter(F.array(*forms), lambda n: n.isNotNull() & _luhn(n.digits))
+
+        def placed(n: Column) -> Column:
+            before = F.length(F.array_join(F.slice(groups, 1, n.i), "-")) + F.when(n.i > 0, 1).otherwise(0)
+            return _span(s.start + before, F.substring(s.value, before + 1, F.length(n.digits) + n.signs), False)
+
+        return F.transform(F.flatten(F.transform(groups, starting)), placed)
 
-    return entity
+    # In an array of its own, the list of groups is made once and not for each of them.
+    return F.flatten(F.transform(F.array(F.split(s.value, r"[\x20-]")), numbers))
 
 
 def _named(column: str, kind: str, base: bool | None = None) -> Column:

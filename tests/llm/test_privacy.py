@@ -72,6 +72,17 @@ def test_sanitised_texts(spark, corpus):
     assert got[n + 2].text == "[phone] [card] end" and got[n + 3].text == "card [card], ip [ip]."
 
 
+def test_every_card_number_in_a_row_is_taken_out(spark):
+    texts = ["4111111111111112 4111111111111111 end", "5500000000000004-4111111111111111 end",
+             "no 1234 4111 1111 1111 1111 5500-0000-0000-0004 end", "7 3782 822463 10005 12345 end", "1234 5678 1234 5678 12 34"]
+    frame = spark.createDataFrame([*enumerate(texts)], "i int, text string")
+    found = {r.i: [(s.value, s.base) for s in r.card] for r in find_entities(frame).collect()}
+    numbers = [["4111111111111111"], ["5500000000000004", "4111111111111111"], ["4111 1111 1111 1111", "5500-0000-0000-0004"], ["3782 822463 10005"], []]
+    assert all((n, False) in found[i] for i, those in enumerate(numbers) for n in those) and not found[4]
+    left = {r.i: r.text for r in sanitise(frame).collect()}
+    assert left[0] == "4111111111111112 [card] end" and left[1] == "[card]-[card] end" and "1111" not in left[2] and "0004" not in left[2]
+
+
 def test_digest_of_a_folder(spark, tmp_path):
     texts = ["mail a.b@c.de or 10.0.0.1", None, "none"]
     spark.createDataFrame([*enumerate(texts), (None, texts[0])], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
