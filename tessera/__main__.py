@@ -17,12 +17,15 @@ import sys
 
 from tessera.plans import (
     change_jobs,
+    customer_jobs,
     derived_jobs,
     integrity_jobs,
     load_jobs,
     normalize_jobs,
     reseed_jobs,
+    service_jobs,
     shop_reports,
+    shortage_jobs,
     ticketing_reports,
 )
 from tessera.session import build_session
@@ -32,7 +35,7 @@ from tessera.streaming import sales
 
 def _jobs() -> dict:
     modules = (shop_reports, ticketing_reports, derived_jobs, integrity_jobs, change_jobs,
-               load_jobs, normalize_jobs, reseed_jobs, sales)
+               load_jobs, normalize_jobs, reseed_jobs, service_jobs, customer_jobs, shortage_jobs, sales)
     found = {}
     for module in modules:
         for name in dir(module):

@@ -138,6 +138,28 @@ def append_rows(existing: DataFrame, batch: DataFrame, spec: TableSpec, arrival:
         complete_columns(numbered, spec, now))
 
 
+def dependants(table: str, specs) -> list[str]:
+    """The tables that refer to ``table``, directly or through others."""
+    found = [table]
+    for parent in found:
+        found += {child.name for child, _ in children_of(parent, specs)} - set(found)
+    return sorted(found[1:])
+
+
+def reload_table(db: dict[str, DataFrame], specs, table: str, batch: DataFrame, arrival: list[Column],
+                 now: datetime | None = None) -> dict[str, DataFrame]:
+    """Empty ``table`` and all its dependants, then load ``batch`` into it with ids from 1.
+
+    Whatever the references' delete actions are, no row of a dependant stays.  The batch
+    comes without ids, which follow ``arrival``.  Returns all tables of ``db``; those that don't depend on
+    ``table`` are unchanged.
+    """
+    spark = batch.sparkSession
+    by_name = {s.name: s for s in specs}
+    empty = {name: spark.createDataFrame([], by_name[name].struct) for name in [table, *dependants(table, specs)]}
+    return {**db, **empty, table: append_rows(empty[table], batch, by_name[table], arrival, now)}
+
+
 @dataclass
 class DeleteOutcome:
     """Result of a delete: the remaining tables, the deleted keys and any blockers."""

@@ -17,7 +17,7 @@ TICKETING_LOAD_ORDER = ("ticket_venue", "ticket_event", "ticket_tier", "ticket_a
                         "ticket_purchase")
 
 
-def _counts(spark: SparkSession, counts) -> DataFrame:
+def load_counts(spark: SparkSession, counts) -> DataFrame:
     return spark.createDataFrame(
         [(c.table_name, c.rows_read, c.rows_repeated, c.rows_loaded, c.rows_rejected)
          for c in counts], LOAD_COUNT_SCHEMA)
@@ -26,7 +26,7 @@ def _counts(spark: SparkSession, counts) -> DataFrame:
 def shop_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the seven shop tables, parents first; rejected rows go to quarantine."""
     out_dir = out_dir or new_run_dir(spark, "shop-load")
-    return _counts(spark, load_tables(spark, data_dir, SHOP_TABLES, out_dir))
+    return load_counts(spark, load_tables(spark, data_dir, SHOP_TABLES, out_dir))
 
 
 def ticketing_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -34,7 +34,7 @@ def ticketing_load(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     out_dir = out_dir or new_run_dir(spark, "ticketing-load")
     by_name = {s.name: s for s in TICKETING_TABLES}
     specs = [by_name[n] for n in TICKETING_LOAD_ORDER]
-    return _counts(spark, load_tables(spark, data_dir, specs, out_dir,
+    return load_counts(spark, load_tables(spark, data_dir, specs, out_dir,
                                       prepare={"ticket_event": pad_event_times}))
 
 
@@ -56,7 +56,7 @@ def _row_rule_sql(spec: TableSpec) -> str:
     return " OR ".join(fails) if fails else "false"
 
 
-def _load_sql(specs, sources: dict[str, str]) -> str:
+def load_sql(specs, sources: dict[str, str]) -> str:
     ctes, selects = [], []
     for spec in specs:
         n, key = spec.name, spec.key
@@ -88,9 +88,9 @@ def _load_sql(specs, sources: dict[str, str]) -> str:
     return "WITH " + ",\n".join(ctes) + "\n" + "\nUNION ALL\n".join(selects)
 
 
-SHOP_LOAD_SQL = _load_sql(SHOP_TABLES, {})
+SHOP_LOAD_SQL = load_sql(SHOP_TABLES, {})
 
-TICKETING_LOAD_SQL = _load_sql(
+TICKETING_LOAD_SQL = load_sql(
     [{s.name: s for s in TICKETING_TABLES}[n] for n in TICKETING_LOAD_ORDER],
     {"ticket_event": "(SELECT event_id, venue_id, name, event_date, "
                      "CASE WHEN regexp_full_match(event_time, '[0-9]{2}:[0-9]{2}') "

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.changes import reload_table
 from tessera.operators.ids import assign_ids
 from tessera.parallel import run_all
 from tessera.plans.load_jobs import TICKETING_LOAD_ORDER
 from tessera.schema import SPECS, TableSpec
 from tessera.session import new_run_dir
-from tessera.sources import Tables, write_table
+from tessera.sources import Tables
+from tessera.sources.releases import publish
 
 
 def _row_order(spec: TableSpec):
@@ -63,16 +65,32 @@ def renumber(db: dict[str, DataFrame], specs: list[TableSpec]):
 def ticketing_reseed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Reload the five ticketing tables, all together, with ids restarted at 1.
 
-    The reloaded tables are written side by side to a fresh folder, so the
-    old and new states are never mixed; the id pairs are returned.
+    They are published in ``out_dir`` as one release, together with the id pairs
+    (``id_map``), which are returned; a stop midway leaves the release before in place.
     """
     specs = [SPECS[n] for n in TICKETING_LOAD_ORDER]
     db = Tables(spark, data_dir).as_dict(list(TICKETING_LOAD_ORDER))
     tables, pairs = renumber(db, specs)
-    out_dir = out_dir or new_run_dir(spark, "ticketing-reseed")
-    run_all({name: (lambda name=name, df=df: write_table(df, f"{out_dir}/{name}.parquet"))
-             for name, df in dict(tables, id_map=pairs).items()})
-    return spark.read.schema(pairs.schema).parquet(f"{out_dir}/id_map.parquet")
+    release = publish(spark, {**tables, "id_map": pairs}, out_dir or new_run_dir(spark, "ticketing-reseed"))
+    return spark.read.schema(pairs.schema).parquet(f"{release}/id_map.parquet")
+
+
+def truncate_reload(db: dict[str, DataFrame], specs, table: str, batch: DataFrame, arrival: list[Column], out_dir: str) -> DataFrame:
+    """Empty a table with all that depend on it, load a new batch with ids from 1, and count the rows.
+
+    All tables of ``db`` are published in ``out_dir`` as one release.  Returns table_name,
+    rows_before, rows_after and highest_id, the largest id afterwards.
+    """
+    spark = batch.sparkSession
+    release = publish(spark, reload_table(db, specs, table, batch, arrival), out_dir)
+    counts = None
+    for spec in specs:
+        after = spark.read.schema(spec.struct).parquet(f"{release}/{spec.name}.parquet")
+        row = (db[spec.name].agg(F.count(F.lit(1)).alias("rows_before"))
+               .crossJoin(after.agg(F.count(F.lit(1)).alias("rows_after"), F.max(spec.key).alias("highest_id")))
+               .select(F.lit(spec.name).alias("table_name"), "*"))
+        counts = row if counts is None else counts.unionByName(row)
+    return counts
 
 
 def _reseed_sql() -> str:

@@ -34,6 +34,10 @@ ORDER_STATUS = ("New", "Paid", "Shipped", "Delivered", "Cancelled")
 RENT_STATUS = ("Active", "Returned", "Cancelled")
 CONDITION = ("LikeNew", "Excellent", "Good", "Fair", "NeedsRepair")
 BUY_IN_STATUS = ("Accepted", "Rejected", "PreparedForSale", "Sold")
+BOOKING_STATUS = ("Booked", "Completed", "Cancelled")
+REPAIR_STATUS = ("Accepted", "InProgress", "WaitingForParts", "Completed", "Cancelled", "IssuedToCustomer")
+SETUP_STATUS = ("Accepted", "InProgress", "Completed", "Cancelled", "IssuedToCustomer")
+SETUP_TYPE = ("Basic", "Full", "StringsReplacement", "IntonationAdjustment", "NeckAdjustment")
 
 # Default values that stand for "the time of the write" or "the day of the write".
 NOW = "now"
@@ -157,6 +161,37 @@ SHOP_BUY_IN = TableSpec(
     defaults=(("is_sold", False),),
 )
 
+# ---------------------------------------------------------------- shop, services
+
+SHOP_STUDIO_BOOKING = TableSpec(
+    "shop_studio_booking",
+    (("studio_id", ID), ("customer_id", ID), ("record_date", TS), ("status", TEXT), ("duration", INT), ("price", MONEY)),
+    references=(Reference("customer_id", "shop_customer", CASCADE),),
+    checks=("duration > 0", "price > 0"),
+    enums=(("status", BOOKING_STATUS),),
+)
+
+SHOP_REPAIR = TableSpec(
+    "shop_repair",
+    (("repair_id", ID), ("customer_id", ID), ("product_id", ID), ("accepted_date", TS), ("completion_date", TS),
+     ("status", TEXT), ("problem_description", TEXT), ("repair_details", TEXT), ("estimated_price", MONEY),
+     ("final_price", MONEY)),
+    optional=("completion_date", "final_price"),
+    references=(Reference("customer_id", "shop_customer", CASCADE), Reference("product_id", "shop_product", RESTRICT)),
+    checks=("estimated_price > 0", "final_price > 0", "completion_date >= accepted_date"),
+    enums=(("status", REPAIR_STATUS),),
+)
+
+SHOP_SETUP = TableSpec(
+    "shop_setup",
+    (("setup_id", ID), ("customer_id", ID), ("product_id", ID), ("accepted_date", TS), ("completed_date", TS),
+     ("status", TEXT), ("setup_type", TEXT), ("price", MONEY)),
+    optional=("completed_date",),
+    references=(Reference("customer_id", "shop_customer", CASCADE), Reference("product_id", "shop_product", RESTRICT)),
+    checks=("price > 0", "completed_date >= accepted_date"),
+    enums=(("status", SETUP_STATUS), ("setup_type", SETUP_TYPE)),
+)
+
 # ---------------------------------------------------------------- ticketing
 
 TICKET_VENUE = TableSpec(
@@ -211,7 +246,9 @@ SHOP_TABLES = (SHOP_CUSTOMER, SHOP_CATEGORY, SHOP_PRODUCT, SHOP_ORDER, SHOP_ORDE
                SHOP_RENT, SHOP_BUY_IN)
 TICKETING_TABLES = (TICKET_VENUE, TICKET_EVENT, TICKET_ACCOUNT, TICKET_TIER, TICKET_PURCHASE)
 ALL_TABLES = SHOP_TABLES + TICKETING_TABLES
-SPECS = {spec.name: spec for spec in ALL_TABLES}
+#: Studio bookings, repairs and setups, which the shop keeps beside its trade.
+SERVICE_TABLES = (SHOP_STUDIO_BOOKING, SHOP_REPAIR, SHOP_SETUP)
+SPECS = {spec.name: spec for spec in ALL_TABLES + SERVICE_TABLES}
 
 # ---------------------------------------------------------------- shop, normalized schema
 # Brand moves to its own table; stored derived values are dropped; category

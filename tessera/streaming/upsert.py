@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.sources.files import exists, names
+from tessera.sources.files import is_complete, mark_complete, names
 
 
 class UpsertTable:
@@ -37,15 +37,28 @@ class UpsertTable:
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """``foreachBatch`` callback: store this batch's changed rows."""
-        batch.write.mode("overwrite").parquet(f"{self.log_path}/batch_id={batch_id}")
+        self._write(batch, f"{self.log_path}/batch_id={batch_id}")
         if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
             self.compact(batch.sparkSession, batch.schema)
 
     @staticmethod
-    def _complete(spark: SparkSession, path: str) -> list[int]:
-        """The ids of the batch folders whose write was committed, ascending."""
-        ids = [int(n.split("=")[1]) for n in names(spark, path) if n.startswith("batch_id=")]
-        return [i for i in sorted(ids) if exists(spark, f"{path}/batch_id={i}/_SUCCESS")]
+    def _write(rows: DataFrame, path: str) -> None:
+        rows.write.mode("overwrite").parquet(path)
+        mark_complete(rows.sparkSession, path)
+
+    @staticmethod
+    def _batches(spark: SparkSession, path: str, after: int = -1) -> list[int]:
+        """The ids of the batch folders after a batch, ascending, complete or not."""
+        ids = (int(n.split("=")[1]) for n in names(spark, path) if n.startswith("batch_id="))
+        return sorted(i for i in ids if i > after)
+
+    def _snapshot(self, spark: SparkSession) -> int:
+        """The batch of the newest complete snapshot; -1 if there is none."""
+        newest_first = reversed(self._batches(spark, self.snapshot_path))
+        return next((i for i in newest_first if is_complete(spark, f"{self.snapshot_path}/batch_id={i}")), -1)
+
+    def _log(self, spark: SparkSession, after: int) -> list[int]:
+        return [i for i in self._batches(spark, self.log_path, after) if is_complete(spark, f"{self.log_path}/batch_id={i}")]
 
     def _newest_rows(self, rows: DataFrame, schema: T.StructType) -> DataFrame:
         values = [c for c in schema.fieldNames() if c not in self.keys]
@@ -56,11 +69,10 @@ class UpsertTable:
 
     def current(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
         """The newest row per key; one shuffle on the keys."""
-        snapshots = self._complete(spark, self.snapshot_path)[-1:]
-        since = snapshots[-1] if snapshots else -1
+        since = self._snapshot(spark)
         parts = [spark.read.option("basePath", folder).parquet(*[f"{folder}/batch_id={i}" for i in ids])
-                 for folder, ids in ((self.snapshot_path, snapshots),
-                                     (self.log_path, [i for i in self._complete(spark, self.log_path) if i > since]))
+                 for folder, ids in ((self.snapshot_path, [since] if since >= 0 else []),
+                                     (self.log_path, self._log(spark, since)))
                  if ids]
         if not parts:
             return spark.createDataFrame([], schema)
@@ -75,7 +87,6 @@ class UpsertTable:
         A snapshot that a stop left incomplete counts for nothing and is
         written again; a complete one stays as it is when its batch is replayed.
         """
-        log = self._complete(spark, self.log_path)
-        if log and log[-1] not in self._complete(spark, self.snapshot_path):
-            (self.current(spark, schema).write.mode("overwrite")
-             .parquet(f"{self.snapshot_path}/batch_id={log[-1]}"))
+        log = self._log(spark, self._snapshot(spark))
+        if log:
+            self._write(self.current(spark, schema), f"{self.snapshot_path}/batch_id={log[-1]}")

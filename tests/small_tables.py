@@ -6,7 +6,7 @@ import os
 from datetime import date, datetime
 from decimal import Decimal as D
 
-from tessera.schema import ALL_TABLES, SPECS
+from tessera.schema import SPECS
 
 SHOP = {
     "shop_customer": [(11, "Ada", "Moss", "ada@shop.example", None, "h"), (12, "Ben", "Noor", "ben@shop.example", None, "h"),
@@ -37,4 +37,4 @@ def write_tables(spark, folder: str, tables: dict[str, list]) -> str:
 
 
 def write_empty_tables(spark, folder: str) -> str:
-    return write_tables(spark, folder, {spec.name: [] for spec in ALL_TABLES})
+    return write_tables(spark, folder, {name: [] for name in SPECS})

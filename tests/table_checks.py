@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import duckdb
 
-from tessera.schema import ALL_TABLES
+from tessera.schema import SPECS
 
 
 def data_root() -> str:
@@ -21,7 +21,7 @@ def odd_dir():
 
 def duck_rows(sql: str, data_dir: str):
     con = duckdb.connect()
-    for spec in ALL_TABLES:
+    for spec in SPECS.values():
         path = os.path.join(data_dir, f"{spec.name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {spec.name} AS SELECT * FROM read_parquet('{path}')")

@@ -1,5 +1,6 @@
 from tessera.plans import reseed_jobs
 from tessera.session import new_run_dir
+from tessera.sources.releases import current_release
 
 from table_checks import assert_same_rows, duck_rows, odd_dir
 
@@ -14,6 +15,7 @@ def test_reseed_rewrites_references(spark):
     out = new_run_dir(spark, "reseed-test")
     pairs = reseed_jobs.ticketing_reseed(spark, folder, out)
     assert_same_rows(pairs.collect(), duck_rows(reseed_jobs.TICKETING_RESEED_SQL, folder))
+    out = current_release(spark, out)
     sql = """
     WITH tier AS (SELECT DISTINCT * FROM ticket_tier),
          p AS (SELECT DISTINCT * FROM ticket_purchase),

@@ -89,4 +89,4 @@ def test_a_stop_while_a_snapshot_is_written_loses_no_key(spark, tmp_path, left):
     assert sorted(rows(table.current(spark, frame))) == sorted([*whole, (3, 3)])
     table.write_batch(spark.createDataFrame([(4, 4)], schema), 4)
     assert sorted(rows(table.current(spark, frame))) == sorted([*whole, (3, 3), (4, 4)])
-    assert (tmp_path / "snapshot" / "batch_id=4" / "_SUCCESS").exists()
+    assert (tmp_path / "snapshot" / "batch_id=4" / "_COMPLETE").exists()
