@@ -16,6 +16,7 @@ import argparse
 import sys
 
 from tessera.plans import (
+    brand_jobs,
     change_jobs,
     customer_jobs,
     derived_jobs,
@@ -35,7 +36,7 @@ from tessera.streaming import sales
 
 def _jobs() -> dict:
     modules = (shop_reports, ticketing_reports, derived_jobs, integrity_jobs, change_jobs,
-               load_jobs, normalize_jobs, reseed_jobs, service_jobs, customer_jobs, shortage_jobs, sales)
+               load_jobs, normalize_jobs, reseed_jobs, service_jobs, customer_jobs, shortage_jobs, brand_jobs, sales)
     found = {}
     for module in modules:
         for name in dir(module):

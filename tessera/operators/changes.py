@@ -124,18 +124,21 @@ def complete_columns(df: DataFrame, spec: TableSpec, now: datetime | None = None
     return df.select(*cols)
 
 
-def append_rows(existing: DataFrame, batch: DataFrame, spec: TableSpec, arrival: list[Column],
-                now: datetime | None = None) -> DataFrame:
-    """Append rows given without ids: ids continue after the largest existing id.
+def number_batch(existing: DataFrame, batch: DataFrame, spec: TableSpec, arrival: list[Column],
+                 now: datetime | None = None) -> DataFrame:
+    """Full rows for a batch given without ids: ids continue after the largest existing id.
 
     New ids follow the batch's arrival order; omitted columns take their
     defaults with the single clock value ``now``.
     """
-    key = spec.key
-    start = existing.agg(F.coalesce(F.max(key), F.lit(0)) + 1).scalar()
-    numbered = assign_ids(batch, arrival, start=start, name=key)
-    return existing.select(*spec.column_names).unionByName(
-        complete_columns(numbered, spec, now))
+    start = existing.agg(F.coalesce(F.max(spec.key), F.lit(0)) + 1).scalar()
+    return complete_columns(assign_ids(batch, arrival, start=start, name=spec.key), spec, now)
+
+
+def append_rows(existing: DataFrame, batch: DataFrame, spec: TableSpec, arrival: list[Column],
+                now: datetime | None = None) -> DataFrame:
+    """The table with a batch appended that was given without ids; see ``number_batch``."""
+    return existing.select(*spec.column_names).unionByName(number_batch(existing, batch, spec, arrival, now))
 
 
 def dependants(table: str, specs) -> list[str]:

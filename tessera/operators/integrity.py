@@ -19,6 +19,8 @@ holds.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -101,14 +103,15 @@ def broken_rule_reasons(rules: list[RowRule]) -> Column:
 def row_violations(df: DataFrame, spec: TableSpec, kinds=ROW_KINDS) -> DataFrame:
     """One row per (row, broken rule): table_name, row_id, kind, column_name, rule, value.
 
-    The rule array is exploded and the kept rules (nulls) filtered out; both
-    steps stay inside whole-stage code generation.
+    Rows that keep all rules leave first; of the others the rule array is exploded and the
+    kept rules (nulls) filtered out.  All steps stay inside whole-stage code generation.
     """
     rules = row_rules(spec, kinds)
     if not rules:
         return df.sparkSession.createDataFrame(
             [], f"table_name string, row_id bigint, {VIOLATION_FIELDS}")
-    return (df.select(F.col(spec.key).alias("row_id"),
+    return (df.where(reduce(or_, (r.fails for r in rules)))
+            .select(F.col(spec.key).alias("row_id"),
                       F.explode(broken_rules(rules)).alias("v"))
             .where(F.col("v").isNotNull())
             .select(F.lit(spec.name).alias("table_name"), "row_id", "v.*"))
@@ -236,18 +239,41 @@ def validation_summary(db: dict[str, DataFrame], specs, parents=None) -> DataFra
     The four row-rule checks share one scan per table.  Each count equals the
     number of rows the corresponding check reports.
     """
-    rows = (_all_row_violations(db, specs, ROW_KINDS)
+    return _union([_row_counts(db, specs), _counts("primary_key", primary_key_violations(db, specs)),
+                   _counts("unique", unique_violations(db, specs)),
+                   _counts("foreign_key", foreign_key_violations(db, specs, parents))])
+
+
+def _row_counts(db: dict[str, DataFrame], specs) -> DataFrame:
+    return (_all_row_violations(db, specs, ROW_KINDS)
             .select("table_name", "row_id", "kind", "column_name", "rule",
                     F.when(F.col("kind") == ENUM, F.col("value")).alias("value"))
             .distinct()
             .groupBy("table_name", F.col("kind").alias("check"))
             .agg(F.count(F.lit(1)).alias("violations")))
-    frames = [rows]
-    for check, df in (("primary_key", primary_key_violations(db, specs)),
-                      ("unique", unique_violations(db, specs)),
-                      ("foreign_key", foreign_key_violations(db, specs, parents))):
-        frames.append(df.groupBy("table_name").agg(F.count(F.lit(1)).alias("violations"))
-                      .select("table_name", F.lit(check).alias("check"), "violations"))
+
+
+def _counts(check: str, violations: DataFrame) -> DataFrame:
+    return (violations.groupBy("table_name").agg(F.count(F.lit(1)).alias("violations"))
+            .select("table_name", F.lit(check).alias("check"), "violations"))
+
+
+def batch_violations(db: dict[str, DataFrame], specs, table: str, batch: DataFrame) -> DataFrame:
+    """What ``validation_summary`` would find if ``batch`` were appended to ``table``.
+
+    The tables of ``db`` keep all rules already, so only the batch's rows are checked: on their own, against the
+    rows of the table that carry the same keys or unique values, and against the parents they refer to.
+    """
+    spec = next(s for s in specs if s.name == table)
+
+    def touched(columns: list[str]) -> DataFrame:
+        values = batch.select(*columns).distinct()
+        return db[table].select(*columns).join(values, columns, "left_semi").unionByName(batch.select(*columns))
+
+    frames = [_row_counts({table: batch}, [spec]),
+              _counts("primary_key", key_violations(touched([spec.key]), spec)),
+              _counts("foreign_key", foreign_key_violations({**db, table: batch}, [spec], {s.name: s for s in specs}))]
+    frames += [_counts("unique", _union([unique_set_violations(touched(list(c)), table, c) for c in spec.unique]))] if spec.unique else []
     return _union(frames)
 
 

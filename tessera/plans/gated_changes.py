@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators import integrity, normalize
-from tessera.operators.changes import append_rows
+from tessera.operators.changes import number_batch
 from tessera.plans.normalize_jobs import brand_key_blockers
 from tessera.schema import SHOP_PRODUCT_V2, Reference, TableSpec
 from tessera.sources import write_and_reload
@@ -32,18 +32,19 @@ def append_if_valid(db: dict[str, DataFrame], specs: list[TableSpec], table: str
                     arrival: list[Column], out_dir: str, now: datetime | None = None) -> AppendOutcome:
     """Append ``batch`` to a table if all tables of ``specs`` are valid afterwards.
 
-    The batch comes without ids; see ``append_rows``.  The violations are written to
+    They are valid before; only the batch is checked, so the work grows with the batch and not with
+    the tables.  The batch comes without ids; see ``number_batch``.  The violations are written to
     ``out_dir/violations.parquet``, and the table with the batch to
     ``out_dir/<table>.parquet``, which a refused batch leaves unwritten.
     """
     spark = batch.sparkSession
     spec = next(s for s in specs if s.name == table)
-    appended = append_rows(db[table], batch, spec, arrival, now)
-    violations = write_and_reload(spark, integrity.validation_summary({**db, table: appended}, specs),
-                                  f"{out_dir}/violations.parquet")
+    numbered = number_batch(db[table], batch, spec, arrival, now)
+    violations = write_and_reload(spark, integrity.batch_violations(db, specs, table, numbered), f"{out_dir}/violations.parquet")
     if violations.count():
         return AppendOutcome(False, db[table], violations)
-    return AppendOutcome(True, write_and_reload(spark, appended, f"{out_dir}/{table}.parquet"), violations)
+    return AppendOutcome(True, write_and_reload(spark, db[table].select(*spec.column_names).unionByName(numbered),
+                                                f"{out_dir}/{table}.parquet"), violations)
 
 
 def append_in_stock(existing: dict[str, DataFrame], new: dict[str, DataFrame], product: DataFrame,

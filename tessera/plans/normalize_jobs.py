@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import integrity, normalize
+from tessera.operators.dependencies import minimal_dependencies
 from tessera.operators.normalize import Dependency
 from tessera.parallel import run_all
 from tessera.plans.integrity_jobs import validation_sql
@@ -195,10 +196,9 @@ WHERE o.total_amount IS DISTINCT FROM t.total_amount
 
 
 def rent_total_mismatches(rent: DataFrame, product: DataFrame) -> DataFrame:
-    recomputed = derived.rent_totals(rent, product).withColumnRenamed("total_rent_price",
-                                                                       "recomputed_total")
-    return (rent.select("rent_id", F.col("total_rent_price").alias("stored_total"))
-            .join(recomputed, "rent_id", "left")
+    recomputed = derived.rent_price(F.col("price"), F.col("percentage_from_price"), F.col("duration"))
+    return (rent.join(product.select("product_id", "price"), "product_id", "left")
+            .select("rent_id", F.col("total_rent_price").alias("stored_total"), recomputed.alias("recomputed_total"))
             .where(normalize.differs(F.col("stored_total"), F.col("recomputed_total"))))
 
 
@@ -357,3 +357,13 @@ UNION ALL SELECT 'shop_order_item', COUNT(*), 5 FROM shop_order_item
 UNION ALL SELECT 'shop_rent', COUNT(*), 9 FROM shop_rent
 UNION ALL SELECT 'shop_buy_in', COUNT(*), 7 FROM shop_buy_in
 """
+
+# ---------------------------------------------------------------- candidates for normalization
+
+
+def find_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All minimal functional dependencies within products, orders, rentals and buy-ins."""
+    db = Tables(spark, data_dir).as_dict(("shop_product", "shop_order", "shop_rent", "shop_buy_in"))
+    found = run_all({name: (lambda df=df: minimal_dependencies(df)) for name, df in db.items()})
+    return spark.createDataFrame([(name, ",".join(columns), column) for name, pairs in found.items() for columns, column in pairs],
+                                 "table_name string, determinant string, dependent string")

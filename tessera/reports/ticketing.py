@@ -42,14 +42,12 @@ def ticket_availability(tier: DataFrame, purchase: DataFrame, event_id: int = 1,
                         collation: str | None = None) -> DataFrame:
     """Allocation, tickets sold and tickets left per tier of one event.
 
-    Only purchases of that event's tiers are aggregated: the semi join lets
-    the optimizer filter the purchase scan by the event's tier ids.
+    Purchases are summed per tier before they meet the event's tiers, so one
+    row per tier and task is shuffled however many purchases a tier has.
     """
     tiers = (tier.where(F.col("event_id") == event_id)
              .select("ticket_type_id", "type_name", "allocated_quantity"))
-    sold = (purchase.join(tiers.select("ticket_type_id"), "ticket_type_id", "left_semi")
-            .groupBy("ticket_type_id")
-            .agg(F.sum("quantity").alias("sold")))
+    sold = purchase.groupBy("ticket_type_id").agg(F.sum("quantity").alias("sold"))
     tickets_sold = F.coalesce(F.col("sold"), F.lit(0)).cast("bigint")
     return (tiers.join(sold, "ticket_type_id", "left")
             .select("ticket_type_id", "type_name", "allocated_quantity",
@@ -119,24 +117,6 @@ def average_price_by_venue(venue: DataFrame, event: DataFrame, tier: DataFrame)
             .orderBy(F.desc_nulls_last("average_ticket_price"), F.asc("venue_id")))
 
 
-AVERAGE_PRICE_BY_VENUE_SQL = """
-WITH s AS (
-    SELECT v.venue_id, v.name AS venue_name,
-           CAST(SUM(t.price) * 100 AS HUGEINT) AS c, COUNT(t.price) AS n
-    FROM ticket_venue v
-    JOIN ticket_event e ON v.venue_id = e.venue_id
-    JOIN ticket_tier t ON e.event_id = t.event_id
-    GROUP BY v.venue_id, v.name
-)
-SELECT venue_id, venue_name,
-       CASE WHEN n > 0 THEN CAST(
-           CAST(sign(c) * ((2 * abs(c) + n) // (2 * n)) AS DECIMAL(36,0))
-           * CAST(0.01 AS DECIMAL(2,2)) AS DECIMAL(38,2)) END AS average_ticket_price
-FROM s
-ORDER BY average_ticket_price DESC NULLS LAST, venue_id
-"""
-
-
 def same_day_multi_event_customers(account: DataFrame, purchase: DataFrame, tier: DataFrame,
                                    event: DataFrame, more_than: int = 1,
                                    collation: str | None = None) -> DataFrame:

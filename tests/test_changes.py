@@ -2,6 +2,7 @@ import pytest
 
 from tessera.plans import change_jobs as jobs
 
+from small_tables import TICKETING, write_tables
 from table_checks import assert_same_rows, duck_rows, odd_dir
 
 CASES = {
@@ -42,3 +43,12 @@ def test_venue_delete_reports_its_outcome(spark, sf001):
     blocking = spark.read.parquet(f"{out}/blocking_events.parquet").count()
     assert row.blocking_events == blocking and row.refused == (blocking > 0)
     assert row.doomed_venues >= 1
+
+
+@pytest.mark.parametrize(("venues", "left"), [
+    ([(7, "Shed", "North", 9), (8, "Shed", "South", 9)], [1, 2]),  # no event is held at a Shed: both go
+    ([(7, "Barn", "North", 9)], [1, 2, 7]),  # event 1 is held at another Barn: none goes
+])
+def test_venues_go_unless_an_event_needs_one_of_them(spark, tmp_path, venues, left):
+    folder = write_tables(spark, str(tmp_path), {**TICKETING, "ticket_venue": TICKETING["ticket_venue"] + venues})
+    assert sorted(r.venue_id for r in jobs.delete_venue_by_name(spark, folder).collect()) == left

@@ -1,10 +1,12 @@
 """Changes that the data allows or refuses, on rows made up for the tests."""
 
 from datetime import datetime
+from decimal import Decimal as D
 
 from pyspark.sql import functions as F
 
 from small_tables import SHOP, TICKETING
+from tessera.operators.integrity import batch_violations, validation_summary
 from tessera.plans.gated_changes import append_if_valid, append_in_stock, describe, require_brand_key
 from tessera.schema import NORMALIZED_SPECS, SPECS, TICKETING_TABLES
 
@@ -48,3 +50,19 @@ def test_brand_key_becomes_required_once_nothing_is_in_the_way(spark, tmp_path):
         assert [r.reason for r in spark.read.parquet(str(tmp_path / label / "blockers.parquet")).collect()] == reasons
         column = describe(spec, NORMALIZED_SPECS)[2]
         assert column == (3, "brand_id", "bigint", not reasons, None if reasons else "brand.brand_id")
+
+
+def test_checking_a_batch_finds_what_checking_all_tables_finds(spark):
+    db = {name: frame(spark, rows, name) for name, rows in TICKETING.items()}
+    assert validation_summary(db, TICKETING_TABLES).count() == 0
+    day = datetime(2026, 1, 1).date()
+    # Made-up accounts: taken usernames and emails, a taken id, one id twice, missing and over-long values.
+    accounts = [(7, "u1", "A", "A", "new@tickets.example", None, "h", day), (8, "n", "B", "B", "u2@tickets.example", None, "h", day),
+                (3, "v", "C", "C", "v@tickets.example", None, "h", day), (9, "w", None, "D" * 101, "w@tickets.example", None, "h", None),
+                (10, "x", "E", "E", "x@tickets.example", None, "h", day), (10, "x", "F", "F", "y@tickets.example", None, "h", day)]
+    tiers = [(5, 99, "New", -1, 5), (6, 1, "Good", 1, None), (6, 98, "Bad", 1, 1)]
+    for name, rows in (("ticket_account", accounts), ("ticket_tier", [(*r[:3], D(r[3]), r[4]) for r in tiers]), ("ticket_venue", [])):
+        batch = frame(spark, rows, name)
+        got = batch_violations(db, TICKETING_TABLES, name, batch).collect()
+        want = validation_summary({**db, name: db[name].unionByName(batch)}, TICKETING_TABLES).collect()
+        assert {tuple(r) for r in got} == {tuple(r) for r in want} and bool(got) == bool(rows)
