@@ -1,8 +1,8 @@
 """Toxicity scores from a support vector machine on a subsequence string kernel.
 
 Two words are alike by the runs of four characters they share, gaps allowed: a
-shared run counts less the further it stretches.  So "id-iot" or "idxiot" stays
-close to "idiot".  The kernel is a power of this, which leaves little of chance likeness,
+shared run counts less the further it stretches.  So "idxiot" stays close to "idiot"; signs
+within a word, as in "i.d.i.o.t", don't count at all.  The kernel is a power of this, which leaves little of chance likeness,
 and two sentences are alike by the sum over their distinct words.  The
 machine is trained on sentences with Nystrom features, that is, on each
 sentence's likeness to some landmark words.  So a trained machine is the landmarks
@@ -16,8 +16,10 @@ sentence, put on a scale from 0 to 1 by a logistic fit to the training labels.
 
 from __future__ import annotations
 
+import pickle
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache, reduce
 from itertools import combinations, groupby
 from operator import itemgetter
 from typing import NamedTuple
@@ -27,21 +29,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.tables import read, text_or_empty
+from tessera.llm.tables import read, store, text_or_empty
+from tessera.llm.words import slices
 
 #: Labelled documents of each class to train on at most, and their longest text.
 TRAIN_DOCS, TRAIN_CHARS = 1500, 20_000
 #: Sentences of documents that aren't toxic to train on at most.
 TRAIN_SENTENCES = 12_000
-LANDMARKS = 80
+LANDMARKS = 112
 #: The weight of errors against that of large weights.
 COST = 200
 #: Characters that a run stretches over at most, and its weight for each.
 SPAN, DECAY = 8, 0.8
 #: The power that the likeness of two words is raised to.
-POWER = 2
+POWER = 3
 #: Likeness below this counts as none.
-LEAST_LIKENESS = 0.55
+LEAST_LIKENESS = 0.4
 #: Runs are told apart by so many bits of a hash.
 SLOT_BITS = 21
 #: A sentence without a stop is cut after so many words.
@@ -65,9 +68,12 @@ class Machine(NamedTuple):
     offset: float
 
 
+_SIGNS = {ord(c): None for c in "\"'.,;:!?()[]{}<>*#$%&@|/\\-_+=~`^"}
+
+
 def clean(word: bytes) -> str:
-    """A word in lower case, without signs around it, between marks of its start and end."""
-    return "^" + word.decode(errors="replace").lower().strip("\"'.,;:!?()[]{}<>*#$%&@|/\\-_+=~`") + "$"
+    """A word in lower case, without signs around or within it, between marks of its start and end."""
+    return "^" + word.decode(errors="replace").lower().translate(_SIGNS) + "$"
 
 
 def _runs(words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
@@ -310,19 +316,26 @@ def _marked(values: np.ndarray, doc: np.ndarray, least: float) -> np.ndarray:
     return (values > least) | (values >= highest[doc])
 
 
+@lru_cache(maxsize=1)
+def _scorer(machine: bytes) -> Scorer:
+    """The scorer of a worker process, which keeps what it knows of words from task to task."""
+    return Scorer(pickle.loads(machine))
+
+
 def score_texts(docs: DataFrame, machine: Machine) -> DataFrame:
     """Score each text of ``docs`` (doc_id, text): doc_id and score, 0 to 1, for each input row.
 
     Null and blank texts score 0.  Other columns are ignored.
     """
+    trained = pickle.dumps(machine)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = Scorer(machine)
+        scorer = _scorer(trained)
         for batch in batches:
-            texts = [t.as_buffer().to_pybytes().split() for t in batch["text"]]
-            scorer.learn(texts)
-            yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"],
-                                              "score": pa.array(map(scorer.score, texts), pa.float64())})
+            for part in slices(batch):
+                texts = [t.as_buffer().to_pybytes().split() for t in part["text"]]
+                scorer.learn(texts)
+                yield pa.RecordBatch.from_pydict({"doc_id": part["doc_id"], "score": pa.array(map(scorer.score, texts), pa.float64())})
 
     return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
             .mapInArrow(rows, "doc_id long, score double"))
@@ -336,13 +349,20 @@ def held_out():
 def train_on_labels(docs: DataFrame, labels: DataFrame) -> Machine:
     """Train on TRAIN_DOCS documents of each class at most, chosen by a hash of doc_id.
 
-    ``labels`` (doc_id, toxic) of held-out documents aren't read.
+    ``labels`` (doc_id, toxic) of held-out documents aren't read.  The documents are chosen among the labels, so
+    no texts but theirs leave the tasks that read them; empty and very long ones don't count.
     """
-    known = (labels.where(~held_out() & F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
-    texts = docs.select("doc_id", "text").where(F.length("text").between(1, TRAIN_CHARS)).join(known, "doc_id")
-    chosen = [r for y in (0, 1) for r in texts.where(F.col("toxic") == y).orderBy(F.xxhash64("doc_id")).limit(TRAIN_DOCS)
-              .select("text", "toxic").toLocalIterator()]
-    return train([r.text for r in chosen], [r.toxic == 1 for r in chosen])
+    known = labels.where(~held_out() & F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    sizes = dict(map(tuple, known.groupBy("toxic").count().collect()))
+    # A share by hash, about twice as many as needed, so that few ids are put in order.
+    drawn = [known.where((F.col("toxic") == y) & (F.pmod(F.xxhash64("doc_id"), F.lit(sizes[y])) < 2 * TRAIN_DOCS))
+             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAIN_DOCS) for y in sizes]
+    if not drawn:
+        return train([], [])
+    chosen = F.broadcast(store(reduce(DataFrame.unionByName, drawn), "training-ids"))
+    texts = (docs.select("doc_id", "text").where(F.length("text").between(1, TRAIN_CHARS)).join(chosen, "doc_id")
+             .groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).orderBy("toxic", F.xxhash64("doc_id")).collect())
+    return train([r.text for r in texts], [r.toxic == 1 for r in texts])
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,7 +44,8 @@ def test_held_out_accuracy(machine):
     assert (found == toxic).mean() >= 0.97
 
 
-@pytest.mark.parametrize("write", [lambda w: w[:3] + "-" + w[3:], lambda w: w[:4] + "x" + w[4:], str.upper, lambda w: f"*{w}*"])
+@pytest.mark.parametrize("write", [lambda w: w[:3] + "-" + w[3:], lambda w: w[:4] + "x" + w[4:], str.upper, lambda w: f"*{w}*",
+                                   ".".join, lambda w: w[:2] + "_-" + w[2:5] + "~" + w[5:]])
 def test_disguised_insults(machine, write):
     rng = random.Random(3)
     clean, disguised = (scores(machine, [text(rng, y, write) for _ in range(60)]) for y in (False, True))
