@@ -20,31 +20,51 @@ from tessera.llm.tables import read, text_or_empty
 #: Phrases that must stand word for word, and their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-#: Notices as their licenses ask to write them, by SPDX name.
+#: Sentences that licenses ask to keep, by SPDX name.  They still count with some words changed.
 NOTICES = {
     "Apache-2.0": "licensed under the apache license version 2 0",
     "BSD-2-Clause": "redistribution and use in source and binary forms with or without modification are permitted "
                     "provided that the following conditions are met",
-    "CC-BY-4.0": "licensed under a creative commons attribution 4 0 international license",
-    "CC-BY-NC-4.0": "licensed under cc by nc 4 0",
-    "CC-BY-SA-4.0": "licensed under a creative commons attribution sharealike 4 0 international license",
-    "GPL-3.0": "licensed under the gnu general public license version 3",
+    "BSD-3-Clause": "neither the name of the copyright holder nor the names of its contributors may be used to endorse "
+                    "or promote products derived from this software without specific prior written permission",
+    "ISC": "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted",
     "MIT": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
            "documentation files",
-    "MPL-2.0": "this source code form is subject to the terms of the mozilla public license v 2 0",
-}
-#: Short forms by which licenses are usually named.  They must stand word for word.
-NAMES = {
-    "mit license": "MIT", "mit licence": "MIT", "license identifier mit": "MIT",
-    "apache license 2 0": "Apache-2.0", "apache license version 2 0": "Apache-2.0", "apache 2 0 license": "Apache-2.0",
-    "license identifier apache 2 0": "Apache-2.0",
-    "bsd 2 clause": "BSD-2-Clause", "2 clause bsd": "BSD-2-Clause", "simplified bsd license": "BSD-2-Clause",
-    "cc by 4 0": "CC-BY-4.0", "creative commons attribution 4 0": "CC-BY-4.0",
-    "cc by nc 4 0": "CC-BY-NC-4.0", "creative commons attribution noncommercial 4 0": "CC-BY-NC-4.0",
-    "cc by sa 4 0": "CC-BY-SA-4.0", "creative commons attribution sharealike 4 0": "CC-BY-SA-4.0",
-    "gnu general public license version 3": "GPL-3.0", "gnu gpl version 3": "GPL-3.0", "gpl 3 0": "GPL-3.0",
-    "mozilla public license 2 0": "MPL-2.0", "mozilla public license version 2 0": "MPL-2.0", "mpl 2 0": "MPL-2.0",
 }
+#: Licenses whose whole text holds the notice of another one.
+HOLDS = {"BSD-3-Clause": "BSD-2-Clause"}
+
+
+def _names() -> dict[str, str]:
+    """The names of licenses in words.  One word tells many of them apart, so they must stand word for word."""
+    names = {
+        "mit license": "MIT", "mit licence": "MIT", "license identifier mit": "MIT", "isc license": "ISC",
+        "simplified bsd license": "BSD-2-Clause", "new bsd license": "BSD-3-Clause", "modified bsd license": "BSD-3-Clause",
+        "cc0 1 0": "CC0-1.0", "boost software license": "BSL-1.0", "eclipse public license 2 0": "EPL-2.0",
+    }
+    for n in "23":
+        names |= {f"bsd {n} clause": f"BSD-{n}-Clause", f"{n} clause bsd": f"BSD-{n}-Clause"}
+    for version in ("2 0", "1 1"):
+        for short, long in (("Apache", "apache license"), ("MPL", "mozilla public license")):
+            forms = (f"{long} {{}}", f"{long} version {{}}", f"{long} v {{}}", f"{short.lower()} {{}}")
+            names |= {form.format(version): f"{short}-{version.replace(' ', '.')}" for form in forms}
+    for short, long, versions in (("GPL", "gnu general public license", "23"), ("LGPL", "gnu lesser general public license", "3"),
+                                  ("AGPL", "gnu affero general public license", "3")):
+        for n in versions:
+            forms = (f"{long} version {n}", f"{long} v{n}", f"{long} {n} 0", f"gnu {short.lower()} version {n}", f"{short.lower()} {n} 0")
+            names |= dict.fromkeys(forms, f"{short}-{n}.0")
+    parts = {"nc": ("noncommercial", "non commercial"), "sa": ("sharealike", "share alike"), "nd": ("noderivatives", "noderivs")}
+    for extra in ((), ("nc",), ("sa",), ("nd",), ("nc", "sa"), ("nc", "nd")):
+        for version in ("2 0", "2 5", "3 0", "4 0"):
+            label = "-".join(["CC", "BY", *map(str.upper, extra), version.replace(" ", ".")])
+            names[" ".join(["cc by", *extra, version])] = label
+            for way in (0, 1):
+                names[" ".join(["creative commons attribution", *(parts[x][way] for x in extra), version])] = label
+    return names
+
+
+#: Names by which licenses are usually given.
+NAMES = _names()
 LEAST_SHARE = 0.75
 #: Diagonals of one notice at most so far apart are merged.
 SHIFT = 3
@@ -127,7 +147,10 @@ def find_licenses(docs: DataFrame, phrases: dict[str, str] | None = None, notice
     found = F.col("share") >= F.when(notice, LEAST_SHARE).otherwise(1.0)
 
     def labels(which):
-        return F.array_join(F.array_sort(F.collect_set(F.when(which, F.col("label")))), ",")
+        found = F.collect_set(F.when(which, F.col("label")))
+        for whole, part in HOLDS.items():
+            found = F.when(F.array_contains(found, whole), F.array_remove(found, part)).otherwise(found)
+        return F.array_join(F.array_sort(found), ",")
 
     return (places.withColumn("copies", copies).withColumn("share", share).groupBy("doc_id", "mark")
             .agg(F.max("n_words").cast("long").alias("n_words"), F.count(F.when(base, 1)).alias("n_base"),

@@ -1,8 +1,8 @@
 """Personal data in documents, and the terms that give it away.
 
 Addresses and numbers are found by their form.  Each is a protected entity.  A
-term that stands beside an entity in several different texts, and seldom
-elsewhere, tells a reader about the entity even where it was taken out.  How much
+term that several different texts hold together with an entity, and few others
+hold, tells a reader about the entity even where it was taken out.  How much
 it tells is estimated over the whole corpus: the information that a text names
 the entity is -log p(entity), and with the term at hand -log p(entity | term) of
 it is left.  The disclosure of a term is the share that it gives away.  From one
@@ -37,9 +37,11 @@ _WITHIN = {"phone": r"\+[0-9]{1,3}[\x20.-]?(?:\([0-9]{1,4}\)[\x20.-]?)?[0-9]{2,4
 #: Digits in each group of a card number, as cards have them.  Ungrouped ones have 13 to 19.
 _CARD_GROUPS = [(4, 4, 4, 4), (4, 4, 4, 4, 3), (4, 6, 5), (4, 6, 4), (4, 3, 3, 3), (6, 13)]
 
-#: Words looked at on each side of an entity, and the characters they are taken from.
-CONTEXT_WORDS, CONTEXT_CHARS = 3, 60
-#: Different contexts in which a term must stand beside an entity.
+#: Characters on each side of an entity that tell texts from edited copies of each other.
+CONTEXT_CHARS = 60
+#: Words before and after a term that do the same.
+TERM_CONTEXT = 8
+#: Different contexts in which an entity must stand, and a term in texts that name it.
 LEAST_CONTEXTS = 3
 GENERALISE_FROM, REMOVE_FROM = 0.6, 0.9
 _BETWEEN = r"[^\p{L}\p{N}]+"
@@ -163,56 +165,79 @@ def _entities() -> Column:
     return F.concat(*(_named(k, k) for k in PATTERNS))
 
 
+def _words(text: str | Column) -> Column:
+    return F.array_remove(F.split(F.lower(text), _BETWEEN), "")
+
+
 def disclosing_terms(found: DataFrame) -> DataFrame:
     """The terms of a corpus that give entities away: term, disclosure.
 
-    ``found`` has text, and entities as ``_entities`` gives them.  Texts and
-    contexts count once however often they are copied.
+    ``found`` has text, and entities as ``_entities`` gives them.  A term counts wherever it
+    stands in a text that names the entity.  Texts count once however often they are copied, and edited
+    copies don't make a term known: what stands before it and what comes after must both differ from text to text.
     """
-    named = (found.where(F.size("entities") > 0).select("text", F.xxhash64("text").alias("mark"), F.explode("entities").alias("e"))
-             .select("mark", F.concat("e.kind", F.lit(":"), "e.value").alias("entity"),
-                     F.substring("text", F.greatest(F.col("e.start") - CONTEXT_CHARS, F.lit(0)) + 1,
-                                 F.least(F.col("e.start"), F.lit(CONTEXT_CHARS))).alias("left"),
-                     F.substring("text", F.col("e.end") + 1, F.lit(CONTEXT_CHARS)).alias("right")))
-    words = [F.array_remove(F.split(F.lower(c), _BETWEEN), "") for c in ("left", "right")]
-    beside = F.array_distinct(F.concat(F.slice(F.reverse(words[0]), 1, CONTEXT_WORDS), F.slice(words[1], 1, CONTEXT_WORDS)))
-    context = store(named.select("mark", "entity", F.xxhash64("left", "right").alias("context"), F.explode(beside).alias("term"))
-                    .where(F.length("term") > 2), "contexts")
-    together = store(context.groupBy("entity", "term").agg(F.countDistinct("context").alias("contexts"), F.countDistinct("mark").alias("both"))
+    found = found.withColumn("mark", F.xxhash64("text"))
+    named = store(found.where(F.size("entities") > 0).select("mark", "text", F.explode("entities").alias("e"))
+                  .select("mark", F.concat("e.kind", F.lit(":"), "e.value").alias("entity"), F.xxhash64(
+                      F.substring("text", F.greatest(F.col("e.start") - CONTEXT_CHARS, F.lit(0)) + 1, F.least(F.col("e.start"), F.lit(CONTEXT_CHARS))),
+                      F.substring("text", F.col("e.end") + 1, F.lit(CONTEXT_CHARS))).alias("context")).distinct(), "named")
+    naming = store(named.groupBy("entity").agg(F.countDistinct("context").alias("contexts"), F.countDistinct("mark").alias("naming"))
+                   .where(F.col("contexts") >= LEAST_CONTEXTS).select("entity", "naming"), "naming")
+    entities = store(named.join(small(naming), "entity").groupBy("mark").agg(F.collect_set("entity").alias("known")), "known")
+    # The words of an entity itself give away nothing more.
+    around = reduce(lambda text, pattern: F.regexp_replace(text, pattern, " "), PATTERNS.values(), F.col("text"))
+    words = found.join(small(entities), "mark").select("mark", "known", _words(around).alias("w")).where(F.size("w") > 0)
+    terms = F.transform("w", lambda word, i: F.struct(
+        word.alias("term"), F.xxhash64(F.slice("w", F.greatest(i - TERM_CONTEXT, F.lit(0)) + 1, F.least(i, F.lit(TERM_CONTEXT)))).alias("before"),
+        F.xxhash64(F.slice("w", i + 2, F.lit(TERM_CONTEXT))).alias("after")))
+    # One row for each text and term, also where texts are copied.
+    once = (words.select("mark", "known", F.inline(terms)).where(F.length("term") > 2)
+            .groupBy("mark", "known", "term").agg(F.min("before").alias("before"), F.min("after").alias("after")))
+    together = store(once.select(F.explode("known").alias("entity"), "term", "before", "after")
+                     .groupBy("entity", "term").agg(F.least(F.countDistinct("before"), F.countDistinct("after")).alias("contexts"), F.count(F.lit(1)).alias("both"))
                      .where(F.col("contexts") >= LEAST_CONTEXTS), "together")
-    terms = store(together.select("term").distinct(), "candidates")
-    holding = _holding(found, terms).groupBy("term").agg(F.countDistinct("mark").alias("holding"))
-    naming = context.groupBy("entity").agg(F.countDistinct("mark").alias("naming"))
-    texts = found.agg(F.approx_count_distinct(F.xxhash64("text")).alias("texts"))
+    texts = found.agg(F.approx_count_distinct("mark").alias("texts"))
     left = F.log(F.col("holding") / F.col("both")) / F.log(F.greatest(F.col("texts") / F.col("naming"), F.lit(1.000001)))
-    return (together.join(holding, "term").join(naming, "entity").join(F.broadcast(texts))
+    return (together.join(_text_counts(found), "term").join(naming, "entity").join(F.broadcast(texts))
             .groupBy("term").agg(F.max(F.lit(1.0) - left).alias("disclosure")).where(F.col("disclosure") >= GENERALISE_FROM))
 
 
+def _text_counts(found: DataFrame) -> DataFrame:
+    """term and holding, the number of different texts with the term; ``found`` has text and its mark.
+
+    Each of n copies counts for 1/n.  Terms are counted where the texts are read.
+    """
+    copies = store(found.groupBy("mark").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1"), "copies")
+    terms = found.join(small(copies), "mark", "left").select(
+        F.explode(F.array_distinct(_words("text"))).alias("term"), (F.lit(1.0) / F.coalesce("copies", F.lit(1))).alias("share"))
+    return terms.groupBy("term").agg(F.greatest(F.round(F.sum("share")), F.lit(1)).alias("holding"))
+
+
 def _holding(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """mark (a hash of the text) and term of every text that holds a term."""
-    words = docs.select(F.xxhash64("text").alias("mark"), F.explode(F.split(F.lower("text"), _BETWEEN)).alias("term"))
+    """mark (a hash of the text), term and disclosure for every text that holds one of the terms."""
+    words = docs.select(F.xxhash64("text").alias("mark"), F.explode(F.array_distinct(_words("text"))).alias("term"))
     return words.join(small(terms), "term").distinct()
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """Find entities and disclosing terms in ``docs``, which has ``text``.
 
-    Adds to its columns (null text becomes empty) email, ip, card and phone as find_entities gives them, and
+    Adds to its columns (null text becomes empty; columns of the names to add are replaced) email, ip, card and phone as find_entities gives them, and
     terms and removed, arrays of (start, end, value) of the terms to generalise and to remove.
     """
-    docs = docs.withColumn("text", text_or_empty())
+    added = {*PATTERNS, "terms", "removed", "text"}
+    kept = [c for c in docs.columns if c.lower() not in added]
+    docs = docs.select(F.struct(F.lit(0).alias("_"), *kept).alias("_row"), text_or_empty().alias("text"))
     entities = find_entities(docs.select("text")).select("text", _entities().alias("entities"))
     terms = store(disclosing_terms(entities), "terms")
-    held = _holding(docs, terms.select("term")).join(small(terms), "term")
-    marked = store(held.groupBy("mark").agg(*(F.array_join(F.sort_array(F.collect_set(F.when(which, F.col("term")))), "|").alias(name)
-                                              for name, which in (("_some", F.col("disclosure") < REMOVE_FROM),
-                                                                  ("_most", F.col("disclosure") >= REMOVE_FROM)))), "marked")
-    docs = (docs.withColumn("_mark", F.xxhash64("text")).join(small(marked.withColumnRenamed("mark", "_mark")), "_mark", "left").drop("_mark"))
+    marked = store(_holding(docs, terms).groupBy("mark").agg(*(
+        F.array_join(F.sort_array(F.collect_set(F.when(which, F.col("term")))), "|").alias(name)
+        for name, which in (("_some", F.col("disclosure") < REMOVE_FROM), ("_most", F.col("disclosure") >= REMOVE_FROM)))), "marked")
+    docs = docs.withColumn("mark", F.xxhash64("text")).join(small(marked), "mark", "left")
     for name, those in (("terms", "_some"), ("removed", "_most")):
         pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.coalesce(those, F.lit("")), F.lit(r")(?![\p{L}\p{N}])"))
         docs = _matches(docs, name, pattern, F.coalesce(F.length(those) > 0, F.lit(False)))
-    return find_entities(docs.drop("_some", "_most"))
+    return find_entities(docs).select(*(F.col("_row")[c].alias(c) for c in kept), "text", *PATTERNS, "terms", "removed")
 
 
 def sanitise(docs: DataFrame) -> DataFrame:
@@ -223,7 +248,7 @@ def sanitise(docs: DataFrame) -> DataFrame:
     A text without findings stays as it is, null included.
     """
     columns = docs.columns
-    found = find_personal_data(docs.withColumn("_null", F.col("text").isNull()))
+    found = find_personal_data(docs.select(F.struct(*columns).alias("row"), "text"))
     spans = F.concat(_entities(), _named("terms", "term", False), _named("removed", "", False))
     by_start = F.array_sort(F.transform(spans, lambda s: F.struct(s.start.alias("start"), s.end.alias("end"), s.kind.alias("kind"))))
     # Overlapping spans give way as one: a span writes nothing of what an earlier one covered.
@@ -234,12 +259,10 @@ def sanitise(docs: DataFrame) -> DataFrame:
             done.out, F.substring("text", done.at + 1, F.greatest(s.start - done.at, F.lit(0))),
             F.when((s.kind == "") | (s.start < done.at), "").otherwise(F.concat(F.lit("["), s.kind, F.lit("]"))))).alias("out")))
     found = found.withColumn("_done", F.when(F.size("_spans") > 0, kept))
-    text = F.when(F.col("_null"), None).when(F.col("_done").isNull(), F.col("text")).otherwise(
-        F.concat("_done.out", F.substring("text", F.col("_done.at") + 1, F.length("text"))))
-    found = found.withColumn("_text", text)
-    if "n_chars" in columns:
-        found = found.withColumn("n_chars", F.when(F.col("_done").isNull(), F.col("n_chars")).otherwise(F.length("_text").cast("long")))
-    return found.withColumn("text", F.col("_text")).select(*columns)
+    changed = F.col("_done").isNotNull()
+    text = F.concat("_done.out", F.substring("text", F.col("_done.at") + 1, F.length("text")))
+    new = {"text": text, "n_chars": F.length(text).cast("long")}
+    return found.select(*(F.when(changed, new[c]).otherwise(F.col("row")[c]).alias(c) if c in new else F.col("row")[c].alias(c) for c in columns))
 
 
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

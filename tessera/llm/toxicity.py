@@ -52,6 +52,8 @@ SENTENCE_WORDS = 32
 ROUNDS = 5
 #: The least weight of a word that counts.
 LEAST_WEIGHT = 0.05
+#: The least weight of a landmark that a trained machine keeps.
+LEAST_LANDMARK = 0.1
 #: Words whose weights are kept between texts.
 KNOWN_WORDS = 1 << 19
 
@@ -121,6 +123,10 @@ class Kernel:
         for mine, at, weight in runs:
             np.add.at(self.table, (self.row[at], mine), weight)
         self.table /= np.sqrt((self.table ** 2).sum(axis=0))
+        # The table once for each weight of a run, by how far it stretches.
+        weights = [DECAY ** n for n in range(SPAN - 3)]
+        self.weighed = np.concatenate([self.table * np.float32(w) for w in weights])
+        self.first = {w: n * len(self.table) for n, w in enumerate(weights)}
         self.most = np.zeros(1 << SLOT_BITS, np.float32)
         self.most[slots] = self.table[1:].max(axis=1)
 
@@ -138,13 +144,17 @@ class Kernel:
     def _likeness(self, words: list[str]) -> np.ndarray:
         out = np.zeros((len(words), self.table.shape[1]), np.float32)
         for i in range(0, len(words), 2048):
-            part = words[i:i + 2048]
-            for mine, at, weight in _runs(part):
+            hits = []
+            for mine, at, weight in _runs(words[i:i + 2048]):
                 rows = self.row[at]
                 hit = np.flatnonzero(rows)
-                if len(hit):
-                    own, first = np.unique(mine[hit], return_index=True)
-                    out[i + own] += np.add.reduceat(self.table[rows[hit]], first, axis=0) * np.float32(weight)
+                hits.append((mine[hit].astype(np.uint16), rows[hit] + self.first[weight]))
+            mine, rows = (np.concatenate(part) for part in zip(*hits, strict=True))
+            if len(mine):
+                order = np.argsort(mine, kind="stable")
+                mine = mine[order]
+                starts = np.flatnonzero(np.diff(mine, prepend=mine[0] + 1))
+                out[i + mine[starts].astype(np.int64)] = np.add.reduceat(self.weighed[rows[order]], starts, axis=0)
         out = np.minimum(out / _norms(words)[:, None].astype(np.float32), 1)
         return np.where(out < LEAST_LIKENESS, 0, out ** POWER)
 
@@ -236,7 +246,8 @@ class Scorer:
         for i in range(0, len(new), 1 << 15):
             part = new[i:i + (1 << 15)]
             plain = [clean(w) for w in part]
-            weights = self.kernel(plain) @ self.machine.weights
+            distinct = {w: n for n, w in enumerate(dict.fromkeys(plain))}  # many differ in signs and capitals only
+            weights = (self.kernel(list(distinct)) @ self.machine.weights)[[distinct[w] for w in plain]]
             self.number.update(zip(part, range(len(self.number), len(self.number) + len(part)), strict=True))
             self.weights = np.append(self.weights, np.where(np.abs(weights) < LEAST_WEIGHT, 0, weights))
             self.stops = np.append(self.stops, [w.endswith(_STOPS) for w in part])
@@ -302,7 +313,11 @@ def train(texts: list[str], toxic: list[bool]) -> Machine:
     for _ in range(ROUNDS):
         w = _solve(x, y, w)
         y = labels[doc] & _marked(x @ w, doc, 0)
-    machine = Machine(landmarks, root @ w[:-1], float(w[-1]), 1.0, 0.0)
+    weights = root @ w[:-1]
+    telling = np.abs(weights) >= LEAST_LANDMARK  # the others cost time and change next to nothing
+    if telling.any():
+        landmarks, weights = [mark for mark, t in zip(landmarks, telling, strict=True) if t], weights[telling]
+    machine = Machine(landmarks, weights, float(w[-1]), 1.0, 0.0)
     scorer = Scorer(machine)
     scorer.learn([d for d, _ in scaled])
     slope, offset = _logistic(np.array([scorer.worst(d) for d, _ in scaled]), np.array([y for _, y in scaled]))

@@ -48,7 +48,21 @@ def test_pairs_of_a_notice_count_once_and_in_order(spark):
 
 def test_short_names_of_licenses(spark):
     texts = {"Released under the MIT License.": "MIT", "SPDX-License-Identifier: Apache-2.0": "Apache-2.0", "(CC BY-SA 4.0)": "CC-BY-SA-4.0,cc-by",
-             "MIT License or GPL-3.0": "GPL-3.0,MIT", "a license from MIT": "", "Mozilla Public License 1.1": "", "version 3.0 of 2.0": ""}
+             "MIT License or GPL-3.0": "GPL-3.0,MIT", "a license from MIT": "", "Mozilla Public License 1.1": "MPL-1.1", "version 3.0 of 2.0": ""}
     rows = {r.doc_id: r for r in find_licenses(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()}
     assert [rows[i].labels for i in range(len(texts))] == list(texts.values())
     assert rows[0].score == 1 and rows[0].base_labels == "" and rows[6].score < 0.4
+
+
+def test_each_notice_has_its_own_label(spark):
+    work, program = "This work is licensed under a Creative Commons {} International License.", "under the terms of the GNU {} as published by"
+    texts = {
+        program.format("General Public License, version 2,"): "GPL-2.0,gpl", program.format("General Public License version 3"): "GPL-3.0,gpl",
+        program.format("Lesser General Public License version 3"): "LGPL-3.0,gpl", program.format("Affero General Public License v3"): "AGPL-3.0,gpl",
+        work.format("Attribution 4.0"): "CC-BY-4.0", work.format("Attribution 3.0"): "CC-BY-3.0", work.format("Attribution-NonCommercial 4.0"): "CC-BY-NC-4.0",
+        work.format("Attribution-ShareAlike 4.0"): "CC-BY-SA-4.0", work.format("Attribution-NonCommercial-NoDerivatives 4.0"): "CC-BY-NC-ND-4.0",
+        "BSD 3-Clause License": "BSD-3-Clause", f"{NOTICES['BSD-2-Clause']}: one. {NOTICES['BSD-3-Clause']}.": "BSD-3-Clause",
+        "Licensed under the Apache License, Version 1.1": "Apache-1.1", "CC0 1.0 Universal": "CC0-1.0", "Mozilla Public License, v. 2.0.": "MPL-2.0",
+    }
+    rows = {r.doc_id: r for r in find_licenses(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()}
+    assert [rows[i].labels for i in range(len(texts))] == list(texts.values())

@@ -62,6 +62,31 @@ def test_terms_that_give_an_entity_away(spark, corpus):
     assert "the" not in rows[0]
 
 
+def test_terms_far_from_the_entity(spark):
+    rng = random.Random(2)
+
+    def words(n):
+        return " ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(n))
+
+    # Made-up names: Quorvane leads to one address from anywhere in a text; Blimthorpe is in edited copies of one text only.
+    texts = [f"{words(9)} Quorvane {words(rng.randrange(5, 50))} write to lead@example.org {words(9)}" for _ in range(5)]
+    copied = words(30)
+    texts += [f"Blimthorpe {copied} {words(9)} desk@example.org {words(9)}" for _ in range(5)]
+    texts += [*texts[:1] * 20, *(f"write to {words(12)}" for _ in range(300))]
+    found = find_personal_data(spark.createDataFrame(list(enumerate(texts)), "i int, text string").repartition(4)).collect()
+    terms = {r.i: {s.value for s in (*r.terms, *r.removed)} for r in found}
+    assert all(terms[i] == {"Quorvane"} for i in (*range(5), *range(10, 30))) and not any(terms[i] for i in (*range(5, 10), *range(30, 330)))
+
+
+def test_columns_with_clashing_names(spark):
+    names = ["cut", "blocks", "Email", "terms", "mark", "row", "_row", "value", "spans", "known"]
+    frame = spark.createDataFrame([(1, "write to a.b@c.de", *names)], ["i", "text", *names])
+    assert [tuple(r) for r in sanitise(frame).collect()] == [(1, "write to [email]", *names)]
+    assert sanitise(frame).columns == frame.columns and sanitise(frame.limit(0)).count() == 0
+    found = find_personal_data(frame).first()
+    assert found.cut == "cut" and found.email[0].value == "a.b@c.de" and found.terms == []
+
+
 def test_sanitised_texts(spark, corpus):
     extra = [None, "", "+1 (578) 555-6437 4111111111111111 end", "card 4111 1111 1111 1111, ip 10.0.0.1."]
     rows = [(i, t, 5, "k") for i, t in enumerate(corpus + extra)]
