@@ -30,23 +30,24 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     Trained on the labels of the folder's documents, those held out excepted.
     """
     machine = toxicity.train_on_labels(docs, read(spark, sf_dir, "labels"))
-    toxic = toxicity.score_texts(docs, machine).where(F.col("score") >= TOXIC_FROM)
-    return _without(docs, toxic)
+    rows = _rows(docs)
+    return _without(rows, toxicity.score_texts(_by_row(rows), machine).where(F.col("score") >= TOXIC_FROM))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group; of rows that repeat its doc_id, one."""
-    groups = near_duplicates.near_duplicates(docs)
-    later = groups.where("component_id <> doc_id")
-    kept = _without(docs, later)
-    repeated = store(groups.where("component_id = doc_id").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
-    once = kept.join(small(repeated), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(small(repeated), "doc_id", "left_anti").unionByName(once.select(kept.columns)).select(docs.columns)
+    """The first document of each group, and one of rows with the same doc_id and text."""
+    rows = _rows(docs)
+    groups = near_duplicates.near_duplicates(_by_row(rows))
+    kept = _without(rows.withColumn("_own", F.col("_row")), groups.where("component_id <> doc_id"))
+    copied = store(groups.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("_own")), "copied")
+    once = kept.join(small(copied), "_own", "left_semi").dropDuplicates(["_own"])
+    return kept.join(small(copied), "_own", "left_anti").unionByName(once).select(docs.columns)
 
 
 def remove_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that hold no item of the benchmark."""
-    return _without(docs, decontamination.find_items(docs, read(spark, sf_dir, "benchmark")))
+    rows = _rows(docs)
+    return _without(rows, decontamination.find_items(_by_row(rows), read(spark, sf_dir, "benchmark")))
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,10 +60,25 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return piece_codec.encode(docs, piece_codec.load_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")))
 
 
-def _without(docs: DataFrame, gone: DataFrame) -> DataFrame:
-    """The documents whose doc_id isn't among those of ``gone``; those without doc_id stay."""
-    gone = store(gone.where("doc_id IS NOT NULL").select("doc_id").distinct(), "gone")
-    return docs.join(small(gone), "doc_id", "left_anti").select(docs.columns)
+def _rows(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_row``, which tells documents apart.
+
+    That is the doc_id, or a hash of doc_id and text (below 0) where the doc_id is missing or repeated: then each text
+    is judged on its own.
+    """
+    repeated = store(docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id", F.lit(True).alias("_again")), "repeated")
+    own = F.when(F.col("_again").isNotNull() | F.col("doc_id").isNull(), F.xxhash64("doc_id", "text").bitwiseOR(F.lit(-2**63))).otherwise(F.col("doc_id"))
+    return docs.join(small(repeated), "doc_id", "left").select(*docs.columns, own.alias("_row"))
+
+
+def _by_row(rows: DataFrame) -> DataFrame:
+    return rows.select(F.col("_row").alias("doc_id"), "text")
+
+
+def _without(rows: DataFrame, gone: DataFrame) -> DataFrame:
+    """The rows that aren't among the documents of ``gone``."""
+    gone = store(gone.select(F.col("doc_id").alias("_row")).distinct(), "gone")
+    return rows.join(small(gone), "_row", "left_anti").drop("_row")
 
 
 STAGES = [
