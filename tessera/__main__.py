@@ -23,6 +23,7 @@ from tessera.plans import (
     integrity_jobs,
     load_jobs,
     normalize_jobs,
+    rebuild_jobs,
     reseed_jobs,
     service_jobs,
     shop_reports,
@@ -36,7 +37,8 @@ from tessera.streaming import sales
 
 def _jobs() -> dict:
     modules = (shop_reports, ticketing_reports, derived_jobs, integrity_jobs, change_jobs,
-               load_jobs, normalize_jobs, reseed_jobs, service_jobs, customer_jobs, shortage_jobs, brand_jobs, sales)
+               load_jobs, normalize_jobs, reseed_jobs, service_jobs, customer_jobs, shortage_jobs, brand_jobs,
+               rebuild_jobs, sales)
     found = {}
     for module in modules:
         for name in dir(module):

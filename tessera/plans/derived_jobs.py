@@ -33,9 +33,8 @@ def sold_buy_ins(spark: SparkSession, data_dir: str) -> DataFrame:
 VIEW_NAMES = ("order_totals", "rent_totals", "buy_in_profit")
 
 
-def register_views(spark: SparkSession, data_dir: str) -> None:
+def register_views(db: dict[str, DataFrame]) -> None:
     """Create or replace the three derived-value views for use from SQL."""
-    db = Tables(spark, data_dir)
     views = {
         "order_totals": derived.order_totals(db["shop_order_item"]),
         "rent_totals": derived.rent_totals(db["shop_rent"], db["shop_product"]),
@@ -47,7 +46,7 @@ def register_views(spark: SparkSession, data_dir: str) -> None:
 
 def shop_views_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the views and report how many rows each returns."""
-    register_views(spark, data_dir)
+    register_views(Tables(spark, data_dir))
     frames = [spark.table(name).agg(F.count(F.lit(1)).alias("row_count"))
               .select(F.lit(name).alias("view_name"), "row_count") for name in VIEW_NAMES]
     result = frames[0]

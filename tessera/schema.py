@@ -12,7 +12,7 @@ name in violation reports.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import types as T
 
@@ -312,6 +312,11 @@ NORMALIZED_TABLES = (
 NORMALIZED_SPECS = {spec.name: spec for spec in NORMALIZED_TABLES}
 
 
+def without_rules_on(spec: TableSpec, columns: tuple[str, ...]) -> TableSpec:
+    """The same table, with no rule that reads one of the columns."""
+    return replace(spec, optional=(*spec.optional, *columns), checks=_without(spec, columns).checks)
+
+
 def children_of(parent: str, specs=ALL_TABLES) -> list[tuple[TableSpec, Reference]]:
     """Every (child table, reference) pointing at ``parent``."""
     return [(s, r) for s in specs for r in s.references if r.parent == parent]

@@ -58,8 +58,8 @@ def test_brand_key_joins_back_to_every_brand_text(spark, sf001):
 
 
 def test_views_are_queryable_from_sql(spark, sf001):
-    derived_jobs.register_views(spark, sf001)
-    derived_jobs.register_views(spark, sf001)
+    derived_jobs.register_views(Tables(spark, sf001))
+    derived_jobs.register_views(Tables(spark, sf001))
     n = spark.sql("SELECT COUNT(*) FROM order_totals").first()[0]
     assert n == derived_jobs.order_totals(spark, sf001).count()
 
