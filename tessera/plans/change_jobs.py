@@ -205,8 +205,7 @@ FROM shop_order
 def purchase_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases with rows delivered more than once kept once.
 
-    Copies share their purchase id, so only purchases whose id repeats are
-    compared in full; the others pass without a full-row shuffle.
+    Whole rows are compared, so the table is shuffled once.
     """
     return drop_exact_copies(Tables(spark, data_dir)["ticket_purchase"])
 
