@@ -15,6 +15,7 @@ from __future__ import annotations
 import functools
 import hashlib
 import os
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -27,12 +28,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tessera.llm.tables import new_folder, read, text_or_empty
+from tessera.llm.tables import new_folder, read, store, text_or_empty
 from tessera.llm.word_cache import WordCache
 
 END_ID = 2
-#: Documents the compression dictionary is trained on at most, and its size.
-SAMPLE_DOCS, DICTIONARY_BYTES = 1000, 1 << 16
+#: Documents the compression dictionary is trained on at most, their longest text, and the dictionary's size.
+SAMPLE_DOCS, SAMPLE_CHARS, DICTIONARY_BYTES = 1000, 20_000, 1 << 16
 #: A block is closed at so many documents or bytes of frames.
 BLOCK_DOCS, BLOCK_BYTES = 1024, 1 << 22
 
@@ -57,18 +58,22 @@ class WordEncoder:
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.split = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        special = [regex.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = regex.compile("|".join(special) or "(?!)")
         self.pieces = WordCache(self._piece)
         self.words = WordCache(self._word)
 
     def _piece(self, piece: str) -> bytes:
-        written = piece.encode().decode("latin-1").translate(_BYTE_CHARACTER)
-        return np.array([t.id for t in self.tokenizer.model.tokenize(written)], "<u4").tobytes()
+        # ASCII characters other than white space are written as themselves.
+        written = piece if piece.isascii() else piece.encode().decode("latin-1").translate(_BYTE_CHARACTER)
+        ids = [t.id for t in self.tokenizer.model.tokenize(written)]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def _word(self, word: bytes) -> bytes:
         text = word.decode()
-        if _PLAIN.fullmatch(text) and not any(s in text for s in self.special):
-            return b"".join([self.pieces[p] for p in self.split.findall(text.lower())])
+        if _PLAIN.fullmatch(text) and not self.special.search(text):
+            lower = text.lower()
+            return self.pieces[lower] if lower.isalpha() else b"".join([self.pieces[p] for p in self.split.findall(lower)])
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def encode(self, text: bytes) -> bytes:
@@ -90,8 +95,11 @@ def train_dictionary(samples: list[bytes]) -> bytes:
 
 
 def _sample(docs: DataFrame, definition: str) -> list[bytes]:
-    chosen = docs.orderBy(F.xxhash64("doc_id")).limit(SAMPLE_DOCS).select("text").toLocalIterator()
-    return [_encoder(definition).encode(r.text.encode()) for r in chosen]
+    """Encoded texts of SAMPLE_DOCS documents at most; only their texts leave the tasks that read them."""
+    short = docs.where(F.length("text") <= SAMPLE_CHARS)
+    chosen = store(short.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(SAMPLE_DOCS).distinct(), "sample")
+    texts = short.join(F.broadcast(chosen), "doc_id").groupBy("doc_id").agg(F.min("text").alias("text")).orderBy(F.xxhash64("doc_id"))
+    return [_encoder(definition).encode(r.text.encode()) for r in texts.collect()]
 
 
 def _write_blocks(definition: str, dictionary: bytes):
