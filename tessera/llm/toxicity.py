@@ -55,7 +55,7 @@ LEAST_WEIGHT = 0.05
 #: The least weight of a landmark that a trained machine keeps.
 LEAST_LANDMARK = 0.1
 #: Words whose weights are kept between texts.
-KNOWN_WORDS = 1 << 19
+KNOWN_WORDS = 1 << 18
 
 _FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F], np.uint32)
 _STEPS = [(a, b, c) for a, b, c in combinations(range(1, SPAN), 3)]
