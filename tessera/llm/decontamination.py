@@ -1,7 +1,8 @@
 """Benchmark decontamination: find test items, copied or edited, within documents.
 
-All runs of four words of each item are seeds, since any of them may be what an
-edited copy kept.  A document that holds a seed is a candidate, at the place where
+Runs of four words are the seeds.  Those that many items share lead nowhere in particular,
+so an item is looked for by its rare ones, all of them, since any may be what an edited copy kept; an
+item without rare runs keeps its rarest.  A document that holds a seed is a candidate, at the place where
 the seed puts the item, and the item and that part of the document are aligned
 word by word (Smith-Waterman).  The
 score is that of the best local alignment over that of a full copy, so an item
@@ -21,6 +22,8 @@ from tessera.llm.shingles import runs, word_hashes
 from tessera.llm.tables import read, small, store, text_or_empty
 
 SEED_WORDS = 4
+#: A run in more items than this is no seed of an item that has rarer ones.
+RARE_ITEMS = 8
 #: Slots of the table that tells which runs may occur in an item (4 MB, whatever the number of items).
 SLOTS = 1 << 22
 #: Points for an equal word, an unequal one, and a word without partner.
@@ -92,6 +95,14 @@ def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                             strict=True)], ["doc_id", "item_id", "score", "start", "end"])
 
 
+def _rare(runs: DataFrame) -> DataFrame:
+    """Of each item's ``runs`` (item_id, run, ...) those in few items, or else those in the fewest."""
+    items = runs.groupBy("run").agg(F.countDistinct("item_id").alias("items"))
+    counted = runs.join(items, "run")
+    fewest = counted.groupBy("item_id").agg(F.min("items").alias("fewest"))
+    return counted.join(fewest, "item_id").where(F.col("items") <= F.greatest("fewest", F.lit(RARE_ITEMS))).select(*runs.columns)
+
+
 def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Find the ``items`` (item_id, text) that ``docs`` (doc_id, text) contain.
 
@@ -107,15 +118,15 @@ def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     items = store(items.where("item_id IS NOT NULL")
                   .select(F.col("item_id").cast("long").alias("item_id"), text_or_empty().alias("text"))
                   .distinct().mapInArrow(_item_words, "item_id long, words binary, runs array<long>"), "items")
-    seeds = store(items.select("item_id", "words", F.posexplode("runs").alias("at", "run")), "seeds")
+    seeds = store(_rare(items.select("item_id", (F.length("words") / 8).alias("length"), F.posexplode("runs").alias("at", "run"))), "seeds")
     known = np.zeros(SLOTS, bool)
     slot = F.col("run").bitwiseAND(SLOTS - 1)
     known[seeds.select(slot.cast("int").alias("slot")).distinct().toArrow()["slot"].to_numpy()] = True
     found = docs.mapInArrow(_runs_found(known), "doc_id long, place long, run long")
-    length = F.length("words") / 8
     places = (found.join(small(seeds), "run").withColumn("shift", F.col("place") - F.col("at"))
-              .groupBy("doc_id", "item_id", "words", F.floor(F.col("shift") / length).alias("band"))
+              .groupBy("doc_id", "item_id", F.floor(F.col("shift") / F.col("length")).alias("band"))
               .agg(F.min("shift").alias("first"), F.max("shift").alias("last"))
+              .join(items.select("item_id", "words"), "item_id")
               .groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "words", "first", "last")).alias("places")))
     return (docs.join(small(store(places, "places")), "doc_id").select("doc_id", "text", "places")
             .mapInArrow(_aligned, "doc_id long, item_id long, score double, start long, end long")

@@ -22,6 +22,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -223,22 +224,28 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
 
 
 def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
-    """Turn ``encoded`` (doc_id, ids) back into doc_id and text.
+    """Turn ``encoded`` (doc_id, ids) back into texts: doc_id, ids and text for each input row.
 
     Gives the encoded text, save that U+2581, which stands for a space within
-    pieces, comes back as a space.  Null ids give an empty text.
+    pieces, comes back as a space.  Null ids give an empty text, and bytes that are no UTF-8 the
+    replacement character.
     """
+    written = pa.array(model.written, pa.binary())
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [b"".join(map(model.written.__getitem__, ids or []))[1:].decode(errors="replace")
-                     for ids in batch["ids"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(texts, pa.string())], ["doc_id", "text"])
+            ids = batch["ids"]
+            ends = np.cumsum(np.concatenate([[0], pc.list_value_length(ids).fill_null(0).to_numpy()]))
+            joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), written.take(ids.flatten())), b"")
+            # Each text starts with a space of the encoding.
+            texts = [t.as_buffer().to_pybytes()[1:].decode(errors="replace") for t in joined]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], ids, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
-    return encoded.select("doc_id", "ids").mapInArrow(rows, "doc_id long, text string")
+    return encoded.select("doc_id", "ids").mapInArrow(rows, "doc_id long, ids array<int>, text string")
 
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The piece ids of all documents."""
+    """The piece ids of all documents, and the length in characters and the CRC-32 of the text that they decode to."""
     model = load_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    return encode(read(spark, data_dir, "documents"), model)
+    decoded = decode(encode(read(spark, data_dir, "documents"), model), model)
+    return decoded.select("doc_id", "ids", F.length("text").cast("long").alias("decoded_chars"), F.crc32("text").alias("decoded_crc32"))

@@ -55,6 +55,18 @@ def test_an_edited_copy_is_found_beside_verbatim_ones(spark, words):
     assert set(rows) == {1, 2, 3, 4} and 0.75 < rows[1].score < 0.85 and rows[1][3:] == (20, 58)
 
 
+@pytest.mark.parametrize(("changed", "recall"), [(0.1, 1), (0.2, 0.97), (0.25, 0.9)])
+def test_recall_of_edited_copies(spark, words, changed, recall):
+    """Every word is replaced with a chance of ``changed``; all items begin with the same phrase."""
+    rng = random.Random(8)
+    items = ["which of the following is true about".split() + words(rng.randrange(25, 45)) for _ in range(60)]
+    docs = [(i, words(30) + [f"new{rng.random()}" if rng.random() < changed else w for w in item] + words(30)) for i, item in enumerate(items)]
+    docs += [(100 + i, "which of the following is true about".split() + words(40)) for i in range(60)]
+    got = find_items(spark.createDataFrame([(i, " ".join(w)) for i, w in docs], "doc_id long, text string"),
+                     spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")).collect()
+    assert all(r.doc_id == r.item_id for r in got) and len(got) >= recall * len(items)
+
+
 def test_odd_rows(spark, words):
     item = " ".join(words(12))
     docs = [(1, item, 0), (1, item, 0), (2, None, 0), (3, "", 0), (None, item, 0), (4, "a b", 0)]

@@ -66,6 +66,10 @@ def test_round_trip(spark, model):
     encoded = encode(docs, model)
     got = sorted(((r.doc_id, r.text) for r in decode(encoded, model).collect()), key=repr)
     assert got == sorted(((i, t or "") for i, t, *_ in rows), key=repr)
+    # A lone byte of a character, and no ids at all.
+    byte = [model.byte_ids[0xC3]]
+    odd = spark.createDataFrame([(1, None), (2, []), (3, byte + byte)], "doc_id long, ids array<int>")
+    assert [r.text for r in decode(odd, model).orderBy("doc_id").collect()] == ["", "", "\ufffd"]
     encoder = Encoder(model)
     for r in encoded.where("doc_id < 8").collect():
         assert score(model, r.ids) == score(model, ids_of(encoder, texts[r.doc_id]))
