@@ -46,10 +46,6 @@ COMPARE_COST = 40
 SPLIT_LEVEL = 13
 #: Leaders that link less than this share of the documents aren't worth another round.
 LEAST_MERGED = 0.02
-#: Partners of each document that are compared in one turn.
-NEAR_PARTNERS = 2
-#: A turn that links less than this share of its pairs is the last but for all others.
-LEAST_LINKED = 0.02
 #: Pairs left between components, in postings, that are compared without another leader round.
 PAIRS_LEFT = 4
 
@@ -201,38 +197,13 @@ def _links(docs: DataFrame, frequent: np.ndarray) -> DataFrame | None:
                       .groupBy("shingle").agg((F.sum("c") * F.sum("c") - F.sum(F.col("c") * F.col("c"))).alias("p"))
                       .agg(F.coalesce(F.sum(F.col("p").cast("double")) / 2, F.lit(0.0))).first()[0])
         last = pairs_left <= PAIRS_LEFT * total or merged < LEAST_MERGED * documents
-        if last:
-            return _compare(store(_all_pairs(now), "candidates"), docs, found, labels)
-        new = store(_verify(_leader_pairs(now, turn), docs), "links")
+        new = store(_verify(_all_pairs(now) if last else _leader_pairs(now, turn), docs), "links")
         merged = new.count()
         if merged:
             found = new if found is None else found.union(new)
             labels = connected_components(found)
-
-
-def _compare(pairs: DataFrame, docs: DataFrame, found: DataFrame | None, labels: DataFrame | None) -> DataFrame | None:
-    """Components after all ``pairs`` (a, b, bound) were compared that don't lie within one.
-
-    Each document is compared with its likeliest partners first.  That joins most of what belongs
-    together, and the pairs within a component drop out.  Once a turn links few of its pairs, all others are compared.
-    """
-    last = False
-    while not last:
-        if labels is not None:
-            pairs = store(_apart(pairs, labels), "candidates")
-        near = [F.row_number().over(Window.partitionBy(c).orderBy(F.desc("bound"), F.xxhash64("a", "b"))) <= NEAR_PARTNERS for c in ("a", "b")]
-        pairs = store(pairs.withColumn("near", near[0] | near[1]), "candidates")
-        left, compared = pairs.agg(F.count_if(~F.col("near")), F.count_if(F.col("near"))).first()
-        new = store(_verify(pairs.where("near").select("a", "b"), docs), "links")
-        if left and new.count() < LEAST_LINKED * compared:
-            new = new.union(store(_verify(pairs.where("NOT near").select("a", "b"), docs), "links"))
-            left = 0
-        last = not left
-        pairs = pairs.where("NOT near").drop("near")
-        if not new.isEmpty():
-            found = new if found is None else found.union(new)
-            labels = connected_components(found)
-    return labels
+        if last:
+            return labels
 
 
 def _fitting(a: str, b: str):
@@ -255,7 +226,7 @@ def _all_pairs(now: DataFrame) -> DataFrame:
 
     Of the two prefixes, the one that ends first in the global order holds all
     common shingles up to its end.  So two sets have no more in common than
-    what their prefixes share and the rest of one of them.  ``bound`` grows with the similarity that a pair can have.
+    what their prefixes share and the rest of one of them.
     """
     now = now.withColumn("rest", F.ceil(F.col("n") * PER / OF) - F.col("matches"))
     other = now.select("shingle", *(F.col(c).alias(f"{c}_b") for c in ("doc", "n", "matches", "component", "rest")))
@@ -265,15 +236,8 @@ def _all_pairs(now: DataFrame) -> DataFrame:
             .groupBy(F.col("doc").alias("a"), F.col("doc_b").alias("b"), "n", "n_b", "rest", "rest_b")
             .agg(F.count(F.lit(1)).alias("shared"), F.min(F.least("matches", "matches_b")).alias("needed"))
             .where(F.col("shared") >= F.col("needed"))
-            .withColumn("bound", (F.col("shared") + F.greatest("rest", "rest_b")) * (PER + OF) / ((F.col("n") + F.col("n_b")) * PER))
-            .where("bound >= 1").groupBy("a", "b").agg(F.max("bound").alias("bound")))
-
-
-def _apart(pairs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The pairs whose documents aren't in one component yet."""
-    for c in ("a", "b"):
-        pairs = pairs.join(small(labels.select(F.col("node").alias(c), F.col("component").alias(f"in_{c}"))), c, "left")
-    return pairs.where(F.coalesce("in_a", "a") != F.coalesce("in_b", "b")).drop("in_a", "in_b")
+            .where((F.col("shared") + F.greatest("rest", "rest_b")) * (PER + OF) >= (F.col("n") + F.col("n_b")) * PER)
+            .select("a", "b").distinct())
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
