@@ -38,3 +38,19 @@ def test_all_minimal_dependencies_are_found(spark, monkeypatch, sample):
     want = brute(rows, names)
     assert got == want and {("", "one"), ("a,b", "c")} <= want
     assert {(tuple(s), c) for s, c in minimal_dependencies(frame.limit(0))} == {((), n) for n in names}
+
+
+def test_only_agreeing_rows_are_counted_in_full(spark, monkeypatch):
+    counted = []
+
+    def count(df, sets):
+        counted.append(df.count())
+        return count_combinations(df, sets)
+
+    count_combinations = dependencies.count_combinations
+    monkeypatch.setattr(dependencies, "count_combinations", count)
+    monkeypatch.setattr(dependencies, "SAMPLE_ROWS", 50)
+    rows = [(i, i // 40, i % 40) for i in range(2000)] + [(2000, 49, 39), (2001, 48, 39)]
+    got = minimal_dependencies(spark.createDataFrame(rows, "id int, a int, b int").coalesce(1))
+    assert {(",".join(s), c) for s, c in got} == brute(rows, ["id", "a", "b"])
+    assert counted and max(counted) < 100
