@@ -1,7 +1,9 @@
 """Work that must not gather in one task, nor move rows that keep all rules."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from tessera.operators import ids
 from tessera.operators.integrity import foreign_key_violations
 from tessera.schema import SHOP_TABLES
 from tessera.sources import Tables
@@ -22,3 +24,10 @@ def test_rows_with_good_references_are_not_shuffled(spark, sf001, small_broadcas
     db = Tables(spark, sf001).as_dict([s.name for s in SHOP_TABLES])
     found = foreign_key_violations(db, SHOP_TABLES)
     assert "SortMergeJoin" not in plan_of(found) and found.count() > 0
+
+
+def test_numbered_partitions_hold_a_bounded_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(ids, "PARTITION_ROWS", 100)
+    numbered = ids.assign_ids(spark.range(2000).withColumn("a", F.col("id") % 3), [F.col("a"), F.col("id")])
+    sizes = [r["count"] for r in numbered.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 2000 and max(sizes) <= 200
