@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators import ids
-from tessera.operators.integrity import foreign_key_violations
+from tessera.operators.integrity import foreign_key_violations, validation_summary
 from tessera.schema import SHOP_TABLES
 from tessera.sources import Tables
 from tests.test_plans import plan_of
@@ -31,3 +31,8 @@ def test_numbered_partitions_hold_a_bounded_number_of_rows(spark, monkeypatch):
     numbered = ids.assign_ids(spark.range(2000).withColumn("a", F.col("id") % 3), [F.col("a"), F.col("id")])
     sizes = [r["count"] for r in numbered.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 2000 and max(sizes) <= 200
+
+
+def test_validation_does_not_shuffle_rows_with_good_references(spark, sf001, small_broadcasts):
+    db = Tables(spark, sf001).as_dict([s.name for s in SHOP_TABLES])
+    assert "SortMergeJoin" not in plan_of(validation_summary(db, SHOP_TABLES))
