@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tessera.operators import ids
 from tessera.operators.integrity import foreign_key_violations, validation_summary
-from tessera.schema import SHOP_TABLES
+from tessera.operators.load import check_rows
+from tessera.schema import SHOP_TABLES, SPECS
 from tessera.sources import Tables
 from tests.test_plans import plan_of
 
@@ -33,6 +34,13 @@ def test_numbered_partitions_hold_a_bounded_number_of_rows(spark, monkeypatch):
     assert sum(sizes) == 2000 and max(sizes) <= 200
 
 
+def test_a_load_moves_only_offending_values(spark, sf001, small_broadcasts):
+    db = Tables(spark, sf001)
+    parents = db.as_dict(["shop_order", "shop_product"])
+    checked = check_rows(db["shop_order_item"], SPECS["shop_order_item"], parents, {n: SPECS[n].key for n in parents})
+    assert "SortMergeJoin" not in plan_of(checked) and checked.where(F.size("_reasons") > 0).count() > 0
+
+
 def test_validation_does_not_shuffle_rows_with_good_references(spark, sf001, small_broadcasts):
     db = Tables(spark, sf001).as_dict([s.name for s in SHOP_TABLES])
     assert "SortMergeJoin" not in plan_of(validation_summary(db, SHOP_TABLES))
