@@ -11,7 +11,7 @@ from tessera.parallel import run_all
 from tessera.plans.load_jobs import TICKETING_LOAD_ORDER
 from tessera.schema import SPECS, TableSpec
 from tessera.session import new_run_dir
-from tessera.sources import Tables
+from tessera.sources import Tables, write_and_reload
 from tessera.sources.releases import publish
 
 
@@ -43,7 +43,9 @@ def renumber(db: dict[str, DataFrame], specs: list[TableSpec]):
     maps, pairs = {}, []
     for spec in specs:
         rows = numbered[spec.name]
-        maps[spec.name] = unique_id_map(rows, spec.key)
+        if any(ref.parent == spec.name for child in specs for ref in child.references):
+            # Stored, so that joins with it are planned by its true size.
+            maps[spec.name] = write_and_reload(rows.sparkSession, unique_id_map(rows, spec.key), new_run_dir(rows.sparkSession, "id-map"))
         pairs.append(rows.select(F.lit(spec.name).alias("table_name"),
                                  F.col(spec.key).alias("old_id"),
                                  F.col("_new_id").alias("new_id")))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tessera.operators import ids
 from tessera.operators.integrity import foreign_key_violations, validation_summary
 from tessera.operators.load import check_rows
+from tessera.plans.reseed_jobs import renumber
 from tessera.schema import SHOP_TABLES, SPECS
 from tessera.sources import Tables
 from tests.test_plans import plan_of
@@ -41,6 +42,12 @@ def test_a_load_moves_only_offending_values(spark, sf001, small_broadcasts):
     assert "SortMergeJoin" not in plan_of(checked) and checked.where(F.size("_reasons") > 0).count() > 0
 
 
+def test_renumbering_joins_id_maps_by_their_size(spark, sf001, small_broadcasts):
+    specs = [SPECS[n] for n in ("ticket_venue", "ticket_event", "ticket_tier")]
+    tables, _ = renumber(Tables(spark, sf001).as_dict([s.name for s in specs]), specs)
+    assert "SortMergeJoin" not in plan_of(tables["ticket_tier"])
+
+
 def test_validation_does_not_shuffle_rows_with_good_references(spark, sf001, small_broadcasts):
     db = Tables(spark, sf001).as_dict([s.name for s in SHOP_TABLES])
     assert "SortMergeJoin" not in plan_of(validation_summary(db, SHOP_TABLES))
