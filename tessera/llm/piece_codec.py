@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.tables import read, store
 from tessera.llm.word_cache import WordCache
+from tessera.llm.words import slices
 
 #: Characters in a chunk; a longer text is cut.
 CHUNK = 1 << 16
@@ -98,7 +99,7 @@ class Encoder:
 
     def __init__(self, model: PieceModel):
         self.model = model
-        self.words = WordCache(self._path)
+        self.words = WordCache(self._path, 1 << 18)
 
     def _path(self, text: str) -> tuple[bytes, int]:
         """The ids of a text as little-endian 32-bit integers, and its score."""
@@ -172,7 +173,7 @@ def crossings(matrices: list[np.ndarray]) -> list[int]:
 def _encode_rows(model: PieceModel):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(model)
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole)):
             found = [encoder.encode(t) if t else b"" for t in batch["text"].to_pylist()]
             ends = np.cumsum([0, *map(len, found)]) // 4
             ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
