@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -27,7 +28,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.tables import read, store
+from tessera.llm.tables import read, store, text_or_empty
 from tessera.llm.word_cache import WordCache
 from tessera.llm.words import slices
 
@@ -74,20 +75,23 @@ def load_model(model_file: str) -> PieceModel:
 def _forward(model: PieceModel, text: str, start: int, end: int) -> tuple[list[int], list[int]]:
     """The best score of a path from ``start`` to each place that pieces starting before
     ``end`` reach, and the start of its last piece."""
-    best, back = [NEVER] * (len(text) + 1), [-1] * (len(text) + 1)
-    best[start], scores, starts = 0, model.scores, model.starts
+    length, score_of = len(text), model.starts.get
+    best, back = [NEVER] * (length + 1), [-1] * (length + 1)
+    best[start] = 0
     for i in range(start, end):
         here = best[i]
         if here == NEVER:
             continue
-        if text[i] not in scores and here + model.unknown_score > best[i + 1]:
-            best[i + 1], back[i + 1] = here + model.unknown_score, i
-        for j in range(i + 1, min(i + model.longest, len(text)) + 1):
-            score = starts.get(text[i:j])
-            if score is None:
-                break
+        j, score = i + 1, score_of(text[i])
+        if (score is None or score == NEVER) and here + model.unknown_score > best[j]:
+            best[j], back[j] = here + model.unknown_score, i
+        while score is not None:
             if here + score > best[j]:
                 best[j], back[j] = here + score, i
+            if j == length:
+                break
+            j += 1
+            score = score_of(text[i:j])
     return best, back
 
 
@@ -99,22 +103,26 @@ class Encoder:
 
     def __init__(self, model: PieceModel):
         self.model = model
-        self.words = WordCache(self._path, 1 << 18)
+        self.ids = WordCache(lambda word: self._path(word)[0], 1 << 18)
+        self.scores = WordCache(lambda word: self._path(word)[1], 1 << 16)  # only cut texts need them
 
     def _path(self, text: str) -> tuple[bytes, int]:
         """The ids of a text as little-endian 32-bit integers, and its score."""
         best, back = _forward(self.model, text, 0, len(text))
-        ids, end = [], len(text)
+        ids, end, scores = [], len(text), self.model.scores
         while end:
-            piece = text[back[end]:end]
-            found = self.model.scores.get(piece)
-            ids += [found[0]] if found else [self.model.byte_ids[b] for b in reversed(piece.encode())]
-            end = back[end]
-        return np.array(ids[::-1], "<u4").tobytes(), best[-1]
+            start = back[end]
+            found = scores.get(text[start:end])
+            if found:
+                ids.append(found[0])
+            else:
+                ids += [self.model.byte_ids[b] for b in reversed(text[start:end].encode())]
+            end = start
+        return struct.pack(f"<{len(ids)}I", *reversed(ids)), best[-1]
 
     def encode(self, text: str) -> bytes:
         """The ids of a text in which spaces are written as SPACE."""
-        return b"".join([self.words[w][0] for w in _WORD.findall(text)])
+        return b"".join(map(self.ids.__getitem__, _WORD.findall(text)))
 
     def transfer(self, text: str, size: int) -> np.ndarray:
         """The matrix of the chunk text[:size]: from entry i to exit j, with pieces that start
@@ -133,7 +141,7 @@ class Encoder:
         middle = 0
         for word in _WORD.finditer(text, first, size):
             if word.end() < size:
-                middle += self.words[word[0]][1]
+                middle += self.scores[word[0]]
                 last = word.end()
         tail = _forward(self.model, text[last:], 0, size - last)[0][size - last:size - last + reach]
         for i in range(min(reach, first + 1)):
@@ -170,11 +178,14 @@ def crossings(matrices: list[np.ndarray]) -> list[int]:
     return places[::-1]
 
 
-def _encode_rows(model: PieceModel):
+def _encode_rows(model: PieceModel, start: str = ""):
+    """Encode the column text, ``start`` put before each text that isn't empty."""
+
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(model)
         for batch in (part for whole in batches for part in slices(whole)):
-            found = [encoder.encode(t) if t else b"" for t in batch["text"].to_pylist()]
+            texts = (str(t.as_buffer(), "utf-8", "replace") for t in batch["text"])
+            found = [encoder.encode(start + t.replace(" ", SPACE)) if t else b"" for t in texts]
             ends = np.cumsum([0, *map(len, found)]) // 4
             ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in batch.schema.names if c != "text"), ids],
@@ -207,11 +218,11 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     A null or empty text has no ids.  Other columns are ignored.  Where several
     paths have the best score, a cut text may get another of them than a whole one.
     """
-    spaced = F.when(F.length("text") > 0, F.concat(F.lit(SPACE), F.translate("text", " ", SPACE))).otherwise("")
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(spaced, F.lit("")).alias("text"))
-    short = docs.where(F.length("text") <= CHUNK).mapInArrow(_encode_rows(model), "doc_id long, ids array<int>")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
+    short = docs.where(F.length("text") < CHUNK).mapInArrow(_encode_rows(model, SPACE), "doc_id long, ids array<int>")
     starts = F.sequence(F.lit(0), F.floor((F.length("text") - 1) / CHUNK).cast("int"))
-    chunks = store(docs.where(F.length("text") > CHUNK).withColumn("row", F.monotonically_increasing_id())
+    chunks = store(docs.where(F.length("text") >= CHUNK).withColumn("row", F.monotonically_increasing_id())
+                   .withColumn("text", F.concat(F.lit(SPACE), F.translate("text", " ", SPACE)))
                    .select("row", "doc_id", "text", F.explode(starts).alias("chunk"))
                    .withColumn("text", F.substring("text", F.col("chunk") * CHUNK + 1, F.lit(CHUNK + model.longest - 1))), "chunks")
     places = (chunks.select("row", "chunk", "text").mapInArrow(_chunk_matrices(model), "row long, chunk int, matrix binary")

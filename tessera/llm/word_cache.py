@@ -6,14 +6,18 @@ from collections.abc import Callable
 
 
 class WordCache(dict):
-    """``cache[word]`` is ``make(word)``, kept until ``most`` words are held; then it starts anew."""
+    """``cache[word]`` is ``make(word)``; ``most`` words are held at most.
+
+    When half as many are new, the others are forgotten, save those asked for since.
+    """
 
     def __init__(self, make: Callable, most: int = 1 << 19):
         super().__init__()
-        self.make, self.most = make, most
+        self.make, self.most, self.older = make, most, {}
 
     def __missing__(self, word):
-        if len(self) >= self.most:
+        if len(self) >= self.most // 2:
+            self.older = dict(self)
             self.clear()
-        value = self[word] = self.make(word)
+        value = self[word] = self.older[word] if word in self.older else self.make(word)
         return value
