@@ -12,9 +12,15 @@ the two.
 Groups of copies would give pairs in the square of their size, yet only the
 components are asked for.  So exact copies are folded first, and then each
 shingle's documents are compared with one leader of the shingle, a number of
-pairs in proportion to the postings.  What these links leave in different
-components is at last compared in full, so that no link between components is
-lost.
+pairs in proportion to the postings.  The shingles of a text share their leader at
+first and have different ones later, so that copies too far from one leader
+meet others.  What these links leave in different components is at last
+compared in full, so that no link between components is lost.
+
+A sketch of each set rules out most pairs before whole sets are sent around.  It
+tells for each of its bins whether an odd number of shingles fell into it.  Where
+two sketches differ, the sets do, so the bins that differ are never more than the
+shingles that only one of the sets holds.
 """
 
 from __future__ import annotations
@@ -50,28 +56,43 @@ LEAST_MERGED = 0.02
 PAIRS_LEFT = 4
 
 
+def sketch(shingles: np.ndarray) -> bytes:
+    """Whether each bin holds an odd number of the shingles: a bit for each of at least two bins a shingle."""
+    bins = max(64, 1 << (2 * len(shingles) - 1).bit_length()) if len(shingles) else 64
+    held = np.bincount((shingles & np.uint64(bins - 1)).view(np.int64), minlength=bins)
+    return np.packbits((held & 1).astype(np.uint8), bitorder="little").tobytes()
+
+
+def least_difference(a: bytes, b: bytes) -> int:
+    """At least so many shingles are in only one of the two sets with these sketches."""
+    a, b = sorted((np.frombuffer(x, np.uint64) for x in (a, b)), key=len)
+    return int(np.bitwise_count(a ^ np.bitwise_xor.reduce(b.reshape(-1, len(a)))).sum())
+
+
 def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each document (size and fingerprint of its set), and one for each
     shingle that repeats within a batch (its count)."""
     for batch in (part for whole in batches for part in slices(whole)):
-        sizes, keys, every = [], [], []
+        sizes, keys, sketches, every = [], [], [], []
         for text in batch["text"]:
             found = shingle_set(text.as_buffer().to_pybytes(), SHINGLE)
             sizes.append(len(found))
             keys.append((int(mix(found).sum(dtype=np.uint64)),
                          int(mix(found ^ np.uint64(0x5BD1E995)).sum(dtype=np.uint64))))
+            sketches.append(sketch(found))
             every.append(found)
         key = np.array(keys, np.uint64).view(np.int64).reshape(-1, 2)
         none = [None] * len(sizes)
         yield pa.RecordBatch.from_pydict(
             {"doc_id": batch["doc_id"], "n": pa.array(sizes, pa.int64()), "key1": key[:, 0],
-             "key2": key[:, 1], "slot": pa.array(none, pa.int32()), "copies": pa.array(none, pa.int64())})
+             "key2": key[:, 1], "sketch": pa.array(sketches, pa.binary()), "slot": pa.array(none, pa.int32()),
+             "copies": pa.array(none, pa.int64())})
         shingle, count = np.unique(np.concatenate(every), return_counts=True)
         shingle, count = shingle[count > 1], count[count > 1]
         none = pa.array([None] * len(shingle), pa.int64())
         yield pa.RecordBatch.from_pydict(
             {"doc_id": none, "n": none, "key1": shingle.view(np.int64), "key2": none,
-             "slot": (shingle % np.uint64(SLOTS)).astype(np.int32), "copies": count.astype(np.int64)})
+             "sketch": pa.nulls(len(shingle), pa.binary()), "slot": (shingle % np.uint64(SLOTS)).astype(np.int32), "copies": count.astype(np.int64)})
 
 
 def _frequent(counts: DataFrame) -> np.ndarray:
@@ -165,9 +186,25 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _verify(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose whole sets are similar enough.  Only documents in pairs are read in full."""
-    pairs = store(pairs, "pairs")
+def _maybe_similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        # A union of u shingles of which s are shared has n_a + n_b = u + s and u - s in only one set.
+        most = (batch["n_a"].to_numpy() + batch["n_b"].to_numpy()) * (OF - PER) // (OF + PER)
+        keep = [least_difference(a.as_buffer(), b.as_buffer()) <= m
+                for a, b, m in zip(batch["sketch_a"], batch["sketch_b"], most, strict=True)]
+        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+
+def _verify(pairs: DataFrame, docs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose whole sets are similar enough.
+
+    Only documents in pairs that their sketches don't rule out are read in full.
+    """
+    first, second = (sketches.select(F.col("doc_id").alias(x), F.col("n").alias(f"n_{x}"), F.col("sketch").alias(f"sketch_{x}"))
+                     for x in "ab")
+    pairs = store(small(store(pairs, "candidates")).join(first, "a").join(second, "b")
+                  .select("a", "b", "n_a", "n_b", "sketch_a", "sketch_b")
+                  .mapInArrow(_maybe_similar, "a long, b long").distinct(), "pairs")
     members = store(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "members")
     sets = store(docs.join(small(members), "doc_id", "left_semi").mapInArrow(_sets, "doc long, shingles binary"), "sets")
     first = sets.select(F.col("doc").alias("a"), F.col("shingles").alias("set_a"))
@@ -176,7 +213,7 @@ def _verify(pairs: DataFrame, docs: DataFrame) -> DataFrame:
             .mapInArrow(_similar, "a long, b long"))
 
 
-def _links(docs: DataFrame, frequent: np.ndarray) -> DataFrame | None:
+def _links(docs: DataFrame, sketches: DataFrame, frequent: np.ndarray) -> DataFrame | None:
     """Components (node, component) of documents with distinct sets; None if nothing is linked."""
     parts = F.pow(F.lit(2), F.col("level") - SPLIT_LEVEL + 1).cast("long")
     salt = F.when(F.col("level") >= SPLIT_LEVEL, F.pmod(F.xxhash64("doc"), parts)).otherwise(0)
@@ -197,7 +234,7 @@ def _links(docs: DataFrame, frequent: np.ndarray) -> DataFrame | None:
                       .groupBy("shingle").agg((F.sum("c") * F.sum("c") - F.sum(F.col("c") * F.col("c"))).alias("p"))
                       .agg(F.coalesce(F.sum(F.col("p").cast("double")) / 2, F.lit(0.0))).first()[0])
         last = pairs_left <= PAIRS_LEFT * total or merged < LEAST_MERGED * documents
-        new = store(_verify(_all_pairs(now) if last else _leader_pairs(now, turn), docs), "links")
+        new = store(_verify(_all_pairs(now) if last else _leader_pairs(now, turn), docs, sketches), "links")
         merged = new.count()
         if merged:
             found = new if found is None else found.union(new)
@@ -212,9 +249,13 @@ def _fitting(a: str, b: str):
 
 
 def _leader_pairs(now: DataFrame, turn: int) -> DataFrame:
-    """Each document with the leader of each of its shingles, if in another component."""
+    """Each document with the leader of each of its shingles, if in another component.
+
+    In the first turn one document leads all it can; later each shingle draws its own leader.
+    """
+    drawn = F.xxhash64("doc", "shingle", F.lit(turn)) if turn else F.xxhash64("doc")
     leaders = now.groupBy("shingle").agg(F.min(F.struct(
-        F.xxhash64("doc", F.lit(turn)).alias("order"), "doc", "n", "component")).alias("leader"))
+        drawn.alias("order"), "doc", "n", "component")).alias("leader"))
     return (now.join(leaders, "shingle")
             .where((F.col("component") != F.col("leader.component")) & _fitting("n", "leader.n"))
             .select(F.least("doc", "leader.doc").alias("a"), F.greatest("doc", "leader.doc").alias("b"))
@@ -252,8 +293,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
     profile = store(docs.mapInArrow(
-        _profile, "doc_id long, n long, key1 long, key2 long, slot int, copies long"), "profile")
-    sizes = profile.where("slot IS NULL").select("doc_id", "n", "key1", "key2")
+        _profile, "doc_id long, n long, key1 long, key2 long, sketch binary, slot int, copies long"), "profile")
+    sizes = profile.where("slot IS NULL").select("doc_id", "n", "key1", "key2", "sketch")
     linkable = sizes.where("doc_id IS NOT NULL AND n > 0")
     same = store(linkable.groupBy("key1", "key2").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("c"))
                  .where("c > 1").select("key1", "key2", "first"), "copies")
@@ -262,7 +303,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     copies = store(one_text.join(small(same), ["key1", "key2"]).where("doc_id <> first")
                    .select("doc_id", "first"), "copies")
     others = docs.where("doc_id IS NOT NULL").join(small(copies.select("doc_id")), "doc_id", "left_anti")
-    labels = _links(others, _frequent(profile.where("slot IS NOT NULL")))
+    labels = _links(others, linkable.select("doc_id", "n", "sketch"), _frequent(profile.where("slot IS NOT NULL")))
     return _label(sizes, copies, labels)
 
 

@@ -6,6 +6,7 @@ import re
 import numpy as np
 import pytest
 
+from tessera.llm import near_duplicates as module
 from tessera.llm.near_duplicates import choose_prefix, near_duplicates
 from tessera.llm.shingles import word_hashes
 
@@ -87,3 +88,25 @@ def test_word_hashes_ignore_block_borders():
     hashes = word_hashes(text)
     assert len(hashes) == 400_001 and len(np.unique(hashes)) == 3
     assert (word_hashes(b"alpha\tBETA") == hashes[:2]).all()
+
+
+def test_few_dissimilar_texts_are_compared_in_full(spark, monkeypatch):
+    rng, stored = random.Random(5), []
+    base = [f"w{i}" for i in range(100)]
+    rows = [(i, edited(rng, base, 2)) for i in range(60)]
+    keep = module.store
+    monkeypatch.setattr(module, "store", lambda df, label: stored.append((label, keep(df, label))) or stored[-1][1])
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, got.collect()), key=repr) == by_brute_force(rows)
+    pairs, links = (sum(df.count() for label, df in stored if label == name) for name in ("pairs", "links"))
+    assert links <= pairs <= 4 * links
+
+
+def test_sketches_never_tell_too_large_a_difference():
+    rng = np.random.default_rng(2)
+    for size in (1, 5, 31, 33, 700):
+        a = rng.integers(0, 2**63, size).astype(np.uint64)
+        b = np.concatenate([a[size // 5:], rng.integers(0, 2**63, size // 3).astype(np.uint64)])
+        differ = len(np.setxor1d(a, b))
+        found = module.least_difference(module.sketch(a), module.sketch(b))
+        assert differ / 2 <= found <= differ
