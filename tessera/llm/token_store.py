@@ -18,6 +18,7 @@ import os
 import struct
 import zlib
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,7 @@ from tokenizers import Tokenizer
 
 from tessera.llm.tables import new_folder, read, store, text_or_empty
 from tessera.llm.word_cache import WordCache
+from tessera.llm.words import BETWEEN_SPACES, slices, split_words
 
 END_ID = 2
 #: Documents the compression dictionary is trained on at most, their longest text, and the dictionary's size.
@@ -47,6 +49,17 @@ _BYTE_CHARACTER = {b: 256 + i for i, b in enumerate(b for b in range(256) if b n
 #: Words of these characters have one lower-case form and one normal form, wherever they stand.
 _PLAIN = regex.compile(r"[\x21-\x7E\xA1-įı-ɏ]+")
 
+#: Bytes of text cut into units at a time.
+_SLICE = 8 << 20
+#: Bytes of the characters from U+00C0 to U+024F, all letters but two.
+_LATIN = [*range(0x80, 0xC0), *range(0xC3, 0xCA)]
+#: The kind of character that a byte belongs to: words are cut where it changes, and at each digit.
+_ASCII_LETTER, _LETTER, _DIGIT, _SIGN = range(4)
+_KIND = np.full(256, _SIGN, np.uint8)
+_KIND[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = _ASCII_LETTER
+_KIND[_LATIN] = _LETTER
+_KIND[0x30:0x3A] = _DIGIT
+
 
 class WordEncoder:
     """Encodes texts as the tokenizer itself does, but each distinct word only once.
@@ -58,8 +71,12 @@ class WordEncoder:
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.split = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
-        special = [regex.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.special = regex.compile("|".join(special) or "(?!)")
+        special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = regex.compile("|".join(map(regex.escape, special)) or "(?!)")
+        #: Bytes whose words aren't cut by the kind of character: a special token may start there, or a rule of its own holds.
+        self.odd = np.ones(256, bool)
+        self.odd[[*range(0x21, 0x7F), *_LATIN]] = False
+        self.odd[[ord("'"), *(t.encode()[0] for t in special if t)]] = True
         self.pieces = WordCache(self._piece)
         self.words = WordCache(self._word)
 
@@ -71,14 +88,51 @@ class WordEncoder:
 
     def _word(self, word: bytes) -> bytes:
         text = word.decode()
+        if word.isalpha() and not self.odd[word[0]] and word.islower() and not self.special.search(text):
+            return self._piece(text)
         if _PLAIN.fullmatch(text) and not self.special.search(text):
             lower = text.lower()
             return self.pieces[lower] if lower.isalpha() else b"".join([self.pieces[p] for p in self.split.findall(lower)])
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def _units(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+        """What the texts' ids are looked up by, in order, and the number of the first unit of each text and of the end.
+
+        Words of ASCII and Latin characters are cut, as the tokenizer cuts them, into letters (A-Z as a-z), single digits
+        and other signs, of which there are far fewer different ones.  Words with odd bytes stay whole.
+        """
+        bounds, words = split_words(texts, BETWEEN_SPACES)
+        if not len(words):
+            return bounds, words.cast(pa.binary())
+        offsets = np.frombuffer(words.buffers()[1], np.int32, len(words) + 1)
+        data = np.frombuffer(words.buffers()[2], np.uint8, offsets[-1])
+        odd, before, after = self.odd[data], data[:-1], data[1:]
+        odd[1:] |= (before == 0xC3) & ((after == 0x97) | (after == 0xB7)) | (before == 0xC4) & (after == 0xB0)  # ×, ÷, İ
+        whole = np.repeat(np.logical_or.reduceat(odd, offsets[:-1]), np.diff(offsets))
+        kind = _KIND[data]
+        same = (kind[1:] == kind[:-1]) & (kind[1:] != _DIGIT) | (kind[1:] <= _LETTER) & (kind[:-1] <= _LETTER)
+        cut = np.ones(len(data), bool)
+        cut[1:] = ~(same | whole[1:])
+        cut[offsets[:-1]] = True
+        starts = np.flatnonzero(cut)
+        data = np.where((kind == _ASCII_LETTER) & ~whole, data | 0x20, data)
+        ends = np.append(starts, len(data)).astype(np.int32)
+        units = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(data)])
+        return np.searchsorted(starts, offsets[bounds]), units
+
+    def encode_all(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text as little-endian 32-bit integers; what repeats in the texts is looked up once."""
+        bounds, units = self._units(texts)
+        units = units.dictionary_encode()
+        known = pa.array(map(self.words.__getitem__, units.dictionary.to_pylist()), pa.large_binary())
+        ids = known.take(units.indices)
+        ends = np.frombuffer(ids.buffers()[1], np.int64, len(ids) + 1)[bounds].tolist() if len(ids) else [0] * len(bounds)
+        data = memoryview(ids.buffers()[2] or b"")
+        return [bytes(data[start:end]) for start, end in pairwise(ends)]
+
     def encode(self, text: bytes) -> bytes:
-        """The ids as little-endian 32-bit integers."""
-        return b"".join(map(self.words.__getitem__, text.split()))
+        """The ids of one text."""
+        return self.encode_all(pa.array([text], pa.binary()).cast(pa.string()))[0]
 
 
 @functools.lru_cache(maxsize=2)
@@ -99,7 +153,7 @@ def _sample(docs: DataFrame, definition: str) -> list[bytes]:
     short = docs.where(F.length("text") <= SAMPLE_CHARS)
     chosen = store(short.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(SAMPLE_DOCS).distinct(), "sample")
     texts = short.join(F.broadcast(chosen), "doc_id").groupBy("doc_id").agg(F.min("text").alias("text")).orderBy(F.xxhash64("doc_id"))
-    return [_encoder(definition).encode(r.text.encode()) for r in texts.collect()]
+    return _encoder(definition).encode_all(pa.array([r.text for r in texts.collect()], pa.string()))
 
 
 def _write_blocks(definition: str, dictionary: bytes):
@@ -118,9 +172,9 @@ def _write_blocks(definition: str, dictionary: bytes):
             return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(values, kinds, strict=True)],
                                               ["part", "start", "dictionary", "doc_ids", "n_tokens", "offsets", "frames"])
 
-        for batch in batches:
-            for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-                data = encoder.encode(text.as_buffer().to_pybytes()) + END_ID.to_bytes(4, "little")
+        for batch in (part for whole in batches for part in slices(whole, most=_SLICE)):
+            for doc, found in zip(batch["doc_id"].to_pylist(), encoder.encode_all(batch["text"]), strict=True):
+                data = found + END_ID.to_bytes(4, "little")
                 ids.append(doc)
                 counts.append(len(data) // 4)
                 frames.append(packer.compress(data))

@@ -4,6 +4,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -46,6 +47,15 @@ def test_any_text(encoder, tokenizer, text):
     assert ids(encoder, text) == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_words_that_differ_in_case_or_signs_are_worked_out_once(encoder, tokenizer, monkeypatch):
+    made = []
+    monkeypatch.setattr(encoder.words, "make", lambda unit: made.append(unit) or encoder._word(unit))
+    texts = ["Zyxo, zyxo! (ZYXO)", "zyxo\u00e8. zyxo\u00e8? 2\u00d73 \u0130zyxo", None, "zyxo77zyxo"]
+    got = [np.frombuffer(x, "<u4").tolist() for x in encoder.encode_all(pa.array(texts))]
+    assert got == [tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert sorted(u.decode() for u in made if b"zyxo" in u) == ["zyxo", "zyxo\u00e8", "\u0130zyxo"]
+
+
 def test_files_hold_every_document_in_order(spark, tokenizer, tmp_path, monkeypatch):
     monkeypatch.setattr(token_store, "BLOCK_DOCS", 3)
     rows = [(i * 7 % 41, TEXTS[i % len(TEXTS)], "x", 0) for i in range(41)] + [(None, "no id", "x", 0), (50, None, "x", 0)]
