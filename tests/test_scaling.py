@@ -3,8 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.operators import ids
-from tessera.operators.integrity import foreign_key_violations, validation_summary
+from tessera.operators import ids, integrity
+from tessera.operators.integrity import foreign_key_violations, primary_key_violations, unique_violations, validation_summary
 from tessera.operators.load import check_rows
 from tessera.plans.reseed_jobs import renumber
 from tessera.schema import SHOP_TABLES, SPECS
@@ -51,3 +51,12 @@ def test_renumbering_joins_id_maps_by_their_size(spark, sf001, small_broadcasts)
 def test_validation_does_not_shuffle_rows_with_good_references(spark, sf001, small_broadcasts):
     db = Tables(spark, sf001).as_dict([s.name for s in SHOP_TABLES])
     assert "SortMergeJoin" not in plan_of(validation_summary(db, SHOP_TABLES))
+
+
+def test_keys_are_grouped_in_partitions_of_a_bounded_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(integrity, "PARTITION_ROWS", 100)
+    spec = next(s for s in SPECS.values() if s.unique)
+    twice = spark.range(2000).select(*((F.col("id") % 1000).alias(c) for c in {spec.key, *(c for u in spec.unique for c in u)}))
+    for found in (primary_key_violations({spec.name: twice}, [spec]), unique_violations({spec.name: twice}, [spec])):
+        sizes = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) % 1000 == 0 and 0 < max(sizes) <= 100
