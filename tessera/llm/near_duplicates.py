@@ -223,7 +223,7 @@ def _links(docs: DataFrame, sketches: DataFrame, frequent: np.ndarray) -> DataFr
                      .where((F.col("holders") > 1) | (F.col("level") >= SPLIT_LEVEL))
                      .drop("holders", "level"), "postings")
     total, documents = postings.agg(F.count(F.lit(1)), F.approx_count_distinct("doc")).first()
-    found, labels, merged = None, None, documents
+    labels, merged = None, documents
     for turn in range(1 << 30):
         if labels is None:
             now = postings.withColumn("component", F.col("doc"))
@@ -237,12 +237,29 @@ def _links(docs: DataFrame, sketches: DataFrame, frequent: np.ndarray) -> DataFr
         new = store(_verify(_all_pairs(now) if last else _leader_pairs(now, turn), docs, sketches), "links")
         merged = new.count()
         if merged:
-            found = new if found is None else found.union(new)
-            labels = connected_components(found)
+            labels = _joined(labels, new)
         if last:
             return labels
 
 
+def _joined(labels: DataFrame | None, links: DataFrame) -> DataFrame:
+    """The components (node, component) after more links (a, b) between them.
+
+    Links between the same two components count once, so earlier links and the members that they
+    connect aren't gone through again.
+    """
+    if labels is None:
+        return connected_components(links)
+    known = small(labels)
+    for end in ("a", "b"):
+        links = (links.join(known.select(F.col("node").alias(end), "component"), end, "left")
+                 .withColumn(end, F.coalesce("component", end)).drop("component"))
+    between = connected_components(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    moved = between.select(F.col("node").alias("component"), F.col("component").alias("whole"))
+    return store(labels.join(small(moved), "component", "left").select("node", F.coalesce("whole", "component").alias("component"))
+                 .union(between.join(known, "node", "left_anti")), "labels")
+
+
 def _fitting(a: str, b: str):
     """Sets of such sizes can be similar enough."""
     return F.least(a, b) * OF >= F.greatest(a, b) * PER

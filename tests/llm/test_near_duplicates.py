@@ -110,3 +110,13 @@ def test_sketches_never_tell_too_large_a_difference():
         differ = len(np.setxor1d(a, b))
         found = module.least_difference(module.sketch(a), module.sketch(b))
         assert differ / 2 <= found <= differ
+
+
+def test_links_between_the_same_components_are_followed_once(spark, monkeypatch):
+    followed, follow = [], module.connected_components
+    monkeypatch.setattr(module, "connected_components", lambda edges: followed.append(edges.count()) or follow(edges))
+    labels = spark.createDataFrame([(i, i // 10 * 10) for i in range(40)], "node long, component long")
+    links = spark.createDataFrame([(i, 10 + j) for i in range(10) for j in range(10)] + [(35, 50), (36, 50), (60, 61)], "a long, b long")
+    got = {r.node: r.component for r in module._joined(labels, links).collect()}
+    assert got == {**{i: 0 for i in range(20)}, **{i: i // 10 * 10 for i in range(20, 40)}, 50: 30, 60: 60, 61: 60}
+    assert followed == [3]
