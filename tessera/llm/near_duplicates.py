@@ -1,13 +1,13 @@
 """Near-duplicate documents: an exact Jaccard join on word shingles.
 
 Documents are linked when the Jaccard similarity of their sets of five-word
-shingles is at least 0.8.  The join filters with adaptive multi-match
-prefixes.  Shingles have one global order, rare ones first.  If two sets are
-similar enough, the first ``n - ceil(0.8 n) + m`` shingles of each share at
-least m of them, for any m.  Every document chooses its own m: a longer prefix
-costs postings but demands more matches, so it pays where the prefix holds
-shingles of many documents.  A pair needs as many matches as the smaller m of
-the two.
+shingles is at least 0.8.  The join filters with adaptive prefixes.  Shingles
+have one global order, rare ones first.  If two sets are similar enough, the
+first ``n - ceil(0.8 n) + m`` shingles of each share at least m of them, for any
+m.  Every document chooses its own m: a longer prefix costs postings but gives
+more chances to meet a leader (see below), so it pays where the prefix holds shingles of many
+documents.  One match is enough to compare a pair, but it must come early: the
+first shingle that two sets share leaves enough of both for their sizes.
 
 Groups of copies would give pairs in the square of their size, yet only the
 components are asked for.  So exact copies are folded first, and then each
@@ -57,8 +57,8 @@ PAIRS_LEFT = 4
 
 
 def sketch(shingles: np.ndarray) -> bytes:
-    """Whether each bin holds an odd number of the shingles: a bit for each of at least two bins a shingle."""
-    bins = max(64, 1 << (2 * len(shingles) - 1).bit_length()) if len(shingles) else 64
+    """Whether each bin holds an odd number of the shingles: a bit for each of at least four bins a shingle."""
+    bins = max(64, 1 << (4 * len(shingles) - 1).bit_length()) if len(shingles) else 64
     held = np.bincount((shingles & np.uint64(bins - 1)).view(np.int64), minlength=bins)
     return np.packbits((held & 1).astype(np.uint8), bitorder="little").tobytes()
 
@@ -146,24 +146,25 @@ def _postings(table: np.ndarray):
                 found = shingle_set(text.as_buffer().to_pybytes(), SHINGLE)
                 n = len(found)
                 if not n:
-                    meta.append((0, 0, 0))
+                    meta.append((0, 0))
                     continue
                 level = table[found % np.uint64(SLOTS)]
                 order = np.argsort(level, kind="stable")
-                matches, length = choose_prefix(level[order].astype(float), n)
+                _, length = choose_prefix(level[order].astype(float), n)
                 out.append(np.stack([found[order[:length]].view(np.int64), level[order[:length]].astype(np.int64)]))
-                meta.append((length, n, matches))
+                meta.append((length, n))
             if not out:
                 continue
-            lengths, n, matches = np.array(meta, np.int64).T
+            lengths, n = np.array(meta, np.int64).T
             shingle, level = np.concatenate(out, axis=1)
             doc = batch["doc_id"].to_numpy(zero_copy_only=False)
             for i in range(0, len(shingle), 1 << 18):
                 part = slice(i, i + (1 << 18))
                 whose = np.repeat(np.arange(len(lengths)), lengths)[part]
+                place = np.arange(i, i + len(whose)) - (np.cumsum(lengths) - lengths)[whose]
                 yield pa.RecordBatch.from_pydict(
                     {"shingle": shingle[part], "doc": doc[whose], "n": n[whose].astype(np.int32),
-                     "matches": matches[whose].astype(np.int8), "level": level[part].astype(np.int8)})
+                     "place": place.astype(np.int32), "level": level[part].astype(np.int8)})
 
     return rows
 
@@ -218,7 +219,7 @@ def _links(docs: DataFrame, sketches: DataFrame, frequent: np.ndarray) -> DataFr
     parts = F.pow(F.lit(2), F.col("level") - SPLIT_LEVEL + 1).cast("long")
     salt = F.when(F.col("level") >= SPLIT_LEVEL, F.pmod(F.xxhash64("doc"), parts)).otherwise(0)
     alike = Window.partitionBy("shingle", salt)
-    postings = store(docs.mapInArrow(_postings(frequent), "shingle long, doc long, n int, matches byte, level byte")
+    postings = store(docs.mapInArrow(_postings(frequent), "shingle long, doc long, n int, place int, level byte")
                      .withColumn("holders", F.count(F.lit(1)).over(alike))
                      .where((F.col("holders") > 1) | (F.col("level") >= SPLIT_LEVEL))
                      .drop("holders", "level"), "postings")
@@ -280,22 +281,28 @@ def _leader_pairs(now: DataFrame, turn: int) -> DataFrame:
 
 
 def _all_pairs(now: DataFrame) -> DataFrame:
-    """Pairs of different components that share as many prefix shingles as they must.
+    """Pairs of different components that can be similar enough."""
+    return _meetings(now).select(F.least("doc", "doc_b").alias("a"), F.greatest("doc", "doc_b").alias("b")).distinct()
 
-    Of the two prefixes, the one that ends first in the global order holds all
-    common shingles up to its end.  So two sets have no more in common than
-    what their prefixes share and the rest of one of them.
+
+def _meetings(now: DataFrame) -> DataFrame:
+    """A row for each shingle at which the prefixes of two documents of different components meet early enough.
+
+    ``place`` counts the shingles of a document before this one in the global order.  The first shingle
+    that two sets share leaves them no more in common than what each has from there on, so it counts only for
+    partners of fitting sizes.  In the smaller set of a pair, it must leave enough for a partner of the same
+    size; that alone keeps out most of the frequent shingles of near copies.
     """
-    now = now.withColumn("rest", F.ceil(F.col("n") * PER / OF) - F.col("matches"))
-    other = now.select("shingle", *(F.col(c).alias(f"{c}_b") for c in ("doc", "n", "matches", "component", "rest")))
-    return (now.join(other, "shingle")
-            .where((F.col("doc") < F.col("doc_b")) & (F.col("component") != F.col("component_b"))
-                   & _fitting("n", "n_b"))
-            .groupBy(F.col("doc").alias("a"), F.col("doc_b").alias("b"), "n", "n_b", "rest", "rest_b")
-            .agg(F.count(F.lit(1)).alias("shared"), F.min(F.least("matches", "matches_b")).alias("needed"))
-            .where(F.col("shared") >= F.col("needed"))
-            .where((F.col("shared") + F.greatest("rest", "rest_b")) * (PER + OF) >= (F.col("n") + F.col("n_b")) * PER)
-            .select("a", "b").distinct())
+    smaller = now.where(_enough_left("n", "place", "n"))
+    larger = now.select("shingle", *(F.col(c).alias(f"{c}_b") for c in ("doc", "n", "place", "component")))
+    return (smaller.join(larger, "shingle")
+            .where((F.struct("n", "doc") < F.struct("n_b", "doc_b")) & (F.col("component") != F.col("component_b"))
+                   & _enough_left("n", "place", "n_b") & _enough_left("n_b", "place_b", "n")))
+
+
+def _enough_left(n: str, place: str, other: str):
+    """A set of n shingles, those before ``place`` left out, can be similar enough to one of ``other`` shingles."""
+    return (F.col(n) - F.col(place)) * (PER + OF) >= (F.col(n) + F.col(other)) * PER
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:

@@ -120,3 +120,13 @@ def test_links_between_the_same_components_are_followed_once(spark, monkeypatch)
     got = {r.node: r.component for r in module._joined(labels, links).collect()}
     assert got == {**{i: 0 for i in range(20)}, **{i: i // 10 * 10 for i in range(20, 40)}, 50: 30, 60: 60, 61: 60}
     assert followed == [3]
+
+
+def test_near_copies_too_far_apart_hardly_meet(spark, monkeypatch):
+    rng, met, meetings = random.Random(3), [], module._meetings
+    base = [f"w{i}" for i in range(150)]
+    rows = [(i, edited(rng, base, 4 if i % 3 else 1)) for i in range(90)]
+    monkeypatch.setattr(module, "_meetings", lambda now: met.append(meetings(now).count()) or meetings(now))
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(1))
+    assert sorted(map(tuple, got.collect()), key=repr) == by_brute_force(rows)
+    assert len(met) == 1 and met[0] <= 4 * len(rows)  # the 60 texts with four edits alone make 1,770 pairs
