@@ -16,10 +16,9 @@ sentence, put on a scale from 0 to 1 by a logistic fit to the training labels.
 
 from __future__ import annotations
 
-import pickle
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache, reduce
+from functools import reduce
 from itertools import combinations, groupby
 from operator import itemgetter
 from typing import NamedTuple
@@ -331,21 +330,14 @@ def _marked(values: np.ndarray, doc: np.ndarray, least: float) -> np.ndarray:
     return (values > least) | (values >= highest[doc])
 
 
-@lru_cache(maxsize=1)
-def _scorer(machine: bytes) -> Scorer:
-    """The scorer of a worker process, which keeps what it knows of words from task to task."""
-    return Scorer(pickle.loads(machine))
-
-
 def score_texts(docs: DataFrame, machine: Machine) -> DataFrame:
     """Score each text of ``docs`` (doc_id, text): doc_id and score, 0 to 1, for each input row.
 
     Null and blank texts score 0.  Other columns are ignored.
     """
-    trained = pickle.dumps(machine)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = _scorer(trained)
+        scorer = Scorer(machine)  # of this task alone: a worker process that kept it would lack the memory in later stages
         for batch in batches:
             for part in slices(batch):
                 texts = [t.as_buffer().to_pybytes().split() for t in part["text"]]

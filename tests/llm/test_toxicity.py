@@ -1,8 +1,10 @@
 """Toxicity on invented prose with planted made-up insults, some of them disguised."""
 
+import gc
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tessera.llm.toxicity import Scorer, held_out, score_texts, sentence_starts, train, train_on_labels
@@ -76,3 +78,14 @@ def test_sentences_end_at_stops_or_after_32_words():
     stops = np.zeros(70, bool)
     stops[3] = True
     assert sentence_starts(stops).tolist() == [0, 4, 36, 68]
+
+
+def test_workers_keep_no_scorer_after_their_tasks(spark, machine):
+    def kept(batches):
+        for batch in batches:
+            found = sum(type(x).__name__ == "Scorer" for x in gc.get_objects())
+            yield pa.RecordBatch.from_pydict({"kept": pa.array([found] * len(batch), pa.int64())})
+
+    texts = spark.range(64).selectExpr("id AS doc_id", "'some plain words' AS text").repartition(16)
+    assert score_texts(texts, machine).count() == 64
+    assert {r.kept for r in spark.range(0, 64, 1, 16).mapInArrow(kept, "kept long").collect()} == {0}
