@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import integrity
 from tessera.operators.ids import assign_ids
 from tessera.operators.load import load_tables
 from tessera.operators.merge import merged_keys, point_to_kept
-from tessera.operators.sync import row_changes
+from tessera.operators.sync import CHANGES, row_changes
 from tessera.plans.derived_jobs import register_views
 from tessera.plans.normalize_jobs import normalized_tables
 from tessera.schema import (
@@ -60,17 +60,15 @@ def sync_tables(spark: SparkSession, new: dict[str, DataFrame], folder: str) ->
     changed, the new state is published as one release, with the changed rows of each table (``changes_<name>``).
     Returns table_name, rows_inserted, rows_updated, rows_deleted and rows_unchanged.
     """
-    schemas = {name: SPECS[name].struct for name in new}
     release = current_release(spark, folder)
-    old = read_release(spark, schemas, release) if release else {name: spark.createDataFrame([], s) for name, s in schemas.items()}
+    # Of a table without rows Spark knows that it is empty, and needs no join.
+    old = (read_release(spark, {name: SPECS[name].struct for name in new}, release) if release
+           else {name: df.limit(0) for name, df in new.items()})
     log = new_run_dir(spark, "sync")
-    changes = {name: write_and_reload(spark, row_changes(old[name], df, SPECS[name].key), f"{log}/{name}.parquet") for name, df in new.items()}
-    kinds = ("inserted", "updated", "deleted")
-    rows = []
-    for name, found in changes.items():
-        counts = dict(map(tuple, found.groupBy("change").count().collect()))
-        inserted, updated, deleted = (counts.get(k, 0) for k in kinds)
-        rows.append((name, inserted, updated, deleted, new[name].count() - inserted - updated))
+    counts = {name: Observation() for name in new}
+    changes = {name: write_and_reload(spark, row_changes(old[name], df, SPECS[name].key, counts[name]), f"{log}/{name}.parquet")
+               for name, df in new.items()}
+    rows = [(name, *(found.get[kind] for kind in (*CHANGES, "unchanged"))) for name, found in counts.items()]
     if any(any(r[1:4]) for r in rows):
         publish(spark, {**new, **{f"changes_{name}": df for name, df in changes.items()}}, folder)
     return spark.createDataFrame(rows, "table_name string, rows_inserted long, rows_updated long, rows_deleted long, rows_unchanged long")
