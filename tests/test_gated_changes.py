@@ -32,6 +32,39 @@ def test_batch_is_appended_or_refused_whole(spark, tmp_path):
     assert not (tmp_path / "bad" / "ticket_purchase.parquet").exists()
 
 
+def test_a_batch_is_computed_once(spark, tmp_path):
+    db = {name: frame(spark, rows, name) for name, rows in TICKETING.items()}
+    computed = spark.sparkContext.accumulator(0)
+
+    def seen(at):
+        computed.add(1)
+        return at
+
+    batch = (spark.createDataFrame([(2, 1, 1, D(20), 2), (1, 4, 2, D(20), 1), (1, 4, 2, D(20), None)],
+                                   "customer_id long, ticket_type_id long, quantity int, total_price decimal(10,2), at int")
+             .withColumn("at", F.udf(seen, "int")("at")))
+    done = append_if_valid(db, list(TICKETING_TABLES), "ticket_purchase", batch, [F.col("at")], str(tmp_path / "once"), datetime(2027, 1, 1))
+    assert done.accepted and done.table.count() == 8 and computed.value == 3
+
+
+def test_an_empty_batch_on_an_empty_table(spark, tmp_path):
+    db = {name: frame(spark, [], name) for name in TICKETING}
+    batch = spark.createDataFrame([], "customer_id long, ticket_type_id long, quantity int, total_price decimal(10,2), at int")
+    done = append_if_valid(db, list(TICKETING_TABLES), "ticket_purchase", batch, [F.col("at")], str(tmp_path / "empty"), datetime(2027, 1, 1))
+    assert done.accepted and done.table.count() == 0
+
+
+def test_rows_with_smaller_keys_are_not_read_for_new_ones(spark, tmp_path):
+    db = {name: frame(spark, rows, name) for name, rows in TICKETING.items()}
+    db["ticket_purchase"].write.parquet(str(tmp_path / "purchases"))
+    db["ticket_purchase"] = spark.read.schema(SPECS["ticket_purchase"].struct).parquet(str(tmp_path / "purchases"))
+    day = datetime(2026, 6, 9)
+    batch = frame(spark, [(5, 1, 1, day, 1, D(20)), (6, 1, 1, day, 1, D(20)), (6, 2, 1, day, 1, D(20)), (None, 2, 1, day, 1, D(20))], "ticket_purchase")
+    found = batch_violations(db, TICKETING_TABLES, "ticket_purchase", batch, 5)
+    assert "GreaterThanOrEqual(purchase_id,5)" in found._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r) for r in found.collect()} == {("ticket_purchase", "primary_key", 3), ("ticket_purchase", "not_null", 1)}
+
+
 def test_only_lines_of_products_in_stock_are_appended(spark, tmp_path):
     name = "shop_order_item"
     new = [(10, 1, 101, 99, None), (11, 1, 102, 1, None), (12, 2, 999, 1, None), (13, 2, None, 1, None), (14, 2, 105, 1, None)]
