op2_personal_data: search each text once for the terms around entities

Symptom: two steps that look for disclosing terms took more than half of the CPU time, though few texts name an entity that counts.
Evidence: the plans of both steps start with a filter that runs the search patterns over every text, only to drop empty lists; Spark had moved it below the join and the search. 1041 CPU seconds a GB over 0.10 GB of documents (1014 in the JVM).
Fix: the tests for empty lists are gone, as unfolding an empty list gives no rows anyway, and entities are unfolded in a form from which Spark derives no such filter.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1129 -> 730 s, shuffle 0.19 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 4.22 -> 4.22 GB, longest task 32 -> 18 s, peak JVM execution memory of a task 136 -> 169 MB; at 6 GB of input CPU 7939 -> 5013 s, shuffle 8.70 -> 7.83 GB, spill 0.00 -> 0.00 GB, read 42.24 -> 42.24 GB, longest task 60 -> 30 s, peak JVM execution memory of a task 176 -> 176 MB; with hot keys, at 0.6 GB of input CPU 504 -> 448 s, shuffle 0.07 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 1.24 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 136 -> 135 MB.

@@ -177,16 +177,17 @@ def disclosing_terms(found: DataFrame) -> DataFrame:
     copies don't make a term known: what stands before it and what comes after must both differ from text to text.
     """
     found = found.withColumn("mark", F.xxhash64("text"))
-    named = store(found.where(F.size("entities") > 0).select("mark", "text", F.explode("entities").alias("e"))
-                  .select("mark", F.concat("e.kind", F.lit(":"), "e.value").alias("entity"), F.xxhash64(
-                      F.substring("text", F.greatest(F.col("e.start") - CONTEXT_CHARS, F.lit(0)) + 1, F.least(F.col("e.start"), F.lit(CONTEXT_CHARS))),
-                      F.substring("text", F.col("e.end") + 1, F.lit(CONTEXT_CHARS))).alias("context")).distinct(), "named")
+    # An explode of a plain column, or a test of its size, would have Spark look for all entities once more, as a filter of the texts.
+    named = store(found.select("mark", F.inline(F.transform("entities", lambda e: F.struct(
+        F.concat(e.kind, F.lit(":"), e.value).alias("entity"), F.xxhash64(
+            F.substring("text", F.greatest(e.start - CONTEXT_CHARS, F.lit(0)) + 1, F.least(e.start, F.lit(CONTEXT_CHARS))),
+            F.substring("text", e.end + 1, F.lit(CONTEXT_CHARS))).alias("context"))))).distinct(), "named")
     naming = store(named.groupBy("entity").agg(F.countDistinct("context").alias("contexts"), F.countDistinct("mark").alias("naming"))
                    .where(F.col("contexts") >= LEAST_CONTEXTS).select("entity", "naming"), "naming")
     entities = store(named.join(small(naming), "entity").groupBy("mark").agg(F.collect_set("entity").alias("known")), "known")
     # The words of an entity itself give away nothing more.
     around = reduce(lambda text, pattern: F.regexp_replace(text, pattern, " "), PATTERNS.values(), F.col("text"))
-    words = found.join(small(entities), "mark").select("mark", "known", _words(around).alias("w")).where(F.size("w") > 0)
+    words = found.join(small(entities), "mark").select("mark", "known", _words(around).alias("w"))
     terms = F.transform("w", lambda word, i: F.struct(
         word.alias("term"), F.xxhash64(F.slice("w", F.greatest(i - TERM_CONTEXT, F.lit(0)) + 1, F.least(i, F.lit(TERM_CONTEXT)))).alias("before"),
         F.xxhash64(F.slice("w", i + 2, F.lit(TERM_CONTEXT))).alias("after")))

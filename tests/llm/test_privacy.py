@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.llm import privacy
 from tessera.llm.privacy import PATTERNS, document_personal_data, find_entities, find_personal_data, sanitise
 
 KINDS = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -62,6 +63,22 @@ def test_terms_that_give_an_entity_away(spark, corpus):
     assert "the" not in rows[0]
 
 
+def test_no_filter_searches_the_texts_again(spark, corpus, monkeypatch):
+    plans, store = {}, privacy.store
+
+    def stored(df, label):
+        plans[label] = df._jdf.queryExecution().optimizedPlan().toString().splitlines()
+        return store(df, label)
+
+    monkeypatch.setattr(privacy, "store", stored)
+    texts = [*corpus, None, "", "...", corpus[0]]
+    found = find_personal_data(spark.createDataFrame(list(enumerate(texts)), "i int, text string"))
+    for label in ("named", "together"):
+        assert not [line for line in plans[label] if line.lstrip(" :+-").startswith("Filter") and "regexp" in line]
+    rows = {r.i: r for r in found.collect()}
+    assert len(rows) == len(texts) and rows[len(texts) - 1][1:] == rows[0][1:] and rows[len(corpus)].text == ""
+
+
 def test_terms_far_from_the_entity(spark):
     rng = random.Random(2)
 
