op2_personal_data: count only terms that stand with an entity

Symptom: every word of every document was grouped and shuffled to learn in how many texts it stands, though the counts of a few terms are used.
Evidence: that stage sent 2,212,427 rows and 35 of the 37 MB shuffled over 0.10 GB of documents, with 19 CPU seconds in the JVM.
Fix: words that are none of the candidate terms leave before they are grouped. The candidates are broadcast only up to the row limit that the other joins of this job keep; beyond it all words are counted as before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1129 -> 730 s, shuffle 0.19 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 4.22 -> 4.22 GB, longest task 32 -> 18 s, peak JVM execution memory of a task 136 -> 169 MB; at 6 GB of input CPU 7939 -> 5013 s, shuffle 8.70 -> 7.83 GB, spill 0.00 -> 0.00 GB, read 42.24 -> 42.24 GB, longest task 60 -> 30 s, peak JVM execution memory of a task 176 -> 176 MB; with hot keys, at 0.6 GB of input CPU 504 -> 448 s, shuffle 0.07 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 1.24 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 136 -> 135 MB.

@@ -19,7 +19,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.tables import read, small, store, text_or_empty
+from tessera.llm.tables import BROADCAST_ROWS, read, small, store, text_or_empty
 
 # A match can only start where no match would start one character earlier, or
 # where the last match ended.  That keeps the search linear in long runs of letters or digits.
@@ -199,18 +199,21 @@ def disclosing_terms(found: DataFrame) -> DataFrame:
                      .where(F.col("contexts") >= LEAST_CONTEXTS), "together")
     texts = found.agg(F.approx_count_distinct("mark").alias("texts"))
     left = F.log(F.col("holding") / F.col("both")) / F.log(F.greatest(F.col("texts") / F.col("naming"), F.lit(1.000001)))
-    return (together.join(_text_counts(found), "term").join(naming, "entity").join(F.broadcast(texts))
+    return (together.join(_text_counts(found, together.select("term")), "term").join(naming, "entity").join(F.broadcast(texts))
             .groupBy("term").agg(F.max(F.lit(1.0) - left).alias("disclosure")).where(F.col("disclosure") >= GENERALISE_FROM))
 
 
-def _text_counts(found: DataFrame) -> DataFrame:
+def _text_counts(found: DataFrame, wanted: DataFrame) -> DataFrame:
     """term and holding, the number of different texts with the term; ``found`` has text and its mark.
 
-    Each of n copies counts for 1/n.  Terms are counted where the texts are read.
+    Each of n copies counts for 1/n.  Terms are counted where the texts are read, and if the stored table ``wanted`` is
+    small enough to be sent there, only the terms in it.
     """
     copies = store(found.groupBy("mark").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1"), "copies")
     terms = found.join(small(copies), "mark", "left").select(
         F.explode(F.array_distinct(_words("text"))).alias("term"), (F.lit(1.0) / F.coalesce("copies", F.lit(1))).alias("share"))
+    if wanted.count() <= BROADCAST_ROWS:
+        terms = terms.join(F.broadcast(wanted), "term", "left_semi")
     return terms.groupBy("term").agg(F.greatest(F.round(F.sum("share")), F.lit(1)).alias("holding"))
 
 

@@ -131,3 +131,14 @@ def test_digest_of_a_folder(spark, tmp_path):
     rows = {r.doc_id: r for r in document_personal_data(spark, str(tmp_path)).collect()}
     assert rows[0][1:5] == (1, 1, 0, 0) and rows[0].spans == "email:5:13,ip:17:25" == rows[None].spans
     assert rows[0].base_sha256 == hashlib.sha256(b"email:5:13,ip:17:25").hexdigest() and rows[1].base_sha256 == hashlib.sha256(b"").hexdigest()
+
+
+def test_only_wanted_terms_are_counted(spark, tmp_path, monkeypatch):
+    texts = ["Red fox", "red hen", "red hen", "RED red owl", "", None]
+    found = spark.createDataFrame([(t,) for t in texts], "text string").withColumn("mark", F.xxhash64("text"))
+    spark.createDataFrame([("red",), ("hen",), ("red",), ("cow",)], "term string").write.parquet(str(tmp_path / "wanted"))
+    wanted = spark.read.parquet(str(tmp_path / "wanted"))
+    assert {tuple(r) for r in privacy._text_counts(found, wanted).collect()} == {("red", 3.0), ("hen", 1.0)}
+    # Too many to be sent to the texts: all terms are counted.
+    monkeypatch.setattr(privacy, "BROADCAST_ROWS", 3)
+    assert {tuple(r) for r in privacy._text_counts(found, wanted).collect()} == {("red", 3.0), ("hen", 1.0), ("fox", 1.0), ("owl", 1.0)}
